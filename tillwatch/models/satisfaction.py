@@ -59,11 +59,9 @@ class SatisfactionClassifier(SavedModel):
 
     def predict(self, records: DataFrame) -> DataFrame:
         """The rows of a table or stream with usable predictors, their probabilities and likeliest level."""
-        probabilities = [F.exp(F.col("_log_p")[index]).alias(name) for index, name in enumerate(PROBABILITIES)]
-        likeliest = F.array_position("_log_p", F.array_max("_log_p")).cast("int")
-        return self._with_log_probabilities(records).select(
-            *records.columns, *probabilities, F.element_at(F.lit(list(LEVELS)), likeliest).alias(PREDICTION)
-        )
+        probabilities = [F.exp(_log_probability(level)).alias(name) for level, name in zip(LEVELS, PROBABILITIES)]
+        likeliest = F.coalesce(*[F.when(F.col(_score(level)) == F.col("_top"), level) for level in LEVELS])
+        return self._with_scores(records).select(*records.columns, *probabilities, likeliest.alias(PREDICTION))
 
     def predict_unlabelled(self, records: DataFrame, rule: ChurnRule = CHURN_RULE) -> DataFrame:
         """Predictions for the rows without a label, and whether the predicted level puts them at risk."""
@@ -77,9 +75,8 @@ class SatisfactionClassifier(SavedModel):
             for level, values in self.coefficients.items()
             for term, value in zip([*self.features.features, "intercept"], values, strict=True)
         ]
-        fit = self._with_log_probabilities(labelled).agg(
-            F.count("*").alias("training_rows"), F.avg(-F.col("_log_p")[_level_number()]).alias("log_loss")
-        )
+        loss = F.coalesce(*[F.when(F.col(LABEL) == level, -_log_probability(level)) for level in LEVELS])
+        fit = self._with_scores(labelled).agg(F.count("*").alias("training_rows"), F.avg(loss).alias("log_loss"))
         return fit.select(F.inline(F.array(*terms)), "*")
 
     def write(self, folder: Location) -> None:
@@ -90,29 +87,32 @@ class SatisfactionClassifier(SavedModel):
     def read(cls, folder: Location) -> Self:
         return cls(FeatureModel.read(folder), read_settings(folder, "coefficients"))
 
-    def _with_log_probabilities(self, records: DataFrame) -> DataFrame:
-        """Add ``_log_p``, in the order of the levels. The top score is subtracted so nothing overflows."""
+    def _with_scores(self, records: DataFrame) -> DataFrame:
+        """Add each level's linear score, and the two terms that normalise them without overflow."""
         scaled = self.features.transform(usable_rows(records, self.features.features))
         scores = {
-            f"_score_{level}": weighted_sum(self.features.scaled_names, weights, intercept)
+            _score(level): weighted_sum(self.features.scaled_names, weights, intercept)
             for level, (*weights, intercept) in self.coefficients.items()
         }
-        gaps = [F.col(name) - F.greatest(*scores) for name in scores]
         return (
             scaled.withColumns(scores)
-            .withColumn("_log_total", F.log(sum(map(F.exp, gaps))))
-            .withColumn("_log_p", F.array(*[gap - F.col("_log_total") for gap in gaps]))
+            .withColumn("_top", F.greatest(*scores))
+            .withColumn("_log_total", F.log(sum(F.exp(F.col(name) - F.col("_top")) for name in scores)))
         )
 
 
-def _level_number() -> Column:
-    return F.coalesce(*[F.when(F.col(LABEL) == level, number) for number, level in enumerate(LEVELS)])
+def _score(level: str) -> str:
+    return f"_score_{level}"
+
+
+def _log_probability(level: str) -> Column:
+    return F.col(_score(level)) - F.col("_top") - F.col("_log_total")
 
 
 def _examples(scaled: DataFrame, names: Sequence[str]) -> DataFrame:
     """Spark ML's input. Declaring the sizes spares it a scan, and keeps a level that has no rows."""
     vector = array_to_vector(F.array(*names))
-    label = _level_number().cast("double")
+    label = F.coalesce(*[F.when(F.col(LABEL) == level, float(number)) for number, level in enumerate(LEVELS)])
     return scaled.select(
         vector.alias("features", metadata={"ml_attr": {"num_attrs": len(names)}}),
         label.alias("label", metadata={"ml_attr": {"type": "nominal", "vals": list(LEVELS)}}),

@@ -56,14 +56,9 @@ def missing_counts(frame: DataFrame) -> DataFrame:
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many rows hold each ``category`` of each named column, null included, from a single scan."""
-    pairs = [
-        F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("category"))
-        for name in columns
-    ]
-    listed = F.array(*pairs).cast("array<struct<column_name: string, category: string>>")
-    return frame.select(F.inline(listed)).groupBy("column_name", "category").agg(
-        F.count("*").alias("row_count")
-    )
+    texts = frame.select(*[F.col(name).cast("string") for name in columns])
+    listed = texts.unpivot([], list(columns), "column_name", "category")
+    return listed.groupBy("column_name", "category").agg(F.count("*").alias("row_count"))
 
 
 def exact_profile(frame: DataFrame) -> DataFrame:
