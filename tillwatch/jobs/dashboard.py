@@ -61,12 +61,12 @@ def refresh_dashboard(
 ) -> dict[str, DataFrame]:
     """Replace ``<output>/<chart>`` for each of ``collections``, and return the stored datasets by chart."""
 
-    def refresh(collection: Collection) -> tuple[str, DataFrame]:
-        chart = CHARTS[collection]
-        dataset = SnapshotTable(source.spark, f"{output}/{chart.name}")
-        return chart.name, dataset.replace(chart.build(current_rows(source, collection)))
+    def refresh(collection: Collection) -> DataFrame:
+        name, build = CHARTS[collection]
+        return SnapshotTable(source.spark, f"{output}/{name}").replace(build(current_rows(source, collection)))
 
-    return dict(concurrently(source.spark, refresh, collections))
+    datasets = concurrently(source.spark, refresh, collections)
+    return {CHARTS[collection].name: dataset for collection, dataset in datasets.items()}
 
 
 def stack_charts(charts: dict[str, DataFrame]) -> DataFrame:

@@ -17,10 +17,10 @@ def repair_logs(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     Only rows equal in all columns, ``batch_id`` included, are copies; superseded totals stay.
     """
 
-    def repair(name: str) -> tuple[str, DataFrame]:
+    def repair(name: str) -> DataFrame:
         stored = read_table(spark, data_dir, name)
         kept = SnapshotTable(spark, f"{output}/{name}").replace(stored.distinct())
-        return name, copies_per_batch(stored, kept)
+        return copies_per_batch(stored, kept)
 
     reports = concurrently(spark, repair, [collection.log_table for collection in COLLECTIONS])
-    return stack(dict(reports), "collection")
+    return stack(reports, "collection")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tillwatch.operators.cleaning import usable_rows
 from tillwatch.operators.evaluation import accuracy
 from tillwatch.operators.risk import at_risk
 from tillwatch.operators.sampling import TEST, held_out_rows, training_rows, with_split
-from tillwatch.runtime import concurrently, local_frame
+from tillwatch.runtime import local_frame, side_by_side
 from tillwatch.schema import CITY_KEY
 from tillwatch.sources.exports import stage_export
 from tillwatch.sources.filesystem import Location
@@ -47,9 +48,7 @@ def write_report(spark: SparkSession, export: str, output: str) -> DataFrame:
     with Versions(spark, output).publish() as folder:
         report = _Report(records, folder)
         sections = [report.profile, report.segments, report.clusters, report.satisfaction, report.anomalies]
-        figures = {}
-        for found in concurrently(spark, lambda section: section(), sections):
-            figures.update(found)
+        figures = ChainMap(*side_by_side(spark, *sections))
         schema = ", ".join(f"{name} {kind}" for name, kind in SUMMARY.items())
         report.store("summary", local_frame(spark, [[figures[name] for name in SUMMARY]], schema))
     return read_report(spark, output, "summary")

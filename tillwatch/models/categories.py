@@ -9,13 +9,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Self
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.values import all_of
 from tillwatch.models.saving import SavedModel, read_settings, write_settings
+from tillwatch.operators.moments import NO_VALUES, Moments
 from tillwatch.operators.profiling import value_counts
 from tillwatch.operators.ranking import with_position
-from tillwatch.runtime import materialize
+from tillwatch.runtime import local_frame, materialize
 from tillwatch.sources.filesystem import Location
 
 CODE_TABLE = "column_name string, category string, code int, row_count bigint"
@@ -24,6 +27,9 @@ CODE_TABLE = "column_name string, category string, code int, row_count bigint"
 BROADCAST_BYTES = 4 * 2**20
 ENTRY_BYTES = 64
 
+# Searching a list of up to this many categories is quicker than a join.
+INLINE_CATEGORIES = 16
+
 
 class Vocabulary(NamedTuple):
     """The measured size of one column's categories."""
@@ -38,6 +44,7 @@ class Vocabulary(NamedTuple):
 
 
 def index_name(column: str) -> str:
+    """The name of the column that holds a text column's codes."""
     return f"{column}_index"
 
 
@@ -45,20 +52,24 @@ class CategoryCodes(SavedModel):
     """Per column, codes from 0 by falling frequency, ties going to the smaller text.
 
     A null or unseen value takes the next code, which equals the number of the column's categories.
+    The lowest codes that fit in ``broadcast_bytes`` are the common ones, and any others are rare.
     """
 
     def __init__(
         self, codes: DataFrame, vocabularies: Mapping[str, Vocabulary], broadcast_bytes: int = BROADCAST_BYTES
     ):
         self.vocabularies = dict(vocabularies)
-        self._common_size = {name: words.fitting_in(broadcast_bytes) for name, words in vocabularies.items()}
-        all_common = not any(self._has_rare(name) for name in vocabularies)
-        codes = codes if all_common else materialize(codes)
-
-        limits = [F.when(F.col("column_name") == name, size) for name, size in self._common_size.items()]
-        common = codes.filter(F.col("code") < F.coalesce(*limits))
-        self._common = codes.sparkSession.createDataFrame(common.toArrow())
-        self._codes = self._common if all_common else codes
+        self._first_rare = {
+            name: words.fitting_in(broadcast_bytes)
+            for name, words in vocabularies.items()
+            if words.fitting_in(broadcast_bytes) < words.size
+        }
+        if self._first_rare:
+            self._codes = materialize(codes)
+            self._common = self._codes.filter(all_of(~self._is_rare(name) for name in self._first_rare)).toArrow()
+        else:
+            self._common = codes.toArrow()
+            self._codes = codes.sparkSession.createDataFrame(self._common)
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> Self:
@@ -76,54 +87,67 @@ class CategoryCodes(SavedModel):
 
     def table(self) -> DataFrame:
         """Every category with its code and frequency, and per column a null row for unseen values."""
-        unseen = [
-            F.struct(F.lit(name), F.lit(None).cast("string"), F.lit(words.size), F.lit(0))
-            for name, words in self.vocabularies.items()
-        ]
-        return self._codes.union(self._codes.sparkSession.tvf.inline(F.array(*unseen)))
+        unseen = [(name, None, words.size, 0) for name, words in self.vocabularies.items()]
+        return self._codes.unionByName(local_frame(self._codes.sparkSession, unseen, CODE_TABLE))
+
+    def moments(self) -> dict[str, Moments]:
+        """The moments of each ``<column>_index`` over the fitted rows, from the frequencies alone."""
+        code, weight, rows = F.col("code").cast("double"), F.col("row_count"), F.sum("row_count")
+        mean = F.sum(code * weight) / rows
+        variance = F.try_divide(F.sum(code * code * weight) - rows * mean * mean, rows - 1)
+        measured = self._codes.groupBy("column_name").agg(rows, mean, F.sqrt(variance), F.min(code), F.max(code))
+        found = {name: Moments(*figures) for name, *figures in measured.collect()}
+        return {index_name(name): found.get(name, NO_VALUES) for name in self.vocabularies}
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_index`` for each column, to a table or a stream."""
         encoded = rows
         for column in self.vocabularies:
-            encoded = self._encode_column(encoded, column)
-        return encoded.select(*rows.columns, *map(index_name, self.vocabularies))
+            encoded = self._with_common_code(encoded, column)
+        for column in self._first_rare:
+            encoded = self._with_rare_code(encoded, column)
+        indexes = [
+            F.coalesce(index_name(column), F.lit(words.size)).alias(index_name(column))
+            for column, words in self.vocabularies.items()
+        ]
+        return encoded.select(*rows.columns, *indexes)
 
     def is_unseen(self, column: str) -> Column:
         """True for encoded rows whose value in ``column`` was not among the fitted categories."""
         return F.col(index_name(column)) == self.vocabularies[column].size
 
     def write(self, folder: Location) -> None:
-        write_settings(folder, "categories", {name: v._asdict() for name, v in self.vocabularies.items()})
+        write_settings(folder, "categories", {name: words._asdict() for name, words in self.vocabularies.items()})
         self._codes.hint("rebalance").write.parquet((folder / "codes").uri)
 
     @classmethod
     def read(cls, folder: Location) -> Self:
         codes = folder.spark.read.schema(CODE_TABLE).parquet((folder / "codes").uri)
-        return cls(codes, {name: Vocabulary(**v) for name, v in read_settings(folder, "categories").items()})
+        return cls(codes, {name: Vocabulary(**words) for name, words in read_settings(folder, "categories").items()})
+
+    def _is_rare(self, column: str) -> Column:
+        return (F.col("column_name") == column) & (F.col("code") >= self._first_rare[column])
 
-    def _has_rare(self, column: str) -> bool:
-        return self._common_size[column] < self.vocabularies[column].size
+    def _with_common_code(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the column's index, null unless the category is common. This needs no shuffle."""
+        common = self._common.filter(pc.field("column_name") == column).sort_by("code").select(["category", "code"])
+        if len(common) <= INLINE_CATEGORIES:
+            place = F.array_position(F.lit(common["category"].to_pylist()), F.col(column))
+            return rows.withColumn(index_name(column), (F.nullifzero(place) - 1).cast("int"))
+        lookup = rows.sparkSession.createDataFrame(common.rename_columns([column, index_name(column)]))
+        return rows.join(F.broadcast(lookup), column, "left")
 
-    def _encode_column(self, rows: DataFrame, column: str) -> DataFrame:
-        """Look the common categories up by broadcast, and any others by a shuffle join.
+    def _with_rare_code(self, rows: DataFrame, column: str) -> DataFrame:
+        """Fill in the codes of rare categories by a shuffle join.
 
-        Hot values are common by definition, so they have their code before the shuffle. Their rows pass
-        it in one lane per input partition instead of meeting in one task.
+        Hot values are common by definition, so their rows have a code already. They pass the join in
+        one lane per input partition instead of meeting in one task.
         """
         index = index_name(column)
-        encoded = rows.join(F.broadcast(_lookup(self._common, column, index)), column, "left")
-        if self._has_rare(column):
-            rare = _lookup(self._codes.filter(F.col("code") >= self._common_size[column]), column, "_rare")
-            lane = F.when(F.isnull(index), -1).otherwise(F.spark_partition_id())
-            encoded = (
-                encoded.withColumn("_lane", lane)
-                .join(rare.withColumn("_lane", F.lit(-1)), [column, "_lane"], "left")
-                .withColumn(index, F.coalesce(index, "_rare"))
-                .drop("_lane", "_rare")
-            )
-        return encoded.fillna(self.vocabularies[column].size, subset=[index])
-
-
-def _lookup(codes: DataFrame, column: str, code_name: str) -> DataFrame:
-    return codes.filter(F.col("column_name") == column).select("category", "code").toDF(column, code_name)
+        rare = self._codes.filter(self._is_rare(column)).select("category", F.lit(-1), "code")
+        return (
+            rows.withColumn("_lane", F.when(F.isnull(index), -1).otherwise(F.spark_partition_id()))
+            .join(rare.toDF(column, "_lane", "_rare"), [column, "_lane"], "left")
+            .withColumn(index, F.coalesce(index, "_rare"))
+            .drop("_lane", "_rare")
+        )

@@ -141,8 +141,7 @@ class CustomerPoints:
 
     def cluster_each(self, counts: Sequence[int] = ELBOW_COUNTS, seed: int = SEED) -> Fits:
         """One fit per number of clusters, run side by side."""
-        fits = concurrently(self.points.sparkSession, lambda count: self.cluster(count, seed), counts)
-        return dict(zip(counts, fits))
+        return concurrently(self.points.sparkSession, lambda count: self.cluster(count, seed), counts)
 
     def costs(self, fits: Fits) -> DataFrame:
         """Per ``k`` and cluster: its centre and rows, and the whole fit's summed squared distance."""
@@ -158,14 +157,13 @@ class CustomerPoints:
         """
         spaces = {"silhouette": SCALED_FEATURES, "silhouette_unscaled": SEGMENT_FEATURES}
 
-        def measure(fit: CustomerClusters) -> DataFrame:
-            scored = with_silhouettes(fit.nearest(self.points), "cluster", spaces, F.col("row_count"))
-            return _weighted_sums(scored, fit, list(spaces))
+        def measure(k: int) -> DataFrame:
+            scored = with_silhouettes(fits[k].nearest(self.points), "cluster", spaces, F.col("row_count"))
+            return _weighted_sums(scored, fits[k], list(spaces))
 
-        sums = concurrently(self.points.sparkSession, measure, list(fits.values()))
         same_k = Window.partitionBy("k")
         means = {name: F.sum(name).over(same_k) / F.sum("row_count").over(same_k) for name in spaces}
-        return stack(dict(zip(fits, sums)), "k").withColumns(means)
+        return stack(concurrently(self.points.sparkSession, measure, fits), "k").withColumns(means)
 
     def _filled_up(self, model: CustomerClusters, count: int) -> CustomerClusters:
         """Make up for missing or empty clusters by turning the worst-served points into centres."""

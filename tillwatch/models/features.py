@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tillwatch.models.categories import CategoryCodes, index_name
 from tillwatch.models.saving import SavedModel, read_settings, write_settings
 from tillwatch.models.scaling import Scaling
-from tillwatch.operators.moments import Moments
+from tillwatch.operators.moments import Moments, measure_moments
 from tillwatch.operators.profiling import text_columns
+from tillwatch.runtime import side_by_side
 from tillwatch.sources.filesystem import Location
 
 # The columns behind the models' feature vector, in its order.
@@ -54,10 +55,15 @@ class FeatureModel(SavedModel):
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Self:
-        """Fit on rows without null, NaN or infinity in ``features``, in two scans."""
-        codes = CategoryCodes.fit(rows, text_columns(rows.select(*features)))
-        scaling = Scaling.fit(codes.encode(rows), number_names(features, codes))
-        return cls(tuple(features), codes, scaling)
+        """Fit on rows without null, NaN or infinity in ``features``, in two scans that run side by side."""
+        texts = text_columns(rows.select(*features))
+        codes, moments = side_by_side(
+            rows.sparkSession,
+            lambda: CategoryCodes.fit(rows, texts),
+            lambda: measure_moments(rows, [feature for feature in features if feature not in texts]),
+        )
+        moments |= codes.moments()
+        return cls(tuple(features), codes, Scaling({name: moments[name] for name in number_names(features, codes)}))
 
     @property
     def scaled_names(self) -> list[str]:

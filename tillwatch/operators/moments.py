@@ -19,6 +19,9 @@ class Moments(NamedTuple):
     max_value: float | None
 
 
+NO_VALUES = Moments(0, None, None, None, None)
+
+
 def moments_of(name: str) -> Column:
     """Aggregate: a struct with the fields of ``Moments``, where ``std`` is the sample deviation.
 
@@ -40,5 +43,7 @@ def moments_of(name: str) -> Column:
 
 def measure_moments(frame: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     """The moments of each named column."""
+    if not columns:
+        return {}
     measured = frame.agg(*[moments_of(name).alias(name) for name in columns]).first()
     return {name: Moments(*measured[name]) for name in columns}

@@ -18,6 +18,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Approximate quartiles are off by at most one part in this many of the values.
 QUARTILE_ACCURACY = 2500
 
+VALUE_COUNTS = "column_name string, category string, row_count bigint"
 NUMBER_PROFILE = (
     "column_name string, value_count bigint, mean double, std double, "
     "min_value double, q1 double, median double, q3 double, max_value double"
@@ -56,6 +57,8 @@ def missing_counts(frame: DataFrame) -> DataFrame:
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many rows hold each ``category`` of each named column, null included, from a single scan."""
+    if not columns:
+        return local_frame(frame.sparkSession, [], VALUE_COUNTS)
     texts = frame.select(*[F.col(name).cast("string") for name in columns])
     listed = texts.unpivot([], list(columns), "column_name", "category")
     return listed.groupBy("column_name", "category").agg(F.count("*").alias("row_count"))
@@ -63,12 +66,10 @@ def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def exact_profile(frame: DataFrame) -> DataFrame:
     """One row per column: moments and exact quartiles for numbers, the commonest value for the rest."""
-    values = _usable_values(frame)
     numbers = number_columns(frame)
     others = [name for name in frame.columns if name not in numbers]
-    return _number_profile(values, numbers).unionByName(
-        _category_profile(values, others), allowMissingColumns=True
-    )
+    number_profile = _number_profile(_usable_values(frame), numbers)
+    return number_profile.unionByName(_category_profile(frame, others), allowMissingColumns=True)
 
 
 def approximate_profile(frame: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def _usable_values(frame: DataFrame) -> DataFrame:
 
 
 def _number_profile(values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    moments = measure_moments(values, columns) if columns else {}
+    moments = measure_moments(values, columns)
     ranges = [ValueRange(name, m.min_value, m.max_value, m.row_count) for name, m in moments.items()]
     quartiles = quantiles(values, [whole for whole in ranges if whole.size], list(QUARTILES.values()))
     unknown = [None] * len(QUARTILES)
@@ -110,13 +111,13 @@ def _number_profile(values: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _category_profile(values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = value_counts(values, columns)
     # A null category adds nothing to the figures, but keeps each column of an empty table listed.
-    placeholders = local_frame(values.sparkSession, [(name, None, 0) for name in columns], counts.schema)
+    placeholders = local_frame(values.sparkSession, [(name, None, 0) for name in columns], VALUE_COUNTS)
     rows = F.when(F.isnotnull("category"), F.col("row_count"))
     commonest_first = F.when(F.isnotnull("category"), F.struct(-rows, "category"))
     return (
-        counts.unionByName(placeholders)
+        value_counts(values, columns)
+        .unionByName(placeholders)
         .groupBy("column_name")
         .agg(
             F.sum(rows.otherwise(0)).alias("value_count"),

@@ -37,14 +37,14 @@ def satisfaction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's held-out accuracy, beside the inflated one that the label as a feature gives."""
     split_rows = with_split(_labelled(spark, data_dir))
 
-    def evaluate(feature_set: str) -> tuple[str, DataFrame]:
+    def evaluate(feature_set: str) -> DataFrame:
         classifier = SatisfactionClassifier.fit(training_rows(split_rows), FEATURE_SETS[feature_set])
         measured = accuracy(classifier.predict(held_out_rows(split_rows)), LABEL, PREDICTION)
         trained = F.lit(classifier.features.scaling.row_count).cast("bigint")
         sizes = [(trained + F.col("test_rows")).alias("labelled_rows"), trained.alias("train_rows")]
-        return feature_set, measured.select(*sizes, "*")
+        return measured.select(*sizes, "*")
 
-    return stack(dict(concurrently(spark, evaluate, list(FEATURE_SETS))), "feature_set")
+    return stack(concurrently(spark, evaluate, FEATURE_SETS), "feature_set")
 
 
 def satisfaction_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tillwatch.schema import MESSAGE
 from tillwatch.sources.storage import NumberedFolders
 
+KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
 
 # A backlog is worked off in micro-batches of at most this size.
@@ -80,10 +81,10 @@ class KafkaTopic:
     messages_per_batch: int = MESSAGES_PER_BATCH
 
     def read(self) -> DataFrame:
-        return self._as_messages(self.spark.read.format("kafka").options(**self._subscription()).load())
+        return self._as_messages(self.spark.read.format(KAFKA_FORMAT).options(**self._subscription()).load())
 
     def read_stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(
+        reader = self.spark.readStream.format(KAFKA_FORMAT).options(
             **self._subscription(),
             startingOffsets=self.starting_offsets,
             maxOffsetsPerTrigger=self.messages_per_batch,
@@ -93,7 +94,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
         values = messages.select(F.col("msg_value").alias("value"))
-        values.write.format("kafka").options(**options).mode("append").save()
+        values.write.format(KAFKA_FORMAT).options(**options).mode("append").save()
 
     def _subscription(self) -> dict[str, str | int]:
         return {

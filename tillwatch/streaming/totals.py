@@ -67,7 +67,8 @@ def start_log_upserts(updates: DataFrame, keys: Sequence[str], table: str, run:
     def keep_latest(stored: DataFrame, delivery: DataFrame) -> DataFrame:
         return latest_per_group(stored.unionByName(delivery), keys)
 
-    return run.into_table(updates, table, keep_latest)
+    keys_first = updates.select(*keys, *updates.drop(*keys).columns)
+    return run.into_table(keys_first, table, keep_latest)
 
 
 def _start_upserts(aggregate: DataFrame, keys: Sequence[str], table: str, run: StreamRun) -> StreamingQuery:
