@@ -19,7 +19,7 @@ from tillwatch.models.detector import AnomalyDetector
 from tillwatch.models.features import FeatureModel
 from tillwatch.models.forest import ForestSettings
 from tillwatch.models.satisfaction import LABEL, SatisfactionClassifier
-from tillwatch.models.trees import LEAF, grow_tree
+from tillwatch.models.trees import LEAF, Leaves, grow_tree
 from tillwatch.operators.evaluation import accuracy, with_silhouettes
 from tillwatch.runtime import local_frame
 
@@ -139,6 +139,19 @@ class TestForest:
                 reaching |= {2 * node: rows[rows[:, feature] <= split], 2 * node + 1: rows[rows[:, feature] > split]}
         assert not reaching
 
+    @pytest.mark.parametrize("words_per_index", [256, 3])
+    def test_looking_leaves_up_equals_walking_the_trees_even_exactly_on_a_split(self, monkeypatch, words_per_index):
+        monkeypatch.setattr("tillwatch.models.trees.WORDS_PER_INDEX", words_per_index)
+        draw = np.random.default_rng(5)
+        nodes = sorted((tree, *node) for tree in range(7) for node in grow_tree(draw.normal(size=(256, 10)), draw))
+        on_splits = [np.full(10, split) for _, _, feature, split, _ in nodes[:40] if feature != LEAF]
+        points = np.vstack([draw.normal(scale=2, size=(600, 10)), np.zeros(10), on_splits])
+
+        table = pd.DataFrame(nodes, columns=["tree_id", "node_id", "feature", "split_value", "node_size"])
+        table["feature"] = [None if feature == LEAF else brute.FEATURES[feature] for feature in table.feature]
+        lengths = sum(index.summed_lengths(points.T) for index in Leaves.of(nodes, 10).indexes())
+        np.testing.assert_allclose(2 ** (-lengths / 7 / brute.unsplit_depth(256)), brute.walk_nodes(table, points))
+
     def test_planted_outliers_score_highest_whatever_the_layout_and_after_saving(self, spark, tmp_path):
         rows = population(600) + [customer(customer_id=number, **STRANGE) for number in (1, 2, None)]
         detector = AnomalyDetector.fit(frame(spark, rows).coalesce(1), SMALL_FOREST, contamination=0.1)
@@ -156,3 +169,11 @@ class TestForest:
     def test_a_forest_too_large_to_ship_is_refused(self, trees, rows):
         with pytest.raises(ValueError):
             ForestSettings(trees, rows)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_models_can_be_fitted_on_next_to_nothing(spark, copies):
+    rows = frame(spark, [customer()] * copies)
+    assert column(CustomerClusters.fit(rows).assign(rows), "cluster") == [0] * copies
+    assert column(SatisfactionClassifier.fit(rows).predict(rows), "p_satisfied") == [1.0] * copies
+    assert_same_rows(AnomalyDetector.fit(rows).score(rows).select("anomaly_score", "anomaly"), [(0.5, 1)] * copies)

@@ -35,13 +35,19 @@ def test_only_the_columns_in_use_are_read(plan_of):
     assert "ReadSchema: struct<city:string,total_spend:double,items_purchased:int>" in plan_of("city_segments")
 
 
-@pytest.mark.parametrize("name", ["customer_segments", "distinct_values", "null_counts", "column_profile_approx"])
+@pytest.mark.parametrize("name", ["customer_segments", "distinct_values", "null_counts"])
 def test_aggregates_scan_once_and_reduce_before_their_one_shuffle(plan_of, name):
     plan = plan_of(name)
     assert operators(plan).count("Scan") == operators(plan).count("Exchange") == 1
     assert "partial_" in plan and "Python" not in plan
 
 
+def test_sketches_come_from_one_scan_and_are_merged_in_groups_before_they_meet(plan_of):
+    plan = plan_of("column_profile_approx")
+    assert operators(plan).count("Scan") == 1 and "partial_" in plan and "Python" not in plan
+    assert re.findall(r"hashpartitioning\(_group|SinglePartition", plan) == ["hashpartitioning(_group", "SinglePartition"]
+
+
 def test_examples_are_cut_down_before_the_shuffle(spark, capsys):
     assigned = spark.range(100).selectExpr("id % 4 AS cluster", "id")
     found = operators(physical_plan(cluster_examples(assigned, ["id"]), capsys))

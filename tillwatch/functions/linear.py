@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 def weighted_sum(columns: Sequence[str], weights: Sequence[float], offset: float = 0.0) -> Column:
     """``offset`` plus the dot product of the columns and the weights."""
-    terms = [f"`{name}` * {_double(weight)}" for name, weight in zip(columns, weights, strict=True)]
-    return F.expr(" + ".join([*terms, _double(offset)]))
+    terms = [f"`{name}` * {double_literal(weight)}" for name, weight in zip(columns, weights, strict=True)]
+    return F.expr(" + ".join([*terms, double_literal(offset)]))
 
 
 def squared_distance(columns: Sequence[str], point: Sequence[float]) -> Column:
@@ -29,9 +29,10 @@ def centered_product(left: str, left_center: float, right: str, right_center: fl
     return F.expr(f"{_gap(left, left_center)} * {_gap(right, right_center)}")
 
 
-def _gap(name: str, value: float) -> str:
-    return f"(`{name}` - {_double(value)})"
+def double_literal(value: float) -> str:
+    """SQL for exactly this double."""
+    return f"double('{float(value)!r}')"
 
 
-def _double(value: float) -> str:
-    return f"double('{float(value)!r}')"
+def _gap(name: str, value: float) -> str:
+    return f"(`{name}` - {double_literal(value)})"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -21,9 +20,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def is_finite(name: str) -> Column:
-    """True for a number that is neither NaN nor infinite. Spark sorts NaN above infinity."""
-    number = F.col(name)
-    return (number > -math.inf) & (number < math.inf)
+    """True for a number that is neither NaN nor infinite."""
+    return F.expr(_finite(name))
 
 
 def is_missing(field: StructField) -> Column:
@@ -32,19 +30,23 @@ def is_missing(field: StructField) -> Column:
     return null | F.isnan(field.name) if _is_floating(field) else null
 
 
-def is_usable(field: StructField) -> Column:
-    """True for a value that statistics and models can take: not null, NaN or infinite."""
-    return is_finite(field.name) if _is_floating(field) else F.isnotnull(field.name)
+def is_usable(*fields: StructField) -> Column:
+    """True where statistics and models can take all the fields: none is null, NaN or infinite."""
+    tests = [_finite(field.name) if _is_floating(field) else f"`{field.name}` IS NOT NULL" for field in fields]
+    return F.expr(" AND ".join(tests))
+
+
+def value_hash(name: str) -> Column:
+    """A value of any type as a number that a sketch can take, empty text included; null stays null."""
+    return F.when(F.isnotnull(name), F.xxhash64(name))
 
 
 def distinct_estimate(name: str) -> Column:
     """Aggregate: about how many different non-null values a column holds, in bounded memory.
 
-    A theta sketch depends only on the set of values, so neither repeats nor the order of arrival move
-    the estimate. Values are hashed first because the sketch would skip empty text.
+    A theta sketch depends only on the set of values, so neither repeats nor their order move the estimate.
     """
-    hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, SKETCH_LOG_SIZE))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value_hash(name), SKETCH_LOG_SIZE))
 
 
 def once_per_row(expression: Column) -> Column:
@@ -56,5 +58,10 @@ def once_per_row(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def _finite(name: str) -> str:
+    # Spark sorts NaN above infinity.
+    return f"abs(`{name}`) < double('inf')"
+
+
 def _is_floating(field: StructField) -> bool:
     return isinstance(field.dataType, (DoubleType, FloatType))

@@ -138,16 +138,12 @@ class CategoryCodes(SavedModel):
         return rows.join(F.broadcast(lookup), column, "left")
 
     def _with_rare_code(self, rows: DataFrame, column: str) -> DataFrame:
-        """Fill in the codes of rare categories by a shuffle join.
+        """Fill in the codes of rare categories by a shuffle join of just the rows that lack one.
 
-        Hot values are common by definition, so their rows have a code already. They pass the join in
-        one lane per input partition instead of meeting in one task.
+        Hot categories are common by definition, so their rows go around the join. Only a value that has
+        become hot since the fit can skew it, which adaptive execution then splits.
         """
         index = index_name(column)
-        rare = self._codes.filter(self._is_rare(column)).select("category", F.lit(-1), "code")
-        return (
-            rows.withColumn("_lane", F.when(F.isnull(index), -1).otherwise(F.spark_partition_id()))
-            .join(rare.toDF(column, "_lane", "_rare"), [column, "_lane"], "left")
-            .withColumn(index, F.coalesce(index, "_rare"))
-            .drop("_lane", "_rare")
-        )
+        rare = self._codes.filter(self._is_rare(column)).select("category", "code").toDF(column, index)
+        looked_up = rows.filter(F.isnull(index)).drop(index).join(rare, column, "left")
+        return rows.filter(F.isnotnull(index)).unionByName(looked_up)

@@ -135,7 +135,9 @@ class CustomerPoints:
         if not self.scaling.row_count:
             return CustomerClusters(self.scaling, ())
         vectors = self.points.select(array_to_vector(F.array(*SCALED_FEATURES)).alias("features"), "row_count")
-        fitted = KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, weightCol="row_count").fit(vectors)
+        # The block solver fails when seeding finds fewer than k centres.
+        solver = KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, weightCol="row_count", solver="row")
+        fitted = solver.fit(vectors)
         centers = [center for center, size in zip(fitted.clusterCenters(), fitted.summary.clusterSizes) if size]
         return self._filled_up(CustomerClusters.around(self.scaling, centers), count)
 

@@ -7,8 +7,9 @@ nodes. Spark draws the samples, grows the trees in parallel and scores rows wher
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tillwatch.models import trees
 from tillwatch.models.features import FeatureModel
 from tillwatch.models.saving import SavedModel, read_settings, write_settings
-from tillwatch.models.trees import LEAF, PathLengths, expected_depth, grow_tree
+from tillwatch.models.trees import LEAF, Leaves, expected_depth, grow_tree
 from tillwatch.operators.sampling import SEED, draw_samples
 from tillwatch.sources.filesystem import Location
 
@@ -79,19 +80,26 @@ class IsolationForest(SavedModel):
         """The rows that each tree was grown on: fewer than asked for if the table had no more."""
         return int(self.nodes["node_size"].to_numpy().max(initial=0))
 
+    @cached_property
+    def _leaves(self) -> Leaves:
+        return Leaves.of(self.nodes.itertuples(index=False, name=None), len(self.features))
+
     def score(self, scaled_names: Sequence[str]) -> Column:
         """The anomaly score, in (0, 1]: about 0.5 or less for ordinary rows, and higher for strange ones."""
         if self.sample_size < 2:
             return F.lit(0.5)
-        paths = PathLengths(self.nodes.to_records(), self.settings.trees, self.sample_size)
+        leaves = self._leaves
 
         @F.arrow_udf("double")
-        def mean_path_length(*columns: pa.Array) -> pa.Array:
-            return pa.array(paths.mean(np.column_stack([column.to_numpy() for column in columns])))
+        def path_lengths(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            indexes = leaves.indexes()
+            for batch in batches:
+                columns = [column.to_numpy() for column in batch]
+                yield pa.array(sum(index.summed_lengths(columns) for index in indexes))
 
         # Marked so that a filter on the score reuses it, instead of getting its own copy of the call.
-        length = mean_path_length.asNondeterministic()(*scaled_names)
-        return F.pow(2.0, -length / expected_depth(self.sample_size))
+        mean_length = path_lengths.asNondeterministic()(*scaled_names) / self.settings.trees
+        return F.pow(2.0, -mean_length / expected_depth(self.sample_size))
 
     def renewed_with(self, young: IsolationForest) -> IsolationForest:
         """This forest with its oldest trees, the lowest ids, retired in favour of those of ``young``."""

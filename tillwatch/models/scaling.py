@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillwatch.functions.linear import double_literal
 from tillwatch.models.saving import SavedModel, read_settings, write_settings
 from tillwatch.operators.moments import Moments, measure_moments
 from tillwatch.sources.filesystem import Location
@@ -35,10 +35,10 @@ class Scaling(SavedModel):
     def transform(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add the scaled columns under ``names``, given in the order of the fitted columns."""
         scaled = [
-            F.col(column).cast("double") / moments.std if moments.std else F.lit(0.0)
-            for column, moments in self.moments.items()
+            f"double(`{column}`) / {double_literal(moments.std)} AS `{name}`" if moments.std else f"0D AS `{name}`"
+            for (column, moments), name in zip(self.moments.items(), names, strict=True)
         ]
-        return rows.withColumns(dict(zip(names, scaled, strict=True)))
+        return rows.selectExpr("*", *scaled)
 
     def write(self, folder: Location) -> None:
         write_settings(folder, "scales", {name: moments._asdict() for name, moments in self.moments.items()})

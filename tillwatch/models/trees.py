@@ -1,4 +1,4 @@
-"""What a task does with isolation trees: grow one from its sample, or walk a batch of rows through all.
+"""What a task does with isolation trees: grow one from its sample, or find a batch's leaves in all.
 
 The root is node 1. Node ``i`` sends values up to its split to ``2i`` and the others to ``2i + 1``.
 """
@@ -6,14 +6,21 @@ The root is node 1. Node ``i`` sends values up to its split to ``2i`` and the ot
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import groupby
+from operator import iand
+from typing import NamedTuple
 
 import numpy as np
 
 LEAF = -1
 EULER_GAMMA = 0.5772156649
 
-# Rows walked at a time; their positions in all trees should fit in the processor's cache.
+# Leaves are bits in 64-bit words. An index grows with the square of its leaves, so a large forest gets
+# several, and rows are looked up a few at a time so that their bit sets stay in the processor's cache.
+LEAVES_PER_WORD = 64
+WORDS_PER_INDEX = 256
 ROWS_PER_CHUNK = 512
 
 
@@ -48,42 +55,66 @@ def grow_tree(sample: np.ndarray, generator: np.random.Generator) -> Iterator[tu
         waiting += [(2 * node_id, rows[left]), (2 * node_id + 1, rows[~left])]
 
 
-class PathLengths:
-    """Walks rows through all trees at once, a level at a time.
+class Leaves(NamedTuple):
+    """Each leaf as the box of values that reach it, above ``low`` and up to ``high``, and its path length.
 
-    Each level is a flat array with a slot for every node that a full tree could have there, tree after
-    tree, so slot ``s`` leads to slot ``2s`` or ``2s + 1`` of the next level. Below a leaf the splits are
-    infinite, which sends its rows left all the way down to the slot that holds their path length.
+    The arrays are shaped by word and bit. A word holds leaves of one tree, padded with empty boxes.
     """
 
-    def __init__(self, nodes: np.recarray, trees: int, sample_size: int):
-        limit = depth_limit(sample_size)
-        depth = np.log2(nodes.node_id).astype(np.intp)
-        slot = ((nodes.tree_id - 1) << depth) + nodes.node_id
-        is_leaf = nodes.feature == LEAF
-
-        self._trees = trees
-        self._levels = []
-        for level in range(limit):
-            here = (depth == level) & ~is_leaf
-            features, splits = np.zeros(trees << level, np.intp), np.full(trees << level, math.inf)
-            features[slot[here]], splits[slot[here]] = nodes.feature[here], nodes.split_value[here]
-            self._levels.append((features, splits))
-
-        unsplit = [expected_depth(size) for size in nodes.node_size[is_leaf].tolist()]
-        self._lengths = np.zeros(trees << limit)
-        self._lengths[(slot << (limit - depth))[is_leaf]] = depth[is_leaf] + unsplit
-
-    def mean(self, rows: np.ndarray) -> np.ndarray:
-        """Each row's path length averaged over the trees. It does not depend on the other rows."""
-        means = np.empty(len(rows))
-        for start in range(0, len(rows), ROWS_PER_CHUNK):
-            chunk = rows[start : start + ROWS_PER_CHUNK]
-            values = chunk.ravel()
-            row_starts = np.arange(0, values.size, chunk.shape[1])[:, None]
-            slots = np.arange(self._trees)[None, :]
-            for features, splits in self._levels:
-                goes_right = values.take(features.take(slots) + row_starts) > splits.take(slots)
-                slots = slots + slots + goes_right
-            means[start : start + len(chunk)] = self._lengths.take(slots).mean(axis=1)
-        return means
+    low: np.ndarray
+    high: np.ndarray
+    length: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: Iterable[tuple], feature_count: int) -> Leaves:
+        """From rows of tree id and node, sorted by both ids."""
+        words = []
+        for _, tree in groupby(nodes, key=lambda node: node[0]):
+            boxes, leaves = {1: ([-math.inf] * feature_count, [math.inf] * feature_count)}, []
+            for _, node_id, feature, split, size in tree:
+                low, high = boxes.pop(node_id)
+                if feature == LEAF:
+                    leaves.append([*low, *high, node_id.bit_length() - 1 + expected_depth(size)])
+                else:
+                    boxes[2 * node_id] = low, [*high[:feature], split, *high[feature + 1 :]]
+                    boxes[2 * node_id + 1] = [*low[:feature], split, *low[feature + 1 :]], high
+            words.append(np.pad(leaves, [(0, -len(leaves) % LEAVES_PER_WORD), (0, 0)]))
+        packed = np.concatenate(words).reshape(-1, LEAVES_PER_WORD, 2 * feature_count + 1)
+        return cls(packed[..., :feature_count], packed[..., feature_count:-1], packed[..., -1])
+
+    def indexes(self) -> list[LeafIndex]:
+        starts = range(0, len(self.length), WORDS_PER_INDEX)
+        return [LeafIndex(*(part[start : start + WORDS_PER_INDEX] for part in self)) for start in starts]
+
+
+class LeafIndex:
+    """Finds a row's leaves without walking the trees, after QuickScorer (Lucchese et al., SIGIR 2015).
+
+    The boxes' edges cut each feature into bins, and a bin has a bit set for every leaf that covers it.
+    Intersecting the sets of a row's bins leaves one bit per tree, so at most one per word.
+    """
+
+    def __init__(self, low: np.ndarray, high: np.ndarray, length: np.ndarray):
+        words = np.arange(len(length))
+        bits = np.uint64(1) << np.arange(LEAVES_PER_WORD, dtype=np.uint64)
+        self._edges, self._covers = [], []
+        for feature in range(low.shape[-1]):
+            edges, bins = np.unique([low[..., feature], high[..., feature]], return_inverse=True)
+            # A leaf's bit is switched on after its lower edge, and off again after its upper one.
+            switches = np.zeros((len(edges) + 1, len(words)), np.uint64)
+            np.bitwise_xor.at(switches, (bins + 1, words[:, None]), np.broadcast_to(bits, bins.shape))
+            self._edges.append(edges)
+            self._covers.append(np.bitwise_xor.accumulate(switches, out=switches))
+        # A word without a bit reads as bit 64, which adds nothing.
+        self._lengths = np.pad(length, [(0, 0), (0, 1)])
+        self._word_starts = words * (LEAVES_PER_WORD + 1)
+
+    def summed_lengths(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """Each row's path lengths added up over the leaves that hold it, whatever the other rows are."""
+        bins = np.array([edges.searchsorted(values) for edges, values in zip(self._edges, columns, strict=True)])
+        sums = np.empty(bins.shape[1])
+        for start in range(0, len(sums), ROWS_PER_CHUNK):
+            chunk = slice(start, start + ROWS_PER_CHUNK)
+            held = reduce(iand, (covers.take(at, axis=0) for covers, at in zip(self._covers, bins[:, chunk])))
+            sums[chunk] = self._lengths.take(self._word_starts + np.bitwise_count(held - 1)).sum(axis=1)
+        return sums

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import level_from_rating
-from tillwatch.functions.values import all_of, is_usable
+from tillwatch.functions.values import is_usable
 from tillwatch.schema import ATTRIBUTES, IDENTIFIER
 
 # Decimal places of the measures in the message format.
@@ -25,7 +25,7 @@ def usable_rows(records: DataFrame, columns: Sequence[str] = ATTRIBUTES) -> Data
 
     The identifier stays, even when null, so that a result can name its customer.
     """
-    return records.filter(all_of(is_usable(records.schema[name]) for name in columns))
+    return records.filter(is_usable(*[records.schema[name] for name in columns]))
 
 
 def with_rounded_measures(records: DataFrame) -> DataFrame:

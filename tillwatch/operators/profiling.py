@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tillwatch.functions.values import distinct_estimate, is_missing, is_usable
+from tillwatch.functions.values import SKETCH_LOG_SIZE, is_missing, is_usable, value_hash
 from tillwatch.operators.moments import measure_moments
 from tillwatch.operators.quantiles import ValueRange, quantiles
 from tillwatch.runtime import local_frame
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Approximate quartiles are off by at most one part in this many of the values.
-QUARTILE_ACCURACY = 2500
+# At this size, a quantile sketch is off by under 0.04% of the values in 99 of 100 runs.
+QUANTILE_SKETCH_SIZE = 8192
+
+# Every task yields about a megabyte of sketches. They are merged in this many groups before the last merge.
+SKETCH_GROUPS = 256
 
 VALUE_COUNTS = "column_name string, category string, row_count bigint"
 NUMBER_PROFILE = (
@@ -75,22 +78,34 @@ def exact_profile(frame: DataFrame) -> DataFrame:
 def approximate_profile(frame: DataFrame) -> DataFrame:
     """One row per column from a single scan: the exact count, and sketched distinct count and quartiles."""
     numbers = number_columns(frame)
-
-    def sketch(name: str) -> Column:
+    inputs, sketches, summaries = [], [], []
+    for name in frame.columns:
+        hashed, count, distinct, ranks = (f"_{part}_{name}" for part in ("hashed", "count", "distinct", "ranks"))
+        inputs.append(value_hash(name).alias(hashed))
+        sketches += [F.count(hashed).alias(count), F.theta_sketch_agg(hashed, SKETCH_LOG_SIZE).alias(distinct)]
         quartiles = F.lit(None).cast("array<double>")
         if name in numbers:
-            shares = list(QUARTILES.values())
-            quartiles = F.percentile_approx(F.col(name).cast("double"), shares, QUARTILE_ACCURACY)
-        return F.struct(
+            inputs.append(F.col(name).cast("double"))
+            sketches.append(F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(ranks))
+            merged = F.kll_merge_agg_double(ranks, QUANTILE_SKETCH_SIZE)
+            shares = F.lit(list(QUARTILES.values()))
+            quartiles = F.when(F.sum(count) > 0, F.kll_sketch_get_quantile_double(merged, shares))
+        summary = F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            distinct_estimate(name).alias("distinct_estimate"),
-            quartiles.alias("_quartiles"),
+            F.zeroifnull(F.sum(count)).alias("value_count"),
+            F.theta_sketch_estimate(F.theta_union_agg(distinct, SKETCH_LOG_SIZE)).alias("distinct_estimate"),
+            *[quartiles[index].alias(quartile) for index, quartile in enumerate(QUARTILES)],
         )
+        summaries.append(summary)
 
-    sketches = _usable_values(frame).agg(F.array(*map(sketch, frame.columns)).alias("sketches"))
-    named = {name: F.col("_quartiles")[index] for index, name in enumerate(QUARTILES)}
-    return sketches.select(F.inline("sketches")).withColumns(named).drop("_quartiles")
+    return (
+        _usable_values(frame)
+        .select(*inputs, (F.spark_partition_id() % SKETCH_GROUPS).alias("_group"))
+        .groupBy("_group")
+        .agg(*sketches)
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+    )
 
 
 def _usable_values(frame: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.linear import double_literal
+
 BINS_PER_RANGE = 8192
 
 
@@ -87,10 +89,12 @@ def _histograms(frame: DataFrame, ranges: Sequence[ValueRange]) -> Mapping[Value
 
 
 def _placement(number: int, searched: ValueRange) -> Column:
-    value, low, high = F.col(searched.column).cast("double"), F.lit(searched.low), F.lit(searched.high)
-    bin_number = F.width_bucket(value, low, high, BINS_PER_RANGE)
-    placed = F.struct(F.lit(number).alias("range"), bin_number.alias("bin"), value.alias("value"))
-    return F.when(value.between(low, high), placed)
+    value, low, high = f"double(`{searched.column}`)", double_literal(searched.low), double_literal(searched.high)
+    return F.expr(
+        f"""CASE WHEN {value} >= {low} AND {value} <= {high} THEN
+            struct({number} AS range, width_bucket({value}, {low}, {high}, {BINS_PER_RANGE}) AS bin, {value} AS value)
+        END"""
+    )
 
 
 def _bin_at(rank: int, searched: ValueRange, bins: pd.DataFrame) -> ValueRange:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.runtime import materialize
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 200_000
 
 
 def with_position(

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from tillwatch.models.categories import CategoryCodes
 from tillwatch.models.components import PrincipalComponents
 from tillwatch.models.features import MODEL_FEATURES, FeatureModel, number_names, with_feature_vector
-from tillwatch.operators.cleaning import usable_rows
 from tillwatch.operators.profiling import text_columns
 from tillwatch.operators.sampling import training_rows, with_split
 from tillwatch.plans import sql_parts as sql
-from tillwatch.plans.inputs import message_topic, modelling_rows
+from tillwatch.plans.inputs import message_topic, usable_customers
 from tillwatch.runtime import work_folder
 from tillwatch.schema import IDENTIFIER
 from tillwatch.sources.storage import SnapshotTable
-from tillwatch.sources.tables import read_customers
 from tillwatch.streaming.drift import start_drift_monitor
 from tillwatch.streaming.running import StreamRun, wait_for
 from tillwatch.streaming.scoring import start_preprocessing
@@ -24,7 +22,7 @@ from tillwatch.streaming.scoring import start_preprocessing
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric code of every category in the four text columns, commonest first."""
-    rows = usable_rows(read_customers(spark, data_dir))
+    rows = usable_customers(spark, data_dir)
     return CategoryCodes.fit(rows, text_columns(rows)).table()
 
 
@@ -39,7 +37,7 @@ FROM (SELECT unnest({sql.TEXTS}) AS column_name) LEFT JOIN codes USING (column_n
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable customer row's ten-number feature vector, laid out as one column per element."""
-    rows = usable_rows(read_customers(spark, data_dir))
+    rows = usable_customers(spark, data_dir)
     codes = CategoryCodes.fit(rows, text_columns(rows))
     elements = [F.col("features")[at].alias(name) for at, name in enumerate(number_names(MODEL_FEATURES, codes))]
     return with_feature_vector(rows, codes).select(IDENTIFIER, *elements)
@@ -54,7 +52,7 @@ FROM ({sql.encoded("training")})
 
 def fit_feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the codes and scales, and show what the reloaded model makes of the customer table."""
-    rows, model = modelling_rows(spark, data_dir), work_folder(spark, "features")
+    rows, model = usable_customers(spark, data_dir), work_folder(spark, "features")
     FeatureModel.fit(rows).save(spark, model)
     return FeatureModel.load(spark, model).describe(rows)
 
@@ -72,7 +70,7 @@ FIT_FEATURE_SCALES_SQL = f"WITH {sql.CODES}, numbers AS ({sql.encoded('training'
 
 def preprocess_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the codes and scales on the training split only, and apply them to both splits."""
-    split_rows = with_split(modelling_rows(spark, data_dir))
+    split_rows = with_split(usable_customers(spark, data_dir))
     features = FeatureModel.fit(training_rows(split_rows))
     features.save(spark, work_folder(spark, "features"))
     return features.transform(split_rows)
@@ -82,7 +80,7 @@ def stream_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the customer table's saved codes and scales to the incoming messages."""
     work = work_folder(spark, "preprocess")
     model, output = f"{work}/model", f"{work}/scaled"
-    FeatureModel.fit(modelling_rows(spark, data_dir)).save(spark, model)
+    FeatureModel.fit(usable_customers(spark, data_dir)).save(spark, model)
     wait_for(start_preprocessing(message_topic(spark, data_dir), model, output, StreamRun.once_in(work)))
     return spark.read.parquet(output)
 
@@ -103,7 +101,7 @@ def stream_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the live messages have moved from the customer table, feature by feature."""
     work = work_folder(spark, "drift")
     model, table = f"{work}/model", f"{work}/drift"
-    FeatureModel.fit(modelling_rows(spark, data_dir)).save(spark, model)
+    FeatureModel.fit(usable_customers(spark, data_dir)).save(spark, model)
     wait_for(start_drift_monitor(message_topic(spark, data_dir), model, table, StreamRun.once_in(work)))
     return SnapshotTable(spark, table).read()
 
@@ -135,13 +133,13 @@ usable AS (SELECT * FROM messages WHERE {sql.USABLE})
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two principal components of the scaled features, and how much variance they explain."""
-    rows = modelling_rows(spark, data_dir)
+    rows = usable_customers(spark, data_dir)
     return PrincipalComponents.fit(rows, FeatureModel.fit(rows)).table(spark)
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable customer row's coordinates on the two principal components."""
-    rows = modelling_rows(spark, data_dir)
+    rows = usable_customers(spark, data_dir)
     features = FeatureModel.fit(rows)
     projected = PrincipalComponents.fit(rows, features).project(features.transform(rows))
     return projected.select(IDENTIFIER, "pc1", "pc2")

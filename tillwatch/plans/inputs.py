@@ -20,6 +20,11 @@ def message_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, table_path(data_dir, "topic_messages"))
 
 
+def usable_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer rows that models can take."""
+    return usable_rows(read_customers(spark, data_dir))
+
+
 def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer rows that models can take, ready for the several passes of a fit."""
-    return spread(usable_rows(read_customers(spark, data_dir)))
+    """The usable customer rows, ready for the many and costly passes of a forest."""
+    return spread(usable_customers(spark, data_dir))

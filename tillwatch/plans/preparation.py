@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import cleaning
 from tillwatch.operators.sampling import with_split, with_split_size
-from tillwatch.plans.inputs import modelling_rows
+from tillwatch.plans.inputs import usable_customers
 from tillwatch.runtime import work_folder
 from tillwatch.sources.storage import SnapshotTable
 from tillwatch.sources.tables import read_customers
@@ -46,7 +46,7 @@ WHERE COLUMNS(* EXCLUDE (customer_id)) IS NOT NULL AND NOT isnan(total_spend) AN
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable customer rows, split repeatably into about 80% and 20%, with the size of each side."""
-    return with_split_size(with_split(modelling_rows(spark, data_dir)))
+    return with_split_size(with_split(usable_customers(spark, data_dir)))
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:

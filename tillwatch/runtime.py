@@ -55,7 +55,7 @@ def spread(scan: DataFrame) -> DataFrame:
     pass, so it is dealt out once and kept.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else materialize(scan.repartition(cores))
+    return scan if scan.rdd.getNumPartitions() >= cores else materialize(scan.hint("rebalance"))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
