@@ -18,7 +18,7 @@ from tillwatch.sources.tables import TABLES
 HEADER = ",".join(RECORD_FIELDS)
 SENT_AT = datetime(2026, 3, 2, tzinfo=UTC)
 
-# The same word in two Unicode forms, and two signs that UTF-16 would sort the other way round.
+# The same word in two Unicode forms, and two signs that UTF-16 would sort in the opposite order.
 COMPOSED, DECOMPOSED = "Caf\N{LATIN SMALL LETTER E WITH ACUTE}", "Cafe\N{COMBINING ACUTE ACCENT}"
 LOWER_CODE_POINT, HIGHER_CODE_POINT = "\N{FULLWIDTH TILDE}", "\N{CITYSCAPE}"
 

@@ -26,8 +26,9 @@ from tillwatch.operators.messages import decode_records
 from tillwatch.schema import MESSAGE
 from tillwatch.sources.collections import AT_RISK_CUSTOMERS, CITY_SEGMENTS, FolderStore, open_store
 from tillwatch.sources.topics import FolderTopic, open_topic
-from tillwatch.streaming.collections import collection_changes
+from tillwatch.streaming.alerts import risk_alerts
 from tillwatch.streaming.running import StreamRun, wait_for
+from tillwatch.streaming.totals import message_totals
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -145,8 +146,9 @@ def test_mongodb_keeps_a_retried_batch_once_and_equal_alerts_apart(spark, tmp_pa
     store = open_store(spark, DATABASE)
     arrived = frame(spark, messages([lapsed(), lapsed(), customer(city=None)]), MESSAGE).coalesce(1)
     assert store.is_empty(CITY_SEGMENTS)
-    for collection, batch_id in [(AT_RISK_CUSTOMERS, 0), (AT_RISK_CUSTOMERS, 0), (CITY_SEGMENTS, 0), (CITY_SEGMENTS, 1)]:
-        store.append(collection, collection_changes(arrived, collection), batch_id)
+    for attempt in range(2):
+        store.append(AT_RISK_CUSTOMERS, risk_alerts(arrived), batch_id=0)
+        store.append(CITY_SEGMENTS, message_totals(arrived, CITY_SEGMENTS.keys), batch_id=attempt)
 
     assert column(store.read(AT_RISK_CUSTOMERS), "customer_id") == [1, 1]
     assert_same_rows(current_rows(store, CITY_SEGMENTS).select("city", "batch_id"), [("Ashby", 1), (None, 1)])

@@ -134,7 +134,8 @@ def test_the_report_replaces_an_older_one_and_agrees_with_its_tables(spark, tmp_
     sizes = dict(column_profile=11, null_counts=11, kmeans_elbow=54, cluster_profile=12)
     assert {name: len(table(name)) for name in sizes} == sizes
     assert table("cluster_samples").cluster.nunique() == 4 and len(table("items_by_city_membership"))
-    assert ((located.anomaly_score > AnomalyDetector.load(spark, output).threshold) == (located.label == "Anomaly")).all()
+    threshold = AnomalyDetector.load(spark, output).threshold
+    assert ((located.anomaly_score > threshold) == (located.label == "Anomaly")).all()
 
 
 def test_a_named_query_is_printed_and_stored(spark, odd_dir, tmp_path, capsys):

@@ -19,7 +19,8 @@ NOTHING = dict.fromkeys(RECORD_FIELDS)
 
 def any_records(text):
     ints, doubles = st.integers(-(2**31), 2**31 - 1), st.floats(allow_nan=False, allow_infinity=False)
-    kinds = [st.integers(-(2**63), 2**63 - 1), text, ints, text, text, doubles, ints, doubles, st.booleans(), ints, text]
+    identifiers = st.integers(-(2**63), 2**63 - 1)
+    kinds = [identifiers, text, ints, text, text, doubles, ints, doubles, st.booleans(), ints, text]
     record = st.fixed_dictionaries({name: st.none() | kind for name, kind in zip(RECORD_FIELDS, kinds, strict=True)})
     return st.lists(record, min_size=25, max_size=25)
 

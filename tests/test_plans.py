@@ -45,7 +45,8 @@ def test_aggregates_scan_once_and_reduce_before_their_one_shuffle(plan_of, name)
 def test_sketches_come_from_one_scan_and_are_merged_in_groups_before_they_meet(plan_of):
     plan = plan_of("column_profile_approx")
     assert operators(plan).count("Scan") == 1 and "partial_" in plan and "Python" not in plan
-    assert re.findall(r"hashpartitioning\(_group|SinglePartition", plan) == ["hashpartitioning(_group", "SinglePartition"]
+    shuffles = re.findall(r"hashpartitioning\(_group|SinglePartition", plan)
+    assert shuffles == ["hashpartitioning(_group", "SinglePartition"]
 
 
 def test_examples_are_cut_down_before_the_shuffle(spark, capsys):

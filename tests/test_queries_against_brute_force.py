@@ -120,6 +120,7 @@ class TestRecords:
         rows = result("train_test_split")
         assert_same_records(rows, brute.usable(customers))
         assert_array_equal(rows.split_rows, rows.groupby("split").split.transform("size"))
+        assert_array_equal(result("split_counts"), [rows.split.value_counts()[["train", "test"]]])
         by_id = rows.sort_values("customer_id")
         tiers = [rows[rows.membership_type == tier] for tier in brute.RANKS]
         for part in [rows, by_id[: len(rows) // 2], by_id[len(rows) // 2 :], *tiers]:
@@ -191,7 +192,10 @@ class TestClusters:
         assert_array_equal(rows.cluster, distances.argmin(axis=1))
         assert_allclose(rows.squared_distance, distances.min(axis=1), atol=1e-9)
 
-    def test_four_clusters_explain_most_of_the_spread(self, result, points):
+    def test_four_clusters_are_settled_and_explain_most_of_the_spread(self, result, points, centers):
+        nearest = brute.squared_distances(points, centers).argmin(axis=1)
+        means = np.array([points[nearest == cluster].mean(axis=0) for cluster in range(4)])
+        assert (brute.squared_distances(points, means).argmin(axis=1) == nearest).mean() >= 0.97
         assert result("kmeans_segments").squared_distance.mean() < 0.6 * points.var(axis=0).sum()
 
     def test_silhouettes_match_all_pairwise_distances(self, result, customers, points):
@@ -246,7 +250,8 @@ class TestSatisfaction:
     def assert_likeliest(self, predictions, training, rows):
         assert_allclose(predictions[PROBABILITIES], brute.likeliest_probabilities(training, rows), atol=0.002)
         assert_allclose(predictions[PROBABILITIES].sum(axis=1), 1)
-        assert_array_equal(predictions.predicted_level, np.take(brute.LEVELS, predictions[PROBABILITIES].values.argmax(1)))
+        likeliest = predictions[PROBABILITIES].to_numpy().argmax(axis=1)
+        assert_array_equal(predictions.predicted_level, np.take(brute.LEVELS, likeliest))
 
     def test_published_coefficients_give_the_least_log_loss(self, result, customers):
         rows, fit = labelled(customers), result("satisfaction_fit")
@@ -280,12 +285,22 @@ class TestSatisfaction:
             hits = rows[(rows.split == "test") & (rows.satisfaction_level == truth)].predicted_level == guess
             assert_allclose(figures, [hits.sum(), hits.mean(), len(rows)])
 
+    def test_class_metrics_count_the_held_out_predictions(self, result):
+        rows, metrics = result("satisfaction_predict").query("split == 'test'"), result("satisfaction_class_metrics")
+        assert list(metrics.satisfaction_level) == brute.LEVELS
+        for level, *figures in metrics.itertuples(index=False):
+            is_true, is_predicted = rows.satisfaction_level == level, rows.predicted_level == level
+            precision, recall = is_true[is_predicted].mean(), is_predicted[is_true].mean()
+            f1 = 2 * precision * recall / (precision + recall)
+            assert_allclose(figures, [is_true.sum(), is_predicted.sum(), precision, recall, f1])
+
     def test_only_missing_labels_are_filled(self, result, customers):
         filled = result("fill_missing_satisfaction")
         unlabelled = brute.usable(customers[customers.satisfaction_level.isna()], brute.FEATURES[:-1])
         assert_same_records(filled, unlabelled, FIELDS[:-1])
         self.assert_likeliest(filled, labelled(customers), filled)
-        assert_array_equal(filled.predicted_at_risk, is_at_risk(filled.assign(satisfaction_level=filled.predicted_level)))
+        as_predicted = filled.assign(satisfaction_level=filled.predicted_level)
+        assert_array_equal(filled.predicted_at_risk, is_at_risk(as_predicted))
 
     def test_messages_are_predicted_with_or_without_a_label(self, result, customers, messages):
         predicted, rows = in_order(result("stream_satisfaction_predict")), brute.usable(messages, brute.FEATURES[:-1])
@@ -332,6 +347,13 @@ class TestAnomalies:
         )
         assert_same_rows(result("anomaly_rate_by_segment").itertuples(index=False), expected.fetchall())
 
+    def test_profile_describes_the_same_flagged_and_normal_rows(self, result):
+        rows = result("anomaly_scores")
+        assert sorted(result("anomaly_profile").feature) == sorted(brute.MEASURES * 2)
+        for flag, feature, *figures in result("anomaly_profile").itertuples(index=False):
+            values = rows[rows.anomaly == flag][feature].astype(float)
+            assert_allclose(figures, values.agg(["count", "mean", "std", "min", "max"]))
+
     def test_map_is_fitted_on_training_rows_only(self, result):
         rows = result("anomaly_map")
         training = rows[rows.split == "train"]
@@ -354,7 +376,8 @@ class TestAnomalies:
 
     def test_screening_returns_what_another_forest_also_finds_strange(self, result, customers, exported):
         flagged, training, rows = result("anomalous_customers"), brute.usable(customers), brute.usable(exported)
-        other = brute.forest_scores(brute.scaled(training, training), brute.scaled(training, pd.concat([rows, flagged])))
+        all_then_flagged = brute.scaled(training, pd.concat([rows, flagged]))
+        other = brute.forest_scores(brute.scaled(training, training), all_then_flagged)
         assert (flagged.anomaly_score > result("anomaly_scores").threshold[0]).all()
         assert set(flagged.scored_count) == {len(rows)} and set(flagged.anomaly_count) == {len(flagged)}
         assert (other[len(rows) :] >= np.quantile(other[: len(rows)], 0.8)).mean() >= 0.8

@@ -2,6 +2,7 @@
 
 import json
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from tillwatch.models.categories import CategoryCodes
 from tillwatch.models.detector import AnomalyDetector
 from tillwatch.operators.messages import decode_records
 from tillwatch.schema import CITY_KEY, CITY_LOG
-from tillwatch.sources.collections import AT_RISK_CUSTOMERS, CITY_SEGMENTS, COLLECTIONS, CUSTOMER_SEGMENTS, FolderStore
+from tillwatch.sources.collections import AT_RISK_CUSTOMERS, CITY_SEGMENTS, CUSTOMER_SEGMENTS, FolderStore
 from tillwatch.sources.storage import BatchLog, SnapshotTable, Versions
 from tillwatch.sources.topics import stream_folder
 from tillwatch.streaming import totals
@@ -79,8 +80,8 @@ def test_collections_log_only_changes_and_store_a_retried_batch_once(spark, inbo
     inbox.send(lapsed(total_spend=10.0), customer(city="Brill"), JUNK)
     inbox.send(lapsed(total_spend=30.0))
     wait_for(*start_collection_writers(inbox.topic, store, run))
-    for collection in COLLECTIONS:
-        forget_last_commit(run.branch(collection.name).checkpoint)
+    for checkpoint in Path(run.checkpoint).iterdir():
+        forget_last_commit(checkpoint)
     inbox.send(customer(total_spend=50.0))
     wait_for(*start_collection_writers(inbox.topic, store, run))
 

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.changes import latest_per_group, stack
+from tillwatch.operators.changes import latest_per_group
+from tillwatch.operators.reshaping import stack
 from tillwatch.operators.segments import roll_up
 from tillwatch.runtime import concurrently
 from tillwatch.sources.collections import (

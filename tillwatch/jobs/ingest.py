@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tillwatch.operators.exports import parse_export
+from tillwatch.runtime import broadcast_if_small
 from tillwatch.schema import EXPORT_LINE, RECORD, RECORD_FIELDS, struct_of
 from tillwatch.sources.exports import read_export_lines
 from tillwatch.sources.storage import BatchLog
@@ -29,10 +30,12 @@ def ingest_export(spark: SparkSession, export: str, table: str) -> IngestedTable
     """
     records, rejects = BatchLog(spark, f"{table}/records"), BatchLog(spark, f"{table}/malformed_lines")
 
-    loaded_files = records.read(LOADED_RECORD).select("file_id").distinct()
-    parsed = parse_export(read_export_lines(spark, export).join(loaded_files, "file_id", "left_anti"))
+    lines = read_export_lines(spark, export)
+    if not records.is_empty():
+        loaded_files = records.read(LOADED_RECORD).select("file_id").distinct()
+        lines = lines.join(broadcast_if_small(loaded_files), "file_id", "left_anti")
     text_if_malformed = F.when(F.col("malformed"), F.col("line_text"))
-    records.append(parsed.withColumn("line_text", text_if_malformed), records.next_number())
+    records.append(parse_export(lines).withColumn("line_text", text_if_malformed), records.next_number())
 
     # The side table is cut from the stored loads, which also completes a run that died between the two.
     stored = records.read(LOADED_RECORD)

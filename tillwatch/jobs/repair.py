@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators.changes import copies_per_batch, stack
+from tillwatch.operators.changes import copies_per_batch
+from tillwatch.operators.reshaping import stack
 from tillwatch.runtime import concurrently
 from tillwatch.sources.collections import COLLECTIONS
 from tillwatch.sources.storage import SnapshotTable

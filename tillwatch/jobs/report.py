@@ -14,6 +14,7 @@ from tillwatch.models.satisfaction import LABEL, PREDICTION, SatisfactionClassif
 from tillwatch.operators import cluster_reports, profiling, segments
 from tillwatch.operators.cleaning import usable_rows
 from tillwatch.operators.evaluation import accuracy
+from tillwatch.operators.moments import moments_per_group
 from tillwatch.operators.risk import at_risk
 from tillwatch.operators.sampling import TEST, held_out_rows, training_rows, with_split
 from tillwatch.runtime import local_frame, side_by_side
@@ -93,7 +94,7 @@ class _Report:
         assigned = fits[CLUSTER_COUNT].assign(self.records)
         self.store("kmeans_elbow", points.costs(fits))
         self.store("cluster_distribution", cluster_reports.cluster_shares(assigned))
-        self.store("cluster_profile", cluster_reports.cluster_moments(assigned, SEGMENT_FEATURES))
+        self.store("cluster_profile", moments_per_group(assigned, "cluster", SEGMENT_FEATURES))
         self.store("cluster_samples", cluster_reports.cluster_examples(assigned, SOURCE_COLUMNS))
         quality = self.store("kmeans_silhouette", points.silhouettes({CLUSTER_COUNT: fits[CLUSTER_COUNT]}))
         clustered, silhouette = quality.agg(F.sum("row_count"), F.max("silhouette")).first()

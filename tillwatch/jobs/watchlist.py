@@ -24,7 +24,8 @@ def merge_alerts(alerts: DataFrame, path: str) -> DataFrame:
     ledger, watchlist = BatchLog(spark, f"{path}/ledger"), SnapshotTable(spark, f"{path}/watchlist")
 
     number = ledger.next_number()
-    known = ledger.read(LEDGER_ENTRY).select("alert.*")
+    oldest = alerts.agg(F.min("batch_id")).scalar()
+    known = ledger.read(LEDGER_ENTRY).select("alert.*").filter(F.col("batch_id") >= oldest)
     unseen = without_keys_of(alerts.select(*AT_RISK_LOG.names).distinct(), known, AT_RISK_LOG.names)
     ledger.append(unseen.select(F.struct("*").alias("alert")), number)
 

@@ -17,8 +17,8 @@ from tillwatch.functions.rules import TIERS, membership_rank
 from tillwatch.functions.values import is_finite
 from tillwatch.models.saving import SavedModel, read_settings, write_settings
 from tillwatch.models.scaling import Scaling
-from tillwatch.operators.changes import stack
 from tillwatch.operators.evaluation import with_silhouettes
+from tillwatch.operators.reshaping import stack
 from tillwatch.operators.sampling import SEED
 from tillwatch.runtime import concurrently, materialize
 from tillwatch.sources.filesystem import Location

@@ -14,6 +14,7 @@ from tillwatch.models.saving import SavedModel, read_settings, write_settings
 from tillwatch.models.scaling import Scaling
 from tillwatch.operators.moments import Moments, measure_moments
 from tillwatch.operators.profiling import text_columns
+from tillwatch.operators.reshaping import aggregate_to_rows
 from tillwatch.runtime import side_by_side
 from tillwatch.sources.filesystem import Location
 
@@ -98,7 +99,7 @@ class FeatureModel(SavedModel):
             )
             for position, (feature, scaled) in enumerate(zip(self.features, self.scaled_names), start=1)
         ]
-        return self.transform(rows).agg(F.array(*ranges).alias("ranges")).select(F.inline("ranges"))
+        return aggregate_to_rows(self.transform(rows), ranges)
 
     def write(self, folder: Location) -> None:
         write_settings(folder, "features", self.features)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +15,8 @@ def latest_per_group(log: DataFrame, keys: Sequence[str], *extra: Column) -> Dat
 
     This is an aggregate, not a window, so a group with very many versions is reduced where it is read.
     """
-    values = [name for name in log.columns if name not in keys]
-    grouped = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"), *extra)
-    return grouped.select(*["_latest.*" if name == "_latest" else name for name in grouped.columns])
+    latest = [F.max_by(name, "batch_id").alias(name) for name in log.columns if name not in keys]
+    return log.groupBy(*keys).agg(*latest, *extra)
 
 
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,9 +44,3 @@ def copies_per_batch(stored: DataFrame, kept: DataFrame) -> DataFrame:
         .agg(F.count_if(~F.col("kept")).alias("stored_rows"), F.count_if("kept").alias("kept_rows"))
         .withColumn("removed_rows", F.col("stored_rows") - F.col("kept_rows"))
     )
-
-
-def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """All rows of all frames, named in a first column ``label``; columns that a frame lacks are null."""
-    labelled = [frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()]
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), labelled)

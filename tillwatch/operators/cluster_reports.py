@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import CHURN_RULE, ChurnRule
-from tillwatch.operators.moments import moments_of
 from tillwatch.operators.risk import spend_at_risk
 from tillwatch.runtime import materialize
 
@@ -26,13 +25,6 @@ def cluster_shares(assigned: DataFrame) -> DataFrame:
     return named.withColumn("percent", percent).orderBy("cluster")
 
 
-def cluster_moments(assigned: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per cluster and feature: count, mean, sample deviation and range, from one aggregation."""
-    measured = assigned.groupBy("cluster").agg(*[moments_of(name).alias(name) for name in features])
-    listed = measured.unpivot("cluster", list(features), "feature", "moments")
-    return listed.select("cluster", "feature", "moments.*")
-
-
 def cluster_examples(assigned: DataFrame, columns: Sequence[str], count: int = 5) -> DataFrame:
     """The first rows of each cluster when sorted by ``columns``, numbered in ``sample_no``.
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.linear import squared_distance
+from tillwatch.operators.reshaping import aggregate_to_rows
 
 # Each cluster becomes a few literals in the plan, so their number has to be modest.
 MAX_CLUSTERS = 256
@@ -92,6 +93,24 @@ def confusion_matrix(predictions: DataFrame, label: str, predicted: str, classes
         for truth in classes
         for guess in classes
     ]
-    counted = prediction_pairs(predictions, label, predicted).agg(F.array(*cells).alias("cells"))
+    counted = aggregate_to_rows(prediction_pairs(predictions, label, predicted), cells)
     class_rows = F.sum("row_count").over(Window.partitionBy(label))
-    return counted.select(F.inline("cells")).withColumn("share_of_level", F.try_divide("row_count", class_rows))
+    return counted.withColumn("share_of_level", F.try_divide("row_count", class_rows))
+
+
+def class_metrics(predictions: DataFrame, label: str, predicted: str, classes: Sequence[str]) -> DataFrame:
+    """Per class: its true and predicted rows, and its precision, recall and F1, null where undefined."""
+
+    def metrics(name: str) -> Column:
+        is_true, is_predicted = F.col(label) == name, F.col(predicted) == name
+        true_rows, predicted_rows, hits = map(F.count_if, (is_true, is_predicted, is_true & is_predicted))
+        return F.struct(
+            F.lit(name).alias(label),
+            true_rows.alias("true_rows"),
+            predicted_rows.alias("predicted_rows"),
+            F.try_divide(hits, predicted_rows).alias("precision"),
+            F.try_divide(hits, true_rows).alias("recall"),
+            F.try_divide(2 * hits, true_rows + predicted_rows).alias("f1"),
+        )
+
+    return aggregate_to_rows(prediction_pairs(predictions, label, predicted), map(metrics, classes))

@@ -47,3 +47,9 @@ def measure_moments(frame: DataFrame, columns: Sequence[str]) -> dict[str, Momen
         return {}
     measured = frame.agg(*[moments_of(name).alias(name) for name in columns]).first()
     return {name: Moments(*measured[name]) for name in columns}
+
+
+def moments_per_group(frame: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """One row per group and column, named in ``feature``, with its moments; all from one aggregation."""
+    measured = frame.groupBy(group).agg(*[moments_of(name).alias(name) for name in columns])
+    return measured.unpivot(group, list(columns), "feature", "moments").select(group, "feature", "moments.*")

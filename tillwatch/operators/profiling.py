@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tillwatch.functions.values import SKETCH_LOG_SIZE, is_missing, is_usable, value_hash
 from tillwatch.operators.moments import measure_moments
 from tillwatch.operators.quantiles import ValueRange, quantiles
+from tillwatch.operators.reshaping import aggregate_to_rows
 from tillwatch.runtime import local_frame
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -98,14 +99,8 @@ def approximate_profile(frame: DataFrame) -> DataFrame:
         )
         summaries.append(summary)
 
-    return (
-        _usable_values(frame)
-        .select(*inputs, (F.spark_partition_id() % SKETCH_GROUPS).alias("_group"))
-        .groupBy("_group")
-        .agg(*sketches)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-    )
+    values = _usable_values(frame).select(*inputs, (F.spark_partition_id() % SKETCH_GROUPS).alias("_group"))
+    return aggregate_to_rows(values.groupBy("_group").agg(*sketches), summaries)
 
 
 def _usable_values(frame: DataFrame) -> DataFrame:

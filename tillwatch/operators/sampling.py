@@ -58,11 +58,15 @@ def held_out_rows(split_rows: DataFrame) -> DataFrame:
     return split_rows.filter(F.col("split") == TEST)
 
 
+def split_sizes(split_rows: DataFrame) -> DataFrame:
+    """One row: ``train_rows`` and ``test_rows``."""
+    return split_rows.agg(*[F.count_if(F.col("split") == side).alias(f"{side}_rows") for side in (TRAIN, TEST)])
+
+
 def with_split_size(split_rows: DataFrame) -> DataFrame:
     """Add ``split_rows``, the number of rows on each row's side of the split."""
-    is_training = F.col("split") == TRAIN
-    train, test = split_rows.agg(F.count_if(is_training), F.count_if(~is_training)).first()
-    return split_rows.withColumn("split_rows", F.when(is_training, train).otherwise(test).cast("bigint"))
+    train, test = split_sizes(split_rows).first()
+    return split_rows.withColumn("split_rows", F.when(F.col("split") == TRAIN, train).otherwise(test).cast("bigint"))
 
 
 def draw_samples(rows: DataFrame, samples: int, size: int, seed: int = SEED) -> DataFrame:

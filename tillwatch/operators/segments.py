@@ -28,15 +28,19 @@ def by_segment(records: DataFrame, keys: Sequence[str] = SEGMENT_KEY) -> Grouped
     return records.groupBy(*[age_group().alias(key) if key == "age_group" else key for key in keys])
 
 
-def totals(records: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
-    """Mean spend and total items per group, with the sum and count behind the mean."""
-    return by_segment(records, keys).agg(
-        *extra,
+def total_measures() -> list[Column]:
+    """Aggregates: mean spend and total items, with the sum and count behind the mean."""
+    return [
         F.avg("total_spend").alias("avg_total_spend"),
         F.sum("items_purchased").alias("total_items_purchased"),
         F.sum("total_spend").alias("spend_sum"),
         F.count("total_spend").alias("spend_count"),
-    )
+    ]
+
+
+def totals(records: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """Per group: any ``extra`` aggregates, then the ``total_measures``."""
+    return by_segment(records, keys).agg(*extra, *total_measures())
 
 
 def roll_up(partial_totals: DataFrame, keys: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:

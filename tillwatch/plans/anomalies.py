@@ -9,6 +9,8 @@ from tillwatch.jobs.anomalies import AnomalyMap, backfill_scores, screen_export,
 from tillwatch.models.detector import AnomalyDetector, anomalies_per_segment
 from tillwatch.models.features import FeatureModel
 from tillwatch.models.forest import IsolationForest
+from tillwatch.operators.moments import moments_per_group
+from tillwatch.operators.profiling import text_columns
 from tillwatch.operators.sampling import with_split
 from tillwatch.plans.inputs import export_location, message_topic, modelling_rows
 from tillwatch.runtime import work_folder
@@ -45,6 +47,13 @@ def anomaly_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies_per_segment(AnomalyDetector.fit(rows).score(rows))
 
 
+def anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sets flagged customers apart: each measure's mean, spread and range, flagged against normal."""
+    rows = modelling_rows(spark, data_dir)
+    measures = rows.drop(IDENTIFIER, *text_columns(rows)).columns
+    return moments_per_group(AnomalyDetector.fit(rows).score(rows), "anomaly", measures)
+
+
 def anomaly_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal and anomalous customers on two principal components; the held-out ones are stored as a chart."""
     split_rows = with_split(modelling_rows(spark, data_dir))

@@ -15,6 +15,7 @@ from tillwatch.models.clusters import (
     with_segment_features,
 )
 from tillwatch.operators import cluster_reports
+from tillwatch.operators.moments import moments_per_group
 from tillwatch.plans import sql_parts as sql
 from tillwatch.plans.inputs import message_topic
 from tillwatch.runtime import work_folder
@@ -110,7 +111,7 @@ def cluster_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster described by the count, mean, spread and range of its tier, spend and items."""
-    return cluster_reports.cluster_moments(_clustered(spark, data_dir), SEGMENT_FEATURES)
+    return moments_per_group(_clustered(spark, data_dir), "cluster", SEGMENT_FEATURES)
 
 
 def cluster_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillwatch.jobs.dashboard import current_rows, refresh_dashboard, stack_charts
 from tillwatch.jobs.repair import repair_logs
 from tillwatch.jobs.workflow import run_workflow
-from tillwatch.operators.changes import latest_per_group, stack
+from tillwatch.operators.changes import latest_per_group
+from tillwatch.operators.reshaping import stack
 from tillwatch.plans import sql_parts as sql
 from tillwatch.plans.inputs import export_location, message_topic
 from tillwatch.runtime import work_folder
@@ -98,6 +99,14 @@ QUALIFY batch_id = max(batch_id) OVER segment
 """
 
 
+def current_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's current totals from the change log."""
+    return current_rows(LogTables(spark, data_dir), CITY_SEGMENTS)
+
+
+CURRENT_CITY_REPORT_SQL = "SELECT DISTINCT ON (city) city, * EXCLUDE (city) FROM city_log ORDER BY batch_id DESC"
+
+
 def repair_collection_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the three logs so that retried batches appear once, and report what was removed."""
     return repair_logs(spark, data_dir, work_folder(spark, "repaired"))

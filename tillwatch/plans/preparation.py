@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import cleaning
-from tillwatch.operators.sampling import with_split, with_split_size
+from tillwatch.operators.sampling import split_sizes, with_split, with_split_size
 from tillwatch.plans.inputs import usable_customers
 from tillwatch.runtime import work_folder
 from tillwatch.sources.storage import SnapshotTable
@@ -49,6 +49,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split_size(with_split(usable_customers(spark, data_dir)))
 
 
+def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many usable customer rows the split leaves for training and for testing."""
+    return split_sizes(with_split(usable_customers(spark, data_dir)))
+
+
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer row with an id of its own, stored so that all readers see the same ids."""
     numbered = cleaning.with_row_ids(read_customers(spark, data_dir))

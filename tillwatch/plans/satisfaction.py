@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import LEVELS
 from tillwatch.models.satisfaction import LABEL, PREDICTION, PREDICTORS, SatisfactionClassifier, labelled_rows
-from tillwatch.operators.changes import stack
-from tillwatch.operators.evaluation import accuracy, confusion_matrix
+from tillwatch.operators.evaluation import accuracy, class_metrics, confusion_matrix
+from tillwatch.operators.reshaping import stack
 from tillwatch.operators.sampling import held_out_rows, training_rows, with_split
 from tillwatch.plans.inputs import message_topic
 from tillwatch.runtime import concurrently, spread, work_folder
@@ -50,12 +50,15 @@ def satisfaction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def satisfaction_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out customers by true and predicted level, to show which levels the classifier confuses."""
     labelled = _labelled(spark, data_dir)
-    split_rows = with_split(labelled)
-    predictions = SatisfactionClassifier.fit(training_rows(split_rows)).predict(held_out_rows(split_rows))
-    matrix = confusion_matrix(predictions, LABEL, PREDICTION, LEVELS)
+    matrix = confusion_matrix(_held_out_predictions(labelled), LABEL, PREDICTION, LEVELS)
     return matrix.withColumn("labelled_rows", labelled.agg(F.count("*")).scalar())
 
 
+def satisfaction_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out precision, recall and F1 per level: how many unsatisfied customers the classifier finds."""
+    return class_metrics(_held_out_predictions(_labelled(spark, data_dir)), LABEL, PREDICTION, LEVELS)
+
+
 def fill_missing_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the level of customers who have none, so that the churn rule can cover them too."""
     classifier = SatisfactionClassifier.fit(_labelled(spark, data_dir))
@@ -74,3 +77,8 @@ def stream_satisfaction_predict(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(labelled_rows(read_customers(spark, data_dir)))
+
+
+def _held_out_predictions(labelled: DataFrame) -> DataFrame:
+    split_rows = with_split(labelled)
+    return SatisfactionClassifier.fit(training_rows(split_rows)).predict(held_out_rows(split_rows))

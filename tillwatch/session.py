@@ -12,7 +12,8 @@ def build_session(name: str, settings: Mapping[str, object] | None = None) -> Sp
     defaults = {
         "spark.ui.enabled": False,
         "spark.sql.session.timeZone": "UTC",
-        # Recording a call site for every column expression triples the time it takes to build a plan.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+        # Recording a call site for every column expression makes large plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": False,
     }
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()

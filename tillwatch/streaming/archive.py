@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, TimestampType
 
 from tillwatch.operators.messages import CLEAN, validate_messages
+from tillwatch.runtime import cached
 from tillwatch.schema import MESSAGE, MESSAGE_POSITION, RECORD, struct_of
 from tillwatch.sources.storage import BatchLog
 from tillwatch.sources.topics import Topic
@@ -24,12 +25,9 @@ def start_archive(topic: Topic, archive: str, quarantine: str, run: StreamRun) -
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Cached so that both tables share one parse; only rejected messages still need their bytes.
-        validated = batch.withColumn("msg_value", F.when(~is_clean, F.col("msg_value"))).persist()
-        try:
+        with cached(batch.withColumn("msg_value", F.when(~is_clean, F.col("msg_value")))) as validated:
             clean_log.append(validated.filter(is_clean).select(*ARCHIVED.names), batch_id)
             rejected_log.append(validated.filter(~is_clean).select(*QUARANTINED.names), batch_id)
-        finally:
-            validated.unpersist()
 
     return run.each_batch(
         validate_messages(topic.read_stream()), write, lambda: clean_log.is_empty() and rejected_log.is_empty()

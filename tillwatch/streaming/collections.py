@@ -12,44 +12,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
+from tillwatch.functions.rules import age_group
 from tillwatch.operators.changes import latest_per_group
+from tillwatch.operators.messages import decode_records
+from tillwatch.operators.segments import fields_for_totals, total_measures
+from tillwatch.runtime import cached
 from tillwatch.schema import CITY_KEY, struct_of
-from tillwatch.sources.collections import (
-    AT_RISK_CUSTOMERS,
-    CITY_SEGMENTS,
-    COLLECTIONS,
-    Collection,
-    CollectionStore,
-)
+from tillwatch.sources.collections import AT_RISK_CUSTOMERS, CITY_SEGMENTS, COLLECTIONS, Collection, CollectionStore
 from tillwatch.sources.topics import Topic
 from tillwatch.streaming.alerts import risk_alerts
 from tillwatch.streaming.running import StreamRun
-from tillwatch.streaming.totals import message_totals
-
-
-def collection_changes(messages: DataFrame, collection: Collection) -> DataFrame:
-    """What the messages add to a collection: new running totals of the groups they touch, or alerts."""
-    return message_totals(messages, collection.keys) if collection.keys else risk_alerts(messages)
 
 
 def start_collection_writers(
     topic: Topic, store: CollectionStore, run: StreamRun, collections: Sequence[Collection] = COLLECTIONS
 ) -> list[StreamingQuery]:
-    """Start one query per collection, or none if any cannot start.
+    """Start writing all of ``collections``, or none if any cannot start.
 
-    Each has its own checkpoint, so it recovers on its own, and decodes only the fields that it needs.
+    Reading and parsing the topic is most of the cost, so all running totals come from one query. Alerts
+    have a query and a checkpoint of their own: they need no state and should not wait for it.
     """
+    with_totals = [collection for collection in collections if collection.keys]
     queries = []
     with ExitStack() as on_failure:
-        for collection in collections:
-            query = run.branch(collection.name).each_batch(
-                collection_changes(topic.read_stream(), collection),
-                partial(store.append, collection),
-                partial(store.is_empty, collection),
-                mode="update",
-            )
-            on_failure.callback(query.stop)
-            queries.append(query)
+        if with_totals:
+            queries.append(_start_totals(topic, store, run, with_totals))
+            on_failure.callback(queries[0].stop)
+        if AT_RISK_CUSTOMERS in collections:
+            queries.append(_start_alerts(topic, store, run))
         on_failure.pop_all()
     return queries
 
@@ -63,9 +53,34 @@ def reconcile_cities(store: CollectionStore) -> DataFrame:
     cities = latest_per_group(store.read(counted), CITY_KEY)
     alerts = store.read(AT_RISK_CUSTOMERS).groupBy(F.col("city").alias("alert_city")).count()
     return cities.join(alerts, F.col("city").eqNullSafe(F.col("alert_city")), "left").select(
-        "city",
-        "message_count",
-        "avg_total_spend",
-        "total_items_purchased",
-        F.coalesce("count", F.lit(0)).alias("alert_count"),
+        "city", "message_count", "avg_total_spend", "total_items_purchased", F.zeroifnull("count").alias("alert_count")
+    )
+
+
+def _start_totals(
+    topic: Topic, store: CollectionStore, run: StreamRun, collections: Sequence[Collection]
+) -> StreamingQuery:
+    """One aggregation with a grouping set per collection. Each batch logs only the groups that it touched."""
+    keys = sorted({key for collection in collections for key in collection.keys})
+    records = decode_records(topic.read_stream(), fields_for_totals(keys), keep=())
+    if "age_group" in keys:
+        records = records.withColumn("age_group", age_group())
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(key) == 0, key) for key in keys])
+    totals = records.groupingSets([collection.keys for collection in collections], *keys).agg(
+        grouped_by.alias("_grouped_by"), F.count("*").alias("message_count"), *total_measures()
     )
+    measures = totals.drop("_grouped_by", *keys).columns
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as changes:
+            for collection in collections:
+                own = changes.filter(F.col("_grouped_by") == ",".join(sorted(collection.keys)))
+                store.append(collection, own.select(*collection.keys, *measures).hint("rebalance"), batch_id)
+
+    branch = run.branch("-".join(sorted(collection.name for collection in collections)))
+    return branch.each_batch(totals, write, lambda: all(map(store.is_empty, collections)), mode="update")
+
+
+def _start_alerts(topic: Topic, store: CollectionStore, run: StreamRun) -> StreamingQuery:
+    write, is_empty = partial(store.append, AT_RISK_CUSTOMERS), partial(store.is_empty, AT_RISK_CUSTOMERS)
+    return run.branch(AT_RISK_CUSTOMERS.name).each_batch(risk_alerts(topic.read_stream()), write, is_empty)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.models.features import FeatureModel
 from tillwatch.operators.cleaning import usable_rows
 from tillwatch.operators.messages import decode_records
+from tillwatch.operators.reshaping import aggregate_to_rows
 from tillwatch.runtime import local_frame
 from tillwatch.schema import ATTRIBUTES
 from tillwatch.sources.topics import Topic
@@ -22,8 +23,7 @@ def feature_drift(records: DataFrame, features: FeatureModel) -> DataFrame:
     a single ungrouped aggregate, so on a stream its state is one row.
     """
     encoded = features.codes.encode(usable_rows(records, features.features))
-    measures = F.array(*[_drift_of(feature, features) for feature in features.features])
-    return encoded.agg(measures.alias("measures")).select(F.inline("measures"))
+    return aggregate_to_rows(encoded, [_drift_of(feature, features) for feature in features.features])
 
 
 def start_drift_monitor(topic: Topic, model: str, table: str, run: StreamRun) -> StreamingQuery:
