@@ -92,9 +92,29 @@ class TestClusters:
     def test_every_distinct_point_gets_a_cluster_when_there_are_enough(self, spark):
         spends = [1.0] * 50 + [1.001, 1.002, 1.003, 9000.0]
         rows = frame(spark, [customer(total_spend=spend) for spend in spends])
-        for count, model in CustomerPoints.of(rows).cluster_each([4, 5, 8]).items():
+        for count, (model, _, _) in CustomerPoints.of(rows).cluster_each([4, 5, 8]).items():
             assert sorted(set(column(model.assign(rows), "cluster"))) == list(range(min(count, 5)))
 
+    def test_many_different_outliers_do_not_draw_centres_away_from_a_few_common_points(self, spark):
+        is_outlier = F.col("id") < 200
+        rows = spark.range(2_000_000).select(
+            F.lit("Gold").alias("membership_type"),
+            F.when(is_outlier, 1000.0 + 5 * F.col("id")).otherwise(100.0 * (F.col("id") % 4)).alias("total_spend"),
+            F.lit(5).alias("items_purchased"),
+        )
+        assert CustomerPoints.of(rows).cluster(4).sizes == {0: 499_950, 1: 499_950, 2: 499_950, 3: 500_150}
+
+    def test_centres_seeded_on_a_few_rows_settle_on_the_means_of_all(self, spark, monkeypatch):
+        monkeypatch.setattr("tillwatch.models.clusters.SEEDING_ROWS", 12)
+        rows = population(1000)
+        fit = CustomerPoints.of(frame(spark, rows)).cluster(3)
+        points = brute.segment_points(pd.DataFrame(rows))
+        nearest, scaled = points[:, 0], points / points.std(axis=0, ddof=1)
+        for _ in range(50):
+            means = np.array([scaled[nearest == cluster].mean(axis=0) for cluster in range(3)])
+            nearest = brute.squared_distances(scaled, means).argmin(axis=1)
+        np.testing.assert_allclose(fit.model.centers, means, atol=0.05)
+
     def test_silhouette_agrees_with_spark_ml_and_is_zero_for_a_lone_row(self, spark):
         points = [(0, 1.0, 2.0), (0, 2.0, 2.5), (0, 6.0, 1.0), (1, 7.0, 1.0), (1, 7.0, 3.0), (2, 4.0, 9.0)]
         rows = local_frame(spark, points, "prediction int, x double, y double")

@@ -91,7 +91,7 @@ class _Report:
     def clusters(self) -> Figures:
         points = CustomerPoints.of(self.records)
         fits = points.cluster_each()
-        assigned = fits[CLUSTER_COUNT].assign(self.records)
+        assigned = fits[CLUSTER_COUNT].model.assign(self.records)
         self.store("kmeans_elbow", points.costs(fits))
         self.store("cluster_distribution", cluster_reports.cluster_shares(assigned))
         self.store("cluster_profile", moments_per_group(assigned, "cluster", SEGMENT_FEATURES))

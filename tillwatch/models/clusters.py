@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.functions.linear import squared_distance
@@ -18,23 +18,25 @@ from tillwatch.functions.values import is_finite
 from tillwatch.models.saving import SavedModel, read_settings, write_settings
 from tillwatch.models.scaling import Scaling
 from tillwatch.operators.evaluation import with_silhouettes
-from tillwatch.operators.reshaping import stack
-from tillwatch.operators.sampling import SEED
-from tillwatch.runtime import concurrently, materialize
+from tillwatch.operators.sampling import SEED, sample_counted_rows
+from tillwatch.runtime import concurrently, local_frame, materialize, side_by_side
 from tillwatch.sources.filesystem import Location
 
 SOURCE_COLUMNS = ("customer_id", "membership_type", "total_spend", "items_purchased")
 SEGMENT_FEATURES = ("membership_rank", "total_spend", "items_purchased")
 SCALED_FEATURES = ("scaled_rank", "scaled_spend", "scaled_items")
-CENTER_COLUMNS = ("center_rank", "center_spend", "center_items")
+FIT_TABLE = "k int, cluster int, center_rank double, center_spend double, center_items double, row_count bigint"
 
 CLUSTER_COUNT = 4
 ELBOW_COUNTS = range(2, 11)
 MAX_ITERATIONS = 20
 
-# The distinct points are laid out in at least this many partitions, of at most this many points.
-MIN_PARTITIONS = 8
-POINTS_PER_PARTITION = 1_000_000
+# A fit is settled once moving the centres to their rows' means would lower its cost by less than this share.
+SETTLED_GAIN = 1e-3
+
+# Starting centres are found on about this many rows, in a fixed layout that makes the seed repeatable.
+SEEDING_ROWS = 50_000
+SEEDING_PARTITIONS = 2
 
 
 def is_clusterable() -> Column:
@@ -67,7 +69,7 @@ class CustomerClusters(SavedModel):
 
     @classmethod
     def fit(cls, records: DataFrame, count: int = CLUSTER_COUNT, seed: int = SEED) -> CustomerClusters:
-        return CustomerPoints.of(records).cluster(count, seed)
+        return CustomerPoints.of(records, seed).cluster(count).model
 
     @classmethod
     def around(cls, scaling: Scaling, centers: Sequence[Sequence[float]]) -> Self:
@@ -90,13 +92,6 @@ class CustomerClusters(SavedModel):
             .select(*scaled_rows.columns, "cluster", "squared_distance")
         )
 
-    def center_columns(self) -> list[Column]:
-        """The scaled centre of each row's ``cluster``."""
-        return [
-            F.lit([center[axis] for center in self.centers]).cast("array<double>")[F.col("cluster")].alias(name)
-            for axis, name in enumerate(CENTER_COLUMNS)
-        ]
-
     def write(self, folder: Location) -> None:
         write_settings(folder, "centers", self.centers)
         self.scaling.write(folder)
@@ -106,7 +101,12 @@ class CustomerClusters(SavedModel):
         return cls.around(Scaling.read(folder), read_settings(folder, "centers"))
 
 
-Fits = dict[int, CustomerClusters]
+class ClusterFit(NamedTuple):
+    """A model with its rows per cluster and their summed squared distance to the centres."""
+
+    model: CustomerClusters
+    sizes: dict[int, int]
+    cost: float
 
 
 @dataclass(frozen=True)
@@ -119,39 +119,53 @@ class CustomerPoints:
 
     scaling: Scaling
     points: DataFrame
+    seeding_rows: DataFrame
+    seed: int
 
     @classmethod
-    def of(cls, records: DataFrame) -> Self:
-        scaling = fit_segment_scaling(records)
+    def of(cls, records: DataFrame, seed: int = SEED) -> Self:
         distinct = clusterable_rows(records).groupBy(*SEGMENT_FEATURES).agg(F.count("*").alias("row_count"))
-        distinct = materialize(distinct)
-        # Seeding samples each partition, so a fixed layout is what makes the seed repeatable.
-        partitions = max(MIN_PARTITIONS, math.ceil(distinct.count() / POINTS_PER_PARTITION))
-        laid_out = distinct.repartition(partitions, *SEGMENT_FEATURES).sortWithinPartitions(*SEGMENT_FEATURES)
-        return cls(scaling, materialize(scaling.transform(laid_out, SCALED_FEATURES)))
-
-    def cluster(self, count: int = CLUSTER_COUNT, seed: int = SEED) -> CustomerClusters:
-        """Fit ``count`` centres, or one per point if there are fewer. No cluster is left empty."""
-        if not self.scaling.row_count:
-            return CustomerClusters(self.scaling, ())
-        vectors = self.points.select(array_to_vector(F.array(*SCALED_FEATURES)).alias("features"), "row_count")
-        # The block solver fails when seeding finds fewer than k centres.
-        solver = KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, weightCol="row_count", solver="row")
-        fitted = solver.fit(vectors)
-        centers = [center for center, size in zip(fitted.clusterCenters(), fitted.summary.clusterSizes) if size]
-        return self._filled_up(CustomerClusters.around(self.scaling, centers), count)
+        scaling, distinct = side_by_side(
+            records.sparkSession, lambda: fit_segment_scaling(records), lambda: materialize(distinct)
+        )
+        points = scaling.transform(distinct, SCALED_FEATURES)
+
+        # Spark ML's seeding ignores weights, so among the points themselves it would favour rare outliers.
+        share = min(1.0, SEEDING_ROWS / max(scaling.row_count, 1))
+        seeding_rows = (
+            sample_counted_rows(points, SEGMENT_FEATURES, share, seed)
+            .repartition(SEEDING_PARTITIONS, *SEGMENT_FEATURES)
+            .sortWithinPartitions(*SEGMENT_FEATURES)
+            .select(array_to_vector(F.array(*SCALED_FEATURES)).alias("features"))
+        )
+        return cls(scaling, points, materialize(seeding_rows), seed)
+
+    def cluster(self, count: int = CLUSTER_COUNT) -> ClusterFit:
+        """Fit ``count`` centres, or one per point if there are fewer, leaving no cluster empty.
 
-    def cluster_each(self, counts: Sequence[int] = ELBOW_COUNTS, seed: int = SEED) -> Fits:
+        Spark ML's fit to the seeding rows gives the starting centres. Lloyd's iterations then run over
+        all points, and from that start they usually settle in one or two passes.
+        """
+        centers = self._starting_centers(count)
+        for _ in range(MAX_ITERATIONS):
+            model = self._filled_up(CustomerClusters.around(self.scaling, centers), count)
+            clusters = self._measure(model)
+            cost = sum(cluster.cost for cluster in clusters)
+            gain = sum(c.size * math.dist(c.mean, model.centers[c.cluster]) ** 2 for c in clusters)
+            if len(clusters) == len(model.centers) and gain <= SETTLED_GAIN * cost:
+                break
+            centers = [cluster.mean for cluster in clusters]
+        return ClusterFit(model, {cluster.cluster: cluster.size for cluster in clusters}, cost)
+
+    def cluster_each(self, counts: Sequence[int] = ELBOW_COUNTS) -> dict[int, ClusterFit]:
         """One fit per number of clusters, run side by side."""
-        return concurrently(self.points.sparkSession, lambda count: self.cluster(count, seed), counts)
+        return concurrently(self.points.sparkSession, self.cluster, counts)
 
-    def costs(self, fits: Fits) -> DataFrame:
+    def costs(self, fits: Mapping[int, ClusterFit]) -> DataFrame:
         """Per ``k`` and cluster: its centre and rows, and the whole fit's summed squared distance."""
-        sums = {k: _weighted_sums(fit.nearest(self.points), fit, ["squared_distance"]) for k, fit in fits.items()}
-        cost = F.sum("squared_distance").over(Window.partitionBy("k"))
-        return stack(sums, "k").withColumn("cost", cost).drop("squared_distance")
+        return self._table(fits, ["cost"], {k: [fit.cost] for k, fit in fits.items()})
 
-    def silhouettes(self, fits: Fits) -> DataFrame:
+    def silhouettes(self, fits: Mapping[int, ClusterFit]) -> DataFrame:
         """Per ``k`` and cluster: its centre and rows, and the whole fit's mean silhouettes.
 
         ``silhouette`` is measured where the clusters were fitted, on scaled features. In
@@ -159,17 +173,22 @@ class CustomerPoints:
         """
         spaces = {"silhouette": SCALED_FEATURES, "silhouette_unscaled": SEGMENT_FEATURES}
 
-        def measure(k: int) -> DataFrame:
-            scored = with_silhouettes(fits[k].nearest(self.points), "cluster", spaces, F.col("row_count"))
-            return _weighted_sums(scored, fits[k], list(spaces))
+        def means(k: int) -> Row:
+            scored = with_silhouettes(fits[k].model.nearest(self.points), "cluster", spaces, F.col("row_count"))
+            return scored.agg(*map(_weighted_mean, spaces)).first()
+
+        return self._table(fits, list(spaces), concurrently(self.points.sparkSession, means, fits))
 
-        same_k = Window.partitionBy("k")
-        means = {name: F.sum(name).over(same_k) / F.sum("row_count").over(same_k) for name in spaces}
-        return stack(concurrently(self.points.sparkSession, measure, fits), "k").withColumns(means)
+    def _starting_centers(self, count: int) -> Sequence[Sequence[float]]:
+        if not self.scaling.row_count:
+            return []
+        # The block solver fails when seeding finds fewer than k centres.
+        solver = KMeans(k=count, seed=self.seed, maxIter=MAX_ITERATIONS, solver="row")
+        return solver.fit(self.seeding_rows).clusterCenters()
 
     def _filled_up(self, model: CustomerClusters, count: int) -> CustomerClusters:
-        """Make up for missing or empty clusters by turning the worst-served points into centres."""
-        while len(model.centers) < count:
+        """Make up for missing centres by turning the worst-served points into centres."""
+        while 0 < len(model.centers) < count:
             farthest = model.nearest(self.points).orderBy(F.desc("squared_distance"), *SCALED_FEATURES).first()
             if math.isclose(farthest.squared_distance, 0, abs_tol=1e-20):
                 break
@@ -177,6 +196,23 @@ class CustomerPoints:
             model = CustomerClusters.around(self.scaling, [*model.centers, added])
         return model
 
+    def _measure(self, model: CustomerClusters) -> list[Row]:
+        """The ``size``, ``cost`` and ``mean`` of each cluster that has rows."""
+        clusters = model.nearest(self.points).groupBy("cluster")
+        return clusters.agg(
+            F.sum("row_count").alias("size"),
+            F.sum(F.col("squared_distance") * F.col("row_count")).alias("cost"),
+            F.array(*map(_weighted_mean, SCALED_FEATURES)).alias("mean"),
+        ).collect()
+
+    def _table(self, fits: Mapping[int, ClusterFit], names: list[str], figures: Mapping[int, Sequence]) -> DataFrame:
+        rows = [
+            (k, number, *center, fit.sizes.get(number, 0), *figures[k])
+            for k, fit in fits.items()
+            for number, center in enumerate(fit.model.centers)
+        ]
+        return local_frame(self.points.sparkSession, rows, ", ".join([FIT_TABLE, *[f"{n} double" for n in names]]))
+
 
 def silhouette_of_tiers(records: DataFrame) -> DataFrame:
     """How well the membership tiers themselves separate customers: per tier and over all rows."""
@@ -186,13 +222,11 @@ def silhouette_of_tiers(records: DataFrame) -> DataFrame:
         .groupBy("membership_type")
         .agg(F.count("*").alias("row_count"), F.avg("silhouette").alias("tier_silhouette"))
     )
-    overall = F.sum(F.col("tier_silhouette") * F.col("row_count")) / F.sum("row_count")
+    overall = _weighted_mean("tier_silhouette")
     # There are at most three tiers to gather.
     gathered = tiers.agg(F.collect_list(F.struct("*")).alias("tiers"), overall.alias("silhouette"))
     return gathered.select(F.inline("tiers"), "silhouette")
 
 
-def _weighted_sums(assigned: DataFrame, model: CustomerClusters, measures: Sequence[str]) -> DataFrame:
-    sums = [F.sum(F.col(name) * F.col("row_count")).alias(name) for name in measures]
-    clusters = assigned.groupBy("cluster").agg(F.sum("row_count").alias("row_count"), *sums)
-    return clusters.select("cluster", *model.center_columns(), "row_count", *measures)
+def _weighted_mean(name: str) -> Column:
+    return F.sum(F.col(name) * F.col("row_count")) / F.sum("row_count")

@@ -1,17 +1,18 @@
 """Random splits and samples that depend on a table's rows, but not on their order or partitioning.
 
 Randomness comes from a seeded hash of each row, its fingerprint, so a recomputed task draws the same
-rows again. Copies of a row share a fingerprint, and one row may be copied a great many times. Both
-operators therefore start by counting the rows in a fixed number of fingerprint buckets.
+rows again. Copies of a row share a fingerprint, and one row may be copied a great many times. Splits
+and fixed-size samples therefore start by counting the rows in a fixed number of fingerprint buckets.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.runtime import materialize
@@ -44,7 +45,7 @@ def with_split(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SE
         copies = _number_copies(marked.join(buckets, "_bucket", "left_semi"), crowded["size"].to_numpy().sum())
         numbered = numbered.join(buckets, "_bucket", "left_anti").unionByName(copies)
 
-    draw = F.shiftrightunsigned(F.xxhash64("_fingerprint", "_copy"), 11) / float(2**53)
+    draw = _uniform("_fingerprint", "_copy")
     return numbered.select(*rows.columns, F.when(draw < train_share, TRAIN).otherwise(TEST).alias("split"))
 
 
@@ -92,6 +93,17 @@ def draw_samples(rows: DataFrame, samples: int, size: int, seed: int = SEED) ->
     )
 
 
+def sample_counted_rows(counted: DataFrame, keys: Sequence[str], share: float, seed: int = SEED) -> DataFrame:
+    """About ``share`` of the rows that a table of distinct ``keys`` and their ``row_count`` stands for."""
+    copies = F.floor(F.col("row_count") * share + _uniform(F.lit(seed), *keys)).cast("int")
+    return counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy", "row_count")
+
+
+def _uniform(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but is fixed by the columns' values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
+
+
 def _with_fingerprint(rows: DataFrame, seed: int) -> DataFrame:
     marked = rows.withColumn("_fingerprint", F.xxhash64(F.lit(seed), *rows.columns))
     return marked.withColumn("_bucket", F.pmod("_fingerprint", F.lit(BUCKETS)))
