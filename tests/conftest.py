@@ -9,6 +9,10 @@ from tests import made_up
 from tillwatch.session import build_session
 
 
+def pytest_addoption(parser):
+    parser.addoption("--models-on", metavar="DATA_DIR", help="run the brute-force model checks on this data folder")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

@@ -112,6 +112,13 @@ def test_a_trained_detector_screens_exports_and_rescores_messages(spark, tmp_pat
     assert_same_rows(SnapshotTable(spark, scores).read().select("msg_offset", "anomaly"), [(0, -1), (1, -1), (5, 1)])
 
 
+def test_an_export_without_usable_records_saves_no_detector(spark, tmp_path, caplog):
+    tillwatch("train", export=write_csv(tmp_path / "broken.csv", [], BROKEN_LINE), model=tmp_path / "model")
+    assert "no usable training records" in caplog.text
+    with pytest.raises(FileNotFoundError):
+        AnomalyDetector.load(spark, str(tmp_path / "model"))
+
+
 def test_the_report_replaces_an_older_one_and_agrees_with_its_tables(spark, tmp_path):
     output, records = str(tmp_path / "report"), population(600) + made_up.odd_customers()
     spark.range(1).write.parquet(f"{output}/version=0/summary")

@@ -104,6 +104,13 @@ class TestClusters:
         )
         assert CustomerPoints.of(rows).cluster(4).sizes == {0: 499_950, 1: 499_950, 2: 499_950, 3: 500_150}
 
+    def test_a_lone_outlier_that_dominates_the_cost_gets_its_own_cluster(self, spark):
+        size = F.when(F.col("id") == 0, 10**9).otherwise(F.col("id") % 500).cast("int")
+        rows = spark.range(2_000_000).select(
+            F.lit("Gold").alias("membership_type"), (size * 2.5).alias("total_spend"), size.alias("items_purchased")
+        )
+        assert CustomerPoints.of(rows).cluster(4).sizes[3] == 1
+
     def test_centres_seeded_on_a_few_rows_settle_on_the_means_of_all(self, spark, monkeypatch):
         monkeypatch.setattr("tillwatch.models.clusters.SEEDING_ROWS", 12)
         rows = population(1000)

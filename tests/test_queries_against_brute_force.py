@@ -20,6 +20,12 @@ CENTER = ["center_rank", "center_spend", "center_items"]
 PROBABILITIES = ["p_satisfied", "p_neutral", "p_unsatisfied"]
 
 
+@pytest.fixture(scope="module")
+def data_dir(request, odd_dir):
+    """The made-up odd tables, unless ``--models-on`` names another data folder."""
+    return request.config.getoption("--models-on", default=None) or odd_dir
+
+
 @pytest.fixture(scope="module")
 def result(spark, data_dir):
     """Runs a query by name, once per data folder."""

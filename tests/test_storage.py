@@ -78,10 +78,11 @@ def test_messages_of_several_deliveries_have_positions_of_their_own(spark, tmp_p
 def test_scratch_work_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert work_folder(spark, "job").startswith(shared) and work_folder(spark, "job") != work_folder(spark, "job")
-    before = set(Location(spark, spark.sparkContext.getCheckpointDir()).names())
-    materialize(spark.range(3))
-    assert shared in spark.sparkContext.getCheckpointDir()
-    assert set(Location(spark, spark.sparkContext.getCheckpointDir()).names()) - before
+    checkpoints = Location(spark, spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.names())
+    kept = materialize(spark.range(3))
+    assert shared in checkpoints.uri and set(checkpoints.names()) - before
+    assert kept.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

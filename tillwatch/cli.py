@@ -172,7 +172,10 @@ def watchlist(spark: SparkSession, args: Namespace) -> None:
 @command(takes("kind", "the model", choices=FITTERS), needs("--customers", "Parquet table of records"), MODEL)
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit a model on a whole customer table and save it."""
-    FITTERS[args.kind](spark.read.schema(RECORD).parquet(args.customers)).save(spark, args.model)
+    customers = spark.read.schema(RECORD).parquet(args.customers)
+    if customers.isEmpty():
+        raise SystemExit(f"{args.customers} has no rows, so the model at {args.model} is left as it is.")
+    FITTERS[args.kind](customers).save(spark, args.model)
 
 
 @command(EXPORT, MODEL, takes("--output", "folder for the held-out anomaly map"))

@@ -67,7 +67,10 @@ def train_detector(spark: SparkSession, export: str, model: str, chart: str | No
     """
     split_rows = with_split(usable_rows(stage_export(spark, export)))
     fitted = AnomalyMap.fit(split_rows)
-    fitted.detector.save(spark, model)
+    if fitted.detector.forest.sample_size:
+        fitted.detector.save(spark, model)
+    else:
+        log.warning("%s has no usable training records, so the detector at %s is left as it is", export, model)
 
     points = SnapshotTable(spark, chart or f"{model}/held_out_map").replace(fitted.chart(split_rows))
     held_out, flagged = points.agg(F.count("*"), F.count_if(is_anomalous())).first()

@@ -26,7 +26,8 @@ def ingest_export(spark: SparkSession, export: str, table: str) -> IngestedTable
     """Add the export's new files to ``<table>/records``, and their bad lines to ``<table>/malformed_lines``.
 
     A malformed line still gives a record, with whatever fields could be read. Files that are already in
-    the table are skipped before they are parsed, so a rerun adds no rows.
+    the table are skipped before they are parsed, so a rerun adds no rows. A file is known by its path,
+    so a corrected export needs a new name.
     """
     records, rejects = BatchLog(spark, f"{table}/records"), BatchLog(spark, f"{table}/malformed_lines")
 

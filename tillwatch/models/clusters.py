@@ -34,8 +34,9 @@ MAX_ITERATIONS = 20
 # A fit is settled once moving the centres to their rows' means would lower its cost by less than this share.
 SETTLED_GAIN = 1e-3
 
-# Starting centres are found on about this many rows, in a fixed layout that makes the seed repeatable.
+# Starting centres are found on about this many evenly drawn rows, plus a few far-out ones.
 SEEDING_ROWS = 50_000
+FAR_SEEDING_ROWS = 100
 SEEDING_PARTITIONS = 2
 
 
@@ -129,16 +130,7 @@ class CustomerPoints:
             records.sparkSession, lambda: fit_segment_scaling(records), lambda: materialize(distinct)
         )
         points = scaling.transform(distinct, SCALED_FEATURES)
-
-        # Spark ML's seeding ignores weights, so among the points themselves it would favour rare outliers.
-        share = min(1.0, SEEDING_ROWS / max(scaling.row_count, 1))
-        seeding_rows = (
-            sample_counted_rows(points, SEGMENT_FEATURES, share, seed)
-            .repartition(SEEDING_PARTITIONS, *SEGMENT_FEATURES)
-            .sortWithinPartitions(*SEGMENT_FEATURES)
-            .select(array_to_vector(F.array(*SCALED_FEATURES)).alias("features"))
-        )
-        return cls(scaling, points, materialize(seeding_rows), seed)
+        return cls(scaling, points, materialize(_seeding_rows(points, scaling, seed)), seed)
 
     def cluster(self, count: int = CLUSTER_COUNT) -> ClusterFit:
         """Fit ``count`` centres, or one per point if there are fewer, leaving no cluster empty.
@@ -217,15 +209,29 @@ class CustomerPoints:
 def silhouette_of_tiers(records: DataFrame) -> DataFrame:
     """How well the membership tiers themselves separate customers: per tier and over all rows."""
     scaled = fit_segment_scaling(records).transform(clusterable_rows(records), SCALED_FEATURES)
-    tiers = (
+    tiers = materialize(
         with_silhouettes(scaled, "membership_type", {"silhouette": SCALED_FEATURES})
         .groupBy("membership_type")
         .agg(F.count("*").alias("row_count"), F.avg("silhouette").alias("tier_silhouette"))
     )
-    overall = _weighted_mean("tier_silhouette")
-    # There are at most three tiers to gather.
-    gathered = tiers.agg(F.collect_list(F.struct("*")).alias("tiers"), overall.alias("silhouette"))
-    return gathered.select(F.inline("tiers"), "silhouette")
+    return tiers.withColumn("silhouette", tiers.agg(_weighted_mean("tier_silhouette")).scalar())
+
+
+def _seeding_rows(points: DataFrame, scaling: Scaling, seed: int) -> DataFrame:
+    """A sample of the rows behind the points, as Spark ML's input, in a layout that makes the seed repeatable.
+
+    The points themselves would not do: Spark ML's seeding ignores weights, and most of a huge table's
+    distinct points are rare ones. A few rows are drawn by their share of the variance instead of evenly,
+    so that outliers which dominate the cost are not missed.
+    """
+    relative_spread = squared_distance(SCALED_FEATURES, scaling.scaled_means) / len(SCALED_FEATURES)
+    chance = (SEEDING_ROWS + FAR_SEEDING_ROWS * relative_spread) / max(scaling.row_count, 1)
+    return (
+        sample_counted_rows(points, SEGMENT_FEATURES, F.least(chance, F.lit(1.0)), seed)
+        .repartition(SEEDING_PARTITIONS, *SEGMENT_FEATURES)
+        .sortWithinPartitions(*SEGMENT_FEATURES)
+        .select(array_to_vector(F.array(*SCALED_FEATURES)).alias("features"))
+    )
 
 
 def _weighted_mean(name: str) -> Column:

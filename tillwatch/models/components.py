@@ -41,7 +41,7 @@ class PrincipalComponents:
 
     def project(self, scaled_rows: DataFrame) -> DataFrame:
         """Add ``pc1``, ``pc2`` and so on: the centred coordinates of rows that carry the scaled features."""
-        names, means = self.features.scaled_names, self.features.scaled_means
+        names, means = self.features.scaled_names, self.features.scaling.scaled_means
         coordinates = {
             f"pc{number}": weighted_sum(names, loading, -loading @ means)
             for number, loading in enumerate(self.loadings, start=1)
@@ -59,7 +59,7 @@ class PrincipalComponents:
 
 
 def _covariance(rows: DataFrame, features: FeatureModel) -> np.ndarray:
-    names, means, row_count = features.scaled_names, features.scaled_means, features.scaling.row_count
+    names, means, row_count = features.scaled_names, features.scaling.scaled_means, features.scaling.row_count
     covariance = np.zeros((len(names), len(names)))
     if row_count > 1:
         left, right = np.triu_indices(len(names))

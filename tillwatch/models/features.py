@@ -76,11 +76,6 @@ class FeatureModel(SavedModel):
         """Per feature, its unscaled moments over the fitted rows."""
         return dict(zip(self.features, self.scaling.moments.values(), strict=True))
 
-    @property
-    def scaled_means(self) -> list[float]:
-        """The mean of each scaled feature over the fitted rows."""
-        return [moments.mean / moments.std if moments.std else 0.0 for moments in self.moments.values()]
-
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``scaled_names`` columns to a table or a stream. Nothing is refitted."""
         scaled = self.scaling.transform(self.codes.encode(rows), self.scaled_names)

@@ -32,6 +32,11 @@ class Scaling(SavedModel):
         """The number of rows that the scaling was fitted on."""
         return max(moments.row_count for moments in self.moments.values())
 
+    @property
+    def scaled_means(self) -> list[float]:
+        """The mean of each scaled column over the fitted rows."""
+        return [moments.mean / moments.std if moments.std else 0.0 for moments in self.moments.values()]
+
     def transform(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add the scaled columns under ``names``, given in the order of the fitted columns."""
         scaled = [

@@ -79,28 +79,31 @@ def exact_profile(frame: DataFrame) -> DataFrame:
 def approximate_profile(frame: DataFrame) -> DataFrame:
     """One row per column from a single scan: the exact count, and sketched distinct count and quartiles."""
     numbers = number_columns(frame)
-    inputs, sketches, summaries = [], [], []
-    for name in frame.columns:
-        hashed, count, distinct, ranks = (f"_{part}_{name}" for part in ("hashed", "count", "distinct", "ranks"))
-        inputs.append(value_hash(name).alias(hashed))
-        sketches += [F.count(hashed).alias(count), F.theta_sketch_agg(hashed, SKETCH_LOG_SIZE).alias(distinct)]
+    values = _usable_values(frame).select(
+        *[F.col(name).cast("double") for name in numbers],
+        *[value_hash(name).alias(f"_hash_{name}") for name in frame.columns],
+        (F.spark_partition_id() % SKETCH_GROUPS).alias("_group"),
+    )
+    sketches = values.groupBy("_group").agg(
+        *[F.count(f"_hash_{name}").alias(f"_count_{name}") for name in frame.columns],
+        *[F.theta_sketch_agg(f"_hash_{name}", SKETCH_LOG_SIZE).alias(f"_set_{name}") for name in frame.columns],
+        *[F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(f"_ranks_{name}") for name in numbers],
+    )
+
+    def summary(name: str) -> Column:
+        count = F.zeroifnull(F.sum(f"_count_{name}"))
         quartiles = F.lit(None).cast("array<double>")
         if name in numbers:
-            inputs.append(F.col(name).cast("double"))
-            sketches.append(F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(ranks))
-            merged = F.kll_merge_agg_double(ranks, QUANTILE_SKETCH_SIZE)
-            shares = F.lit(list(QUARTILES.values()))
-            quartiles = F.when(F.sum(count) > 0, F.kll_sketch_get_quantile_double(merged, shares))
-        summary = F.struct(
+            ranks = F.kll_merge_agg_double(f"_ranks_{name}", QUANTILE_SKETCH_SIZE)
+            quartiles = F.when(count > 0, F.kll_sketch_get_quantile_double(ranks, F.lit(list(QUARTILES.values()))))
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.zeroifnull(F.sum(count)).alias("value_count"),
-            F.theta_sketch_estimate(F.theta_union_agg(distinct, SKETCH_LOG_SIZE)).alias("distinct_estimate"),
+            count.alias("value_count"),
+            F.theta_sketch_estimate(F.theta_union_agg(f"_set_{name}", SKETCH_LOG_SIZE)).alias("distinct_estimate"),
             *[quartiles[index].alias(quartile) for index, quartile in enumerate(QUARTILES)],
         )
-        summaries.append(summary)
 
-    values = _usable_values(frame).select(*inputs, (F.spark_partition_id() % SKETCH_GROUPS).alias("_group"))
-    return aggregate_to_rows(values.groupBy("_group").agg(*sketches), summaries)
+    return aggregate_to_rows(sketches, map(summary, frame.columns))
 
 
 def _usable_values(frame: DataFrame) -> DataFrame:

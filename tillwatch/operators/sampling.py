@@ -93,9 +93,9 @@ def draw_samples(rows: DataFrame, samples: int, size: int, seed: int = SEED) ->
     )
 
 
-def sample_counted_rows(counted: DataFrame, keys: Sequence[str], share: float, seed: int = SEED) -> DataFrame:
-    """About ``share`` of the rows that a table of distinct ``keys`` and their ``row_count`` stands for."""
-    copies = F.floor(F.col("row_count") * share + _uniform(F.lit(seed), *keys)).cast("int")
+def sample_counted_rows(counted: DataFrame, keys: Sequence[str], chance: Column, seed: int = SEED) -> DataFrame:
+    """Sample the rows behind a table of distinct ``keys`` and their ``row_count``, each with its ``chance``."""
+    copies = F.floor(F.col("row_count") * chance + _uniform(F.lit(seed), *keys)).cast("int")
     return counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy", "row_count")
 
 

@@ -69,11 +69,11 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
 def spread(scan: DataFrame) -> DataFrame:
     """Prepare a scan for many passes, so that each of them can use every core.
 
-    A scan with a split per core is simply read again. A smaller one would leave cores idle on every
-    pass, so it is dealt out once and kept.
+    A large scan is simply read again. One with so few splits that half the cores would idle on every
+    pass is dealt out once and kept.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else materialize(scan.hint("rebalance"))
+    return scan if scan.rdd.getNumPartitions() > cores / 2 else materialize(scan.hint("rebalance"))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
