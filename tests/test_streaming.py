@@ -14,10 +14,9 @@ from tillwatch.jobs.dashboard import current_rows
 from tillwatch.models.categories import CategoryCodes
 from tillwatch.models.detector import AnomalyDetector
 from tillwatch.operators.messages import decode_records
-from tillwatch.schema import CITY_KEY, CITY_LOG
-from tillwatch.sources.collections import AT_RISK_CUSTOMERS, CITY_SEGMENTS, CUSTOMER_SEGMENTS, FolderStore
+from tillwatch.schema import CITY_KEY
+from tillwatch.sources.collections import AT_RISK_CUSTOMERS, CITY_SEGMENTS, CUSTOMER_SEGMENTS, FolderStore, stream_log
 from tillwatch.sources.storage import BatchLog, SnapshotTable, Versions
-from tillwatch.sources.topics import stream_folder
 from tillwatch.streaming import totals
 from tillwatch.streaming.adaptation import start_detector_updates
 from tillwatch.streaming.alerts import AlertSink, start_anomaly_alerts, start_risk_alerts
@@ -118,6 +117,21 @@ def test_a_new_checkpoint_is_refused_an_output_that_holds_batches(spark, inbox,
     assert not spark.streams.active
 
 
+def test_a_new_checkpoint_is_refused_a_folder_that_another_stream_filled(inbox, run, output):
+    inbox.send(customer())
+    wait_for(run.branch("first").into_files(inbox.topic.read_stream(), output))
+    with pytest.raises(ValueError, match="knows nothing of"):
+        run.branch("second").into_files(inbox.topic.read_stream(), output)
+
+
+def test_an_old_checkpoint_is_refused_a_table_that_lacks_its_batches(inbox, run, output):
+    inbox.send(customer())
+    wait_for(totals.start_running_totals(inbox.topic, f"{output}/first", run))
+    inbox.send(customer(city="Brill"))
+    with pytest.raises(StreamingQueryException, match="lacks batches"):
+        wait_for(totals.start_running_totals(inbox.topic, f"{output}/second", run))
+
+
 def test_upserted_totals_include_null_keys_and_survive_a_retry(spark, inbox, run, output):
     inbox.send(JUNK, customer(city="Brill"), customer())
     wait_for(totals.start_running_totals(inbox.topic, output, run))
@@ -156,12 +170,21 @@ def test_late_and_repeated_updates_change_nothing(spark, tmp_path, run, output):
     log.add([dict(batch_id=2, city=None, spend_sum=5.0, spend_count=1), dict(batch_id=2, city="", spend_count=4)])
     log.add([newest, newest])
     log.add([dict(batch_id=3, city=None, spend_sum=9.0, spend_count=2)])
-    updates = stream_folder(spark, str(tmp_path / "log"), CITY_LOG, files_per_batch=1)
+    updates = stream_log(spark, str(tmp_path / "log"), CITY_SEGMENTS, files_per_batch=1)
     wait_for(totals.start_log_upserts(updates, CITY_KEY, output, run))
     current = SnapshotTable(spark, output).read().select("city", "batch_id", "spend_sum", "spend_count")
     assert_same_rows(current, [(None, 7, None, 0), ("", 2, None, 4)])
 
 
+def test_a_collection_partitioned_by_batch_can_be_upserted(spark, tmp_path, run, output):
+    store = FolderStore(spark, str(tmp_path))
+    for batch_id in (10, 9):
+        store.append(CITY_SEGMENTS, spark.sql(f"SELECT 'Ashby' AS city, {batch_id}L AS spend_count"), batch_id)
+    updates = stream_log(spark, store.log(CITY_SEGMENTS).root.uri, CITY_SEGMENTS)
+    wait_for(totals.start_log_upserts(updates, CITY_KEY, output, run))
+    assert_same_rows(SnapshotTable(spark, output).read().select("batch_id", "spend_count"), [(10, 10)])
+
+
 def test_each_message_lands_in_exactly_one_table(spark, inbox, run, output):
     archive, quarantine = f"{output}/archive", f"{output}/quarantine"
     inbox.send(customer(), JUNK)
@@ -224,3 +247,8 @@ def test_the_updated_detector_stops_flagging_what_has_become_normal(spark, inbox
     before, after = (AnomalyDetector.load(spark, path).forest.nodes for path in (model, f"{output}/detector"))
     assert list(after.query("tree_id < 80").split_value) == list(before.query("tree_id >= 20").split_value)
     assert list(after.tree_id.unique()) == list(range(100))
+
+
+def test_an_update_cannot_replace_more_trees_than_there_are(inbox, run, output, model):
+    with pytest.raises(ValueError, match="from 1 to 100 trees"):
+        start_detector_updates(inbox.topic, model, output, run, trees_per_update=101)

@@ -25,10 +25,10 @@ from tillwatch.operators.cleaning import usable_rows
 from tillwatch.plans.catalog import named_queries
 from tillwatch.schema import AT_RISK_LOG, RECORD
 from tillwatch.session import build_session
-from tillwatch.sources.collections import COLLECTIONS, LogTables, open_store
+from tillwatch.sources.collections import COLLECTIONS, LogTables, open_store, stream_log
 from tillwatch.sources.console import print_table
 from tillwatch.sources.storage import SnapshotTable
-from tillwatch.sources.topics import Topic, open_topic, stream_folder
+from tillwatch.sources.topics import Topic, open_topic
 from tillwatch.streaming import scoring, totals
 from tillwatch.streaming.adaptation import TREES_PER_UPDATE, start_detector_updates
 from tillwatch.streaming.alerts import CONSOLE_ROWS, AlertSink, start_anomaly_alerts, start_risk_alerts
@@ -242,7 +242,7 @@ def stream_reach(spark: SparkSession, args: Namespace) -> None:
 def stream_upserts(spark: SparkSession, args: Namespace) -> None:
     """Turn a log of totals into a table with one current row per group."""
     collection = COLLECTIONS_BY_NAME[args.collection]
-    updates = stream_folder(spark, args.log, collection.schema)
+    updates = stream_log(spark, args.log, collection)
     wait_for(totals.start_log_upserts(updates, collection.keys, args.output, _run(args)))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillwatch.schema import AT_RISK_LOG, CITY_KEY, CITY_LOG, MESSAGE_KEY, SEGMENT_KEY, SEGMENT_LOG
 from tillwatch.sources.storage import BatchLog
 from tillwatch.sources.tables import read_table
+from tillwatch.sources.topics import FILES_PER_BATCH, stream_folder
 
 MONGO_SCHEMES = ("mongodb://", "mongodb+srv://")
 
@@ -110,3 +111,12 @@ class LogTables:
 def open_store(spark: SparkSession, address: str) -> CollectionStore:
     """The collections at ``mongodb://host:port/database``, or in the folder at any other address."""
     return MongoStore(spark, address) if address.startswith(MONGO_SCHEMES) else FolderStore(spark, address)
+
+
+def stream_log(
+    spark: SparkSession, path: str, collection: Collection, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A collection's Parquet log as a stream, whether ``batch_id`` is in its files or in their folders' names."""
+    rows = stream_folder(spark, path, collection.schema, files_per_batch)
+    in_folder_name = F.regexp_extract("_metadata.file_path", r"/batch_id=(\d+)/[^/]+$", 1).try_cast("bigint")
+    return rows.withColumn("batch_id", F.coalesce("batch_id", in_folder_name))

@@ -56,6 +56,8 @@ class _Updater:
         else:
             self._version = self._versions.numbers()[-1]
             self._detector = AnomalyDetector.read(self._versions.folder(self._version))
+        if not 0 < trees <= self._detector.forest.settings.trees:
+            raise ValueError(f"An update replaces from 1 to {self._detector.forest.settings.trees} trees.")
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         version = F.lit(self._version).cast("bigint")

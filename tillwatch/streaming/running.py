@@ -67,15 +67,20 @@ class StreamRun:
             table.replace(opening)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            if table.folder(batch_id + 1).exists():
+            merged = table.numbers()[-1]
+            if merged < batch_id:
+                raise ValueError(f"{path} lacks batches that the checkpoint {self.checkpoint} has already passed.")
+            if merged > batch_id:
                 run_to_end(batch)
             else:
-                table.replace(merge(table.read(opening.schema), batch), batch_id + 1)
+                table.replace(merge(table.read(opening.schema), batch))
 
         return self.each_batch(stream, write, lambda: table.numbers() == [0], mode)
 
     def into_files(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Start appending the rows to a Parquet folder, exactly once."""
+        spark = stream.sparkSession
+        self._refuse_foreign_output(spark, lambda: not (Location(spark, path) / "_spark_metadata").names())
         return self._writer(stream).format("parquet").start(path)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
