@@ -36,7 +36,7 @@ def inbox(spark, tmp_path):
 
 @pytest.fixture
 def run(tmp_path):
-    return StreamRun.once_in(str(tmp_path))
+    return StreamRun(str(tmp_path / "checkpoint"), drain=True, state_partitions=2)
 
 
 @pytest.fixture
@@ -132,6 +132,14 @@ def test_an_old_checkpoint_is_refused_a_table_that_lacks_its_batches(inbox, run,
         wait_for(totals.start_running_totals(inbox.topic, f"{output}/second", run))
 
 
+def test_state_is_partitioned_as_asked_and_the_session_is_left_alone(spark, inbox, run, output):
+    inbox.send(customer())
+    wait_for(totals.start_running_totals(inbox.topic, output, run))
+    state = Path(run.checkpoint) / "state" / "0"
+    assert sorted(path.name for path in state.iterdir() if path.name.isdigit()) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_upserted_totals_include_null_keys_and_survive_a_retry(spark, inbox, run, output):
     inbox.send(JUNK, customer(city="Brill"), customer())
     wait_for(totals.start_running_totals(inbox.topic, output, run))

@@ -91,6 +91,7 @@ STREAM = (
     CHECKPOINT,
     takes("--drain", "end once the current messages are processed", action="store_true"),
     takes("--interval", "time between micro-batches, such as '10 seconds'", default=StreamRun.interval),
+    takes("--state-partitions", "partitions of a new checkpoint's state; by default one per core", type=int),
 )
 TOPIC_STREAM = (
     TOPIC,
@@ -282,7 +283,7 @@ def _topic(spark: SparkSession, args: Namespace) -> Topic:
 
 
 def _run(args: Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.drain, args.interval)
+    return StreamRun(args.checkpoint, args.drain, args.interval, args.state_partitions)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

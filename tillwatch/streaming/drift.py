@@ -10,7 +10,6 @@ from tillwatch.models.features import FeatureModel
 from tillwatch.operators.cleaning import usable_rows
 from tillwatch.operators.messages import decode_records
 from tillwatch.operators.reshaping import aggregate_to_rows
-from tillwatch.runtime import local_frame
 from tillwatch.schema import ATTRIBUTES
 from tillwatch.sources.topics import Topic
 from tillwatch.streaming.running import StreamRun
@@ -32,15 +31,8 @@ def start_drift_monitor(topic: Topic, model: str, table: str, run: StreamRun) ->
     ``model`` is any saved model with codes and scales, such as the anomaly detector.
     """
     features = FeatureModel.load(topic.spark, model)
-    records = decode_records(topic.read_stream(), ATTRIBUTES, keep=())
-    before_any_message = feature_drift(local_frame(topic.spark, [], records.schema), features)
-    return run.into_table(
-        feature_drift(records, features),
-        table,
-        lambda stored, current: current,
-        mode="complete",
-        opening=before_any_message,
-    )
+    drift = feature_drift(decode_records(topic.read_stream(), ATTRIBUTES, keep=()), features)
+    return run.into_table(drift, table, lambda stored, current: current, mode="complete")
 
 
 def _drift_of(feature: str, features: FeatureModel) -> Column:

@@ -13,6 +13,10 @@ from tillwatch.sources.filesystem import Location
 from tillwatch.sources.storage import SnapshotTable, run_to_end
 
 POLL_SECONDS = 1
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# A cluster that is still acquiring executors reports very few cores.
+MIN_STATE_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -21,11 +25,16 @@ class StreamRun:
 
     With ``drain`` it works off the messages present at its start and ends. Otherwise it runs until it
     is stopped, starting a batch every ``interval``.
+
+    Every batch commits a file per state partition, and their number is fixed by a checkpoint's first
+    run. Unless ``state_partitions`` says otherwise there is one per core, up to the session's shuffle
+    partitions.
     """
 
     checkpoint: str
     drain: bool = False
     interval: str = "0 seconds"
+    state_partitions: int | None = None
 
     @classmethod
     def once_in(cls, folder: str) -> StreamRun:
@@ -45,7 +54,8 @@ class StreamRun:
     ) -> StreamingQuery:
         """Start calling ``write`` with each micro-batch and its id. It must tolerate a repeated batch."""
         self._refuse_foreign_output(stream.sparkSession, output_is_empty)
-        return self._writer(stream).outputMode(mode).foreachBatch(write).start()
+        writer = self._writer(stream).outputMode(mode).foreachBatch(write)
+        return writer.start() if mode == "append" else self._start_with_state(stream.sparkSession, writer)
 
     def into_table(
         self,
@@ -87,6 +97,16 @@ class StreamRun:
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         return writer.trigger(availableNow=True) if self.drain else writer.trigger(processingTime=self.interval)
 
+    def _start_with_state(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so the session's own can be restored at once."""
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        cores = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or min(int(usual), cores))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
     def _refuse_foreign_output(self, spark: SparkSession, output_is_empty: Callable[[], bool]) -> None:
         """A new checkpoint numbers its batches from 0 again, and they would be mistaken for retries."""
         if not (Location(spark, self.checkpoint) / "offsets").names() and not output_is_empty():
