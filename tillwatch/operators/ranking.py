@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.runtime import materialize
+from tillwatch.runtime import broadcast_if_small, materialize
 
 ROWS_PER_TASK = 200_000
 
@@ -27,9 +27,13 @@ def with_position(
         return frame.withColumn("position", place.cast("bigint") - 1)
 
     # Range bounds are sampled anew by every action, so the slices must be fixed before they are measured.
-    ranged = frame.repartitionByRange(math.ceil(row_count / rows_per_task), group, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.struct(group, F.spark_partition_id().alias("number"))))
-    running = F.sum("count").over(Window.partitionBy(f"_slice.{group}").orderBy("_slice.number"))
-    starts = sliced.groupBy("_slice").count().select("_slice", (running - F.col("count")).alias("_start"))
-    place = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    return sliced.join(starts, "_slice").select(*frame.columns, (F.col("_start") + place - 1).alias("position"))
+    sliced = materialize(
+        frame.repartitionByRange(math.ceil(row_count / rows_per_task), group, *order)
+        .sortWithinPartitions(group, *order)
+        .withColumn("_slice", F.struct(group, F.spark_partition_id().alias("number")))
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    slices = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))
+    start = F.sum("size").over(Window.partitionBy(f"_slice.{group}").orderBy("_slice.number")) - F.col("size")
+    shifts = broadcast_if_small(slices.select("_slice", (start - F.col("first_row")).alias("_shift")))
+    return sliced.join(shifts, "_slice").select(*frame.columns, (F.col("_row") + F.col("_shift")).alias("position"))

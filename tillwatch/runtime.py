@@ -64,7 +64,7 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A frame of fixed-width rows as a join side: broadcast if a count shows it to be small, else shuffled."""
+    """A frame of narrow rows as a join side: broadcast if a count shows it to be small, else shuffled."""
     kept = materialize(keys)
     return kept.hint("broadcast") if kept.count() <= max_rows else kept
 
