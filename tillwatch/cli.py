@@ -60,10 +60,12 @@ _commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAN
 
 
 def needs(flag: str, description: str, **details) -> Option:
+    """A required option."""
     return flag, {"help": description, "required": True, **details}
 
 
 def takes(flag: str, description: str, **details) -> Option:
+    """An optional flag or a positional argument."""
     return flag, {"help": description, **details}
 
 

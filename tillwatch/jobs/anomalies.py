@@ -50,11 +50,15 @@ class AnomalyMap:
 
 
 class TrainingResult(NamedTuple):
+    """The usable records of both splits with their scores, and how many held-out ones were flagged."""
+
     scored: DataFrame
     held_out_anomalies: int
 
 
 class ScreeningResult(NamedTuple):
+    """The stored anomalies, and how many records were scored and flagged."""
+
     anomalies: DataFrame
     scored_count: int
     anomaly_count: int

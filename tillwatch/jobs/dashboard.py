@@ -46,6 +46,8 @@ def risk_points(alerts: DataFrame) -> DataFrame:
 
 
 class Chart(NamedTuple):
+    """A chart's dataset: its name, and how to build it from a collection's current rows."""
+
     name: str
     build: Callable[[DataFrame], DataFrame]
 

@@ -18,6 +18,8 @@ LOADED_RECORD = struct_of(EXPORT_LINE, RECORD, malformed=BooleanType())
 
 
 class IngestedTables(NamedTuple):
+    """Everything loaded so far, as read back from the two tables."""
+
     records: DataFrame
     malformed_lines: DataFrame
 

@@ -66,10 +66,21 @@ class CategoryCodes(SavedModel):
         }
         if self._first_rare:
             self._codes = materialize(codes)
-            self._common = self._codes.filter(all_of(~self._is_rare(name) for name in self._first_rare)).toArrow()
+            common = self._codes.filter(all_of(~self._is_rare(name) for name in self._first_rare)).toArrow()
         else:
-            self._common = codes.toArrow()
-            self._codes = codes.sparkSession.createDataFrame(self._common)
+            common = codes.toArrow()
+            self._codes = codes.sparkSession.createDataFrame(common)
+
+        self._inline_codes: dict[str, Column] = {}
+        self._broadcast_codes: dict[str, DataFrame] = {}
+        for name in vocabularies:
+            own = common.filter(pc.field("column_name") == name).sort_by("code").select(["category", "code"])
+            if len(own) <= INLINE_CATEGORIES:
+                place = F.array_position(F.lit(own["category"].to_pylist()), F.col(name))
+                self._inline_codes[index_name(name)] = (F.nullifzero(place) - 1).cast("int")
+            else:
+                lookup = codes.sparkSession.createDataFrame(own.rename_columns(["_category", index_name(name)]))
+                self._broadcast_codes[name] = F.broadcast(lookup)
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> Self:
@@ -101,16 +112,13 @@ class CategoryCodes(SavedModel):
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_index`` for each column, to a table or a stream."""
-        encoded = rows
-        for column in self.vocabularies:
-            encoded = self._with_common_code(encoded, column)
+        encoded = rows.withColumns(self._inline_codes)
+        for column, lookup in self._broadcast_codes.items():
+            encoded = encoded.join(lookup, F.col(column) == F.col("_category"), "left").drop("_category")
         for column in self._first_rare:
             encoded = self._with_rare_code(encoded, column)
-        indexes = [
-            F.coalesce(index_name(column), F.lit(words.size)).alias(index_name(column))
-            for column, words in self.vocabularies.items()
-        ]
-        return encoded.select(*rows.columns, *indexes)
+        unseen = {index_name(column): words.size for column, words in self.vocabularies.items()}
+        return encoded.fillna(unseen) if unseen else encoded
 
     def is_unseen(self, column: str) -> Column:
         """True for encoded rows whose value in ``column`` was not among the fitted categories."""
@@ -128,15 +136,6 @@ class CategoryCodes(SavedModel):
     def _is_rare(self, column: str) -> Column:
         return (F.col("column_name") == column) & (F.col("code") >= self._first_rare[column])
 
-    def _with_common_code(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the column's index, null unless the category is common. This needs no shuffle."""
-        common = self._common.filter(pc.field("column_name") == column).sort_by("code").select(["category", "code"])
-        if len(common) <= INLINE_CATEGORIES:
-            place = F.array_position(F.lit(common["category"].to_pylist()), F.col(column))
-            return rows.withColumn(index_name(column), (F.nullifzero(place) - 1).cast("int"))
-        lookup = rows.sparkSession.createDataFrame(common.rename_columns([column, index_name(column)]))
-        return rows.join(F.broadcast(lookup), column, "left")
-
     def _with_rare_code(self, rows: DataFrame, column: str) -> DataFrame:
         """Fill in the codes of rare categories by a shuffle join of just the rows that lack one.
 

@@ -14,6 +14,7 @@ from tillwatch.models.saving import SavedModel, read_settings, write_settings
 from tillwatch.operators.cleaning import usable_rows
 from tillwatch.operators.quantiles import ValueRange, quantiles
 from tillwatch.operators.segments import by_segment
+from tillwatch.runtime import side_by_side
 from tillwatch.sources.filesystem import Location
 
 ANOMALOUS, NORMAL = -1, 1
@@ -89,8 +90,7 @@ class AnomalyDetector(SavedModel):
 
     def write(self, folder: Location) -> None:
         write_settings(folder, "detector", {"contamination": self.contamination, "threshold": self.threshold})
-        self.features.write(folder)
-        self.forest.write(folder)
+        side_by_side(folder.spark, lambda: self.features.write(folder), lambda: self.forest.write(folder))
 
     @classmethod
     def read(cls, folder: Location) -> Self:

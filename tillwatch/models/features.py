@@ -79,7 +79,7 @@ class FeatureModel(SavedModel):
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``scaled_names`` columns to a table or a stream. Nothing is refitted."""
         scaled = self.scaling.transform(self.codes.encode(rows), self.scaled_names)
-        return scaled.select(*rows.columns, *self.scaled_names)
+        return scaled.drop(*map(index_name, self.codes.vocabularies))
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """Per feature: its position and fitted deviation, and the range to which it scales ``rows``."""

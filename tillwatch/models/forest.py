@@ -38,6 +38,8 @@ MAX_SAMPLED_ROWS = 2**20
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """How many trees to grow, on how many rows each. The defaults are those that the paper recommends."""
+
     trees: int = 100
     rows_per_tree: int = 256
     seed: int = SEED

@@ -36,8 +36,10 @@ class SavedModel(ABC):
 
 
 def write_settings(folder: Location, name: str, settings: Any) -> None:
+    """Write a model's small parameters as ``<name>.json``."""
     (folder / f"{name}.json").write_text(json.dumps(settings, indent=2))
 
 
 def read_settings(folder: Location, name: str) -> Any:
+    """The parameters that ``write_settings`` left under that name."""
     return json.loads((folder / f"{name}.json").read_text())

@@ -41,6 +41,7 @@ def with_split(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SE
     crowded = _crowded_buckets(_bucket_sizes(marked))
     numbered = marked.withColumn("_copy", F.lit(0).cast("bigint"))
     if len(crowded):
+        # There are never more than BUCKETS of them.
         buckets = F.broadcast(rows.sparkSession.createDataFrame(crowded.select(["_bucket"])))
         copies = _number_copies(marked.join(buckets, "_bucket", "left_semi"), crowded["size"].to_numpy().sum())
         numbered = numbered.join(buckets, "_bucket", "left_anti").unionByName(copies)
@@ -78,9 +79,9 @@ def draw_samples(rows: DataFrame, samples: int, size: int, seed: int = SEED) ->
     buckets that hold one are shuffled, with their copies collapsed to a count.
     """
     marked = _with_fingerprint(rows, seed)
-    draws = F.broadcast(
-        rows.sparkSession.createDataFrame(_draw_positions(_bucket_sizes(marked), samples, size, seed))
-    )
+    positions = _draw_positions(_bucket_sizes(marked), samples, size, seed)
+    # Three numbers per sampled row, however large the table is.
+    draws = F.broadcast(rows.sparkSession.createDataFrame(positions))
     in_order = Window.partitionBy("_bucket").orderBy("_fingerprint", *rows.columns)
     return (
         marked.join(draws, "_bucket", "left_semi")

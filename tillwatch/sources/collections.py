@@ -34,6 +34,8 @@ COLLECTIONS = (CUSTOMER_SEGMENTS, CITY_SEGMENTS, AT_RISK_CUSTOMERS)
 
 
 class CollectionSource(Protocol):
+    """A place that collections can be read from."""
+
     spark: SparkSession
 
     def read(self, collection: Collection) -> DataFrame:
@@ -41,6 +43,8 @@ class CollectionSource(Protocol):
 
 
 class CollectionStore(CollectionSource, Protocol):
+    """A place that streams can also write collections to."""
+
     def append(self, collection: Collection, batch: DataFrame, batch_id: int) -> None:
         """Add a micro-batch. Adding it again changes nothing."""
 

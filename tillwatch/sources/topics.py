@@ -30,6 +30,8 @@ OFFSETS_PER_DELIVERY = 2**33
 
 
 class Topic(Protocol):
+    """What jobs need of a topic."""
+
     spark: SparkSession
 
     def read(self) -> DataFrame:
