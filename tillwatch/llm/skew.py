@@ -21,14 +21,23 @@ def group_totals(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     return materialize(rows.groupBy(key).agg(F.count("*").alias("group_size"), *named))
 
 
-def salted_join(rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join each row to the one row of ``groups`` with its key, whose ``group_size`` says how many there are.
+def salted_join(
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join each row to the one row of ``groups`` with its key.
 
-    The rows of a large group are spread by their ``spread_by`` columns, and the group's row is sent to each
-    part. Only the ``HOT_KEYS`` largest keys are broadcast; any other holds under 1 / ``HOT_KEYS`` of the rows.
+    The column ``group_size`` of ``sizes``, by default of ``groups``, counts each key's rows. Those of a large
+    group are spread by their ``spread_by`` columns, and the group's row is sent to each part. Only the
+    ``HOT_KEYS`` largest keys are broadcast; any other holds under 1 / ``HOT_KEYS`` of the rows.
     """
+    sizes = groups if sizes is None else sizes
     salts = F.least(F.ceil(F.col("group_size") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    largest = groups.filter(salts > 1).orderBy(F.desc("group_size"), key).limit(HOT_KEYS)
+    largest = sizes.filter(salts > 1).orderBy(F.desc("group_size"), key).limit(HOT_KEYS)
     hot = F.broadcast(largest.select(key, salts.alias("_salts")))
     ways = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways))
