@@ -6,19 +6,26 @@ sizes and digests, which are cheap to store and to compare between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm.archive import PayloadArchive
 from tillwatch.llm.corpus import read_corpus_table, utf8_texts
 from tillwatch.llm.decontamination import find_benchmark_items
 from tillwatch.llm.host_rules import judge_documents
+from tillwatch.llm.labels import Holdout
 from tillwatch.llm.near_duplicates import near_duplicate_groups
+from tillwatch.llm.quality import score_quality
 from tillwatch.llm.repeats import remove_repeats
 from tillwatch.llm.sharding import assign_shards, group_links
 from tillwatch.llm.stages import pack_documents
-from tillwatch.runtime import materialize
+from tillwatch.llm.toxicity import score_toxicity
+from tillwatch.llm.warc import describe_pages, page_records, parse_records, record_bytes
+from tillwatch.runtime import materialize, work_folder
 
 SHARDS = 8
+TOXICITY_HOLDOUT, TOXIC_FROM = Holdout(folds=5, fold=0), 0.5
+QUALITY_HOLDOUT, GOOD_FROM = Holdout(folds=4, fold=2), 0.7
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +70,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, judged against 0.5 and against its language's own threshold."""
+    labels = TOXICITY_HOLDOUT.training_labels(read_corpus_table(spark, data_dir, "labels"), "toxic")
+    scored = score_toxicity(_documents(spark, data_dir), labels)
+    return scored.select("doc_id", TOXICITY_HOLDOUT.column(), "score", _predicted(TOXIC_FROM), "threshold", "flagged")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, judged against 0.7."""
+    labels = QUALITY_HOLDOUT.training_labels(read_corpus_table(spark, data_dir, "labels"), "quality")
+    scored = score_quality(_documents(spark, data_dir), labels)
+    return scored.select("doc_id", QUALITY_HOLDOUT.column(), "score", _predicted(GOOD_FROM))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by a Jaccard similarity of 0.75 over five-word shingles."""
     return near_duplicate_groups(_documents(spark, data_dir))
@@ -73,5 +94,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(spark, _documents(spark, data_dir), data_dir)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as a WARC record in the shared folder, and describe the records as rebuilt from there."""
+    archive = PayloadArchive(spark, work_folder(spark, "pages"))
+    archive.add(page_records(read_corpus_table(spark, data_dir, "pages")))
+    return describe_pages(parse_records(archive.records().select(record_bytes())))
+
+
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
