@@ -92,7 +92,7 @@ class TestClusters:
     def test_every_distinct_point_gets_a_cluster_when_there_are_enough(self, spark):
         spends = [1.0] * 50 + [1.001, 1.002, 1.003, 9000.0]
         rows = frame(spark, [customer(total_spend=spend) for spend in spends])
-        for count, (model, _, _) in CustomerPoints.of(rows).cluster_each([4, 5, 8]).items():
+        for count, (model, *_) in CustomerPoints.of(rows).cluster_each([4, 5, 8]).items():
             assert sorted(set(column(model.assign(rows), "cluster"))) == list(range(min(count, 5)))
 
     def test_many_different_outliers_do_not_draw_centres_away_from_a_few_common_points(self, spark):
@@ -111,16 +111,25 @@ class TestClusters:
         )
         assert CustomerPoints.of(rows).cluster(4).sizes[3] == 1
 
-    def test_centres_seeded_on_a_few_rows_settle_on_the_means_of_all(self, spark, monkeypatch):
-        monkeypatch.setattr("tillwatch.models.clusters.SEEDING_ROWS", 12)
-        rows = population(1000)
-        fit = CustomerPoints.of(frame(spark, rows)).cluster(3)
-        points = brute.segment_points(pd.DataFrame(rows))
-        nearest, scaled = points[:, 0], points / points.std(axis=0, ddof=1)
-        for _ in range(50):
-            means = np.array([scaled[nearest == cluster].mean(axis=0) for cluster in range(3)])
-            nearest = brute.squared_distances(scaled, means).argmin(axis=1)
-        np.testing.assert_allclose(fit.model.centers, means, atol=0.05)
+    def test_centres_are_the_means_of_all_rows_of_a_large_table_whatever_its_layout(self, spark):
+        group = F.col("id") % 4
+        noise = F.pmod(F.xxhash64("id"), F.lit(50_000)) / 100
+        rows = spark.range(120_000).select(
+            F.lit([tier for tier, _, _ in self.GROUPS])[group].alias("membership_type"),
+            (400 * group + noise).alias("total_spend"),
+            (4 * group + F.col("id") % 7).cast("int").alias("items_purchased"),
+        )
+        fit = CustomerPoints.of(rows).cluster(4)
+        points = brute.segment_points(as_pandas(rows))
+        scaled = points / points.std(axis=0, ddof=1)
+        nearest = brute.squared_distances(scaled, np.array(fit.model.centers)).argmin(axis=1)
+        means = [scaled[nearest == cluster].mean(axis=0) for cluster in range(4)]
+        np.testing.assert_allclose(fit.model.centers, means, atol=1e-4, rtol=0)
+        assert 1 <= fit.iterations <= 20 and fit.sizes == dict(enumerate(np.bincount(nearest)))
+
+        among_others = CustomerPoints.of(rows.repartition(3)).cluster_each([2, 4, 9])
+        np.testing.assert_allclose(among_others[4].model.centers, fit.model.centers)
+        assert all(other.iterations <= 20 for other in among_others.values())
 
     def test_silhouette_agrees_with_spark_ml_and_is_zero_for_a_lone_row(self, spark):
         points = [(0, 1.0, 2.0), (0, 2.0, 2.5), (0, 6.0, 1.0), (1, 7.0, 1.0), (1, 7.0, 3.0), (2, 4.0, 9.0)]

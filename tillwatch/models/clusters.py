@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.functions.linear import squared_distance
 from tillwatch.functions.rules import TIERS, membership_rank
 from tillwatch.functions.values import is_finite
+from tillwatch.models.kmeans import Cells, KMeans
 from tillwatch.models.saving import SavedModel, read_settings, write_settings
 from tillwatch.models.scaling import Scaling
 from tillwatch.operators.evaluation import with_silhouettes
-from tillwatch.operators.sampling import SEED, sample_counted_rows
+from tillwatch.operators.sampling import SEED
 from tillwatch.runtime import concurrently, local_frame, materialize, side_by_side
 from tillwatch.sources.filesystem import Location
 
@@ -29,15 +27,9 @@ FIT_TABLE = "k int, cluster int, center_rank double, center_spend double, center
 
 CLUSTER_COUNT = 4
 ELBOW_COUNTS = range(2, 11)
-MAX_ITERATIONS = 20
 
-# A fit is settled once moving the centres to their rows' means would lower its cost by less than this share.
-SETTLED_GAIN = 1e-3
-
-# Starting centres are found on about this many evenly drawn rows, plus a few far-out ones.
-SEEDING_ROWS = 50_000
-FAR_SEEDING_ROWS = 100
-SEEDING_PARTITIONS = 2
+# Clusters are numbered by rising spend, and then by the other features.
+NUMBERING = ("scaled_spend", "scaled_rank", "scaled_items")
 
 
 def is_clusterable() -> Column:
@@ -63,22 +55,17 @@ def with_segment_features(records: DataFrame, scaling: Scaling) -> DataFrame:
 
 @dataclass(frozen=True)
 class CustomerClusters(SavedModel):
-    """Scales and cluster centres. A centre's position is its cluster number, and spend rises with it."""
+    """Scales and cluster centres, fitted for ``count`` clusters. A centre's position is its cluster number."""
 
     scaling: Scaling
-    centers: tuple[tuple[float, ...], ...]
+    centers: Sequence[Sequence[float]]
+    count: int
+    seed: int
 
     @classmethod
     def fit(cls, records: DataFrame, count: int = CLUSTER_COUNT, seed: int = SEED) -> CustomerClusters:
         return CustomerPoints.of(records, seed).cluster(count).model
 
-    @classmethod
-    def around(cls, scaling: Scaling, centers: Sequence[Sequence[float]]) -> Self:
-        """The model with these centres, numbered by rising spend."""
-        spend = SCALED_FEATURES.index("scaled_spend")
-        points = [tuple(map(float, center)) for center in centers]
-        return cls(scaling, tuple(sorted(points, key=lambda point: (point[spend], point))))
-
     def assign(self, records: DataFrame) -> DataFrame:
         """The clusterable rows of a table or stream, with their ``cluster`` and ``squared_distance``."""
         return self.nearest(self.scaling.transform(clusterable_rows(records), SCALED_FEATURES))
@@ -94,20 +81,21 @@ class CustomerClusters(SavedModel):
         )
 
     def write(self, folder: Location) -> None:
-        write_settings(folder, "centers", self.centers)
+        write_settings(folder, "clusters", {"centers": self.centers, "count": self.count, "seed": self.seed})
         self.scaling.write(folder)
 
     @classmethod
     def read(cls, folder: Location) -> Self:
-        return cls.around(Scaling.read(folder), read_settings(folder, "centers"))
+        return cls(Scaling.read(folder), **read_settings(folder, "clusters"))
 
 
 class ClusterFit(NamedTuple):
-    """A model with its rows per cluster and their summed squared distance to the centres."""
+    """A model with its rows per cluster, their summed squared distance, and how often its centres moved."""
 
     model: CustomerClusters
     sizes: dict[int, int]
     cost: float
+    iterations: int
 
 
 @dataclass(frozen=True)
@@ -120,7 +108,6 @@ class CustomerPoints:
 
     scaling: Scaling
     points: DataFrame
-    seeding_rows: DataFrame
     seed: int
 
     @classmethod
@@ -129,29 +116,20 @@ class CustomerPoints:
         scaling, distinct = side_by_side(
             records.sparkSession, lambda: fit_segment_scaling(records), lambda: materialize(distinct)
         )
-        points = scaling.transform(distinct, SCALED_FEATURES)
-        return cls(scaling, points, materialize(_seeding_rows(points, scaling, seed)), seed)
+        return cls(scaling, scaling.transform(distinct, SCALED_FEATURES), seed)
 
     def cluster(self, count: int = CLUSTER_COUNT) -> ClusterFit:
-        """Fit ``count`` centres, or one per point if there are fewer, leaving no cluster empty.
-
-        Spark ML's fit to the seeding rows gives the starting centres. Lloyd's iterations then run over
-        all points, and from that start they usually settle in one or two passes.
-        """
-        centers = self._starting_centers(count)
-        for _ in range(MAX_ITERATIONS):
-            model = self._filled_up(CustomerClusters.around(self.scaling, centers), count)
-            clusters = self._measure(model)
-            cost = sum(cluster.cost for cluster in clusters)
-            gain = sum(c.size * math.dist(c.mean, model.centers[c.cluster]) ** 2 for c in clusters)
-            if len(clusters) == len(model.centers) and gain <= SETTLED_GAIN * cost:
-                break
-            centers = [cluster.mean for cluster in clusters]
-        return ClusterFit(model, {cluster.cluster: cluster.size for cluster in clusters}, cost)
+        """Fit ``count`` centres to all rows, or one per point if there are fewer."""
+        return self.cluster_each([count])[count]
 
     def cluster_each(self, counts: Sequence[int] = ELBOW_COUNTS) -> dict[int, ClusterFit]:
-        """One fit per number of clusters, run side by side."""
-        return concurrently(self.points.sparkSession, self.cluster, counts)
+        """One fit per number of clusters. They share their passes over the points."""
+        if min(counts, default=0) < 1:
+            raise ValueError("There must be at least one cluster.")
+        if not self.scaling.row_count:
+            return {k: ClusterFit(CustomerClusters(self.scaling, [], k, self.seed), {}, 0.0, 0) for k in counts}
+        fitted = KMeans(self.points, NUMBERING, SEGMENT_FEATURES, self.seed).fit(counts)
+        return {count: self._as_fit(count, cells) for count, cells in fitted.items()}
 
     def costs(self, fits: Mapping[int, ClusterFit]) -> DataFrame:
         """Per ``k`` and cluster: its centre and rows, and the whole fit's summed squared distance."""
@@ -164,38 +142,21 @@ class CustomerPoints:
         ``silhouette_unscaled``, spend drowns out the other two.
         """
         spaces = {"silhouette": SCALED_FEATURES, "silhouette_unscaled": SEGMENT_FEATURES}
+        return self._table(fits, list(spaces), self.mean_silhouettes(fits, spaces))
+
+    def mean_silhouettes(self, fits: Mapping[int, ClusterFit], spaces: Mapping[str, Sequence[str]]) -> dict[int, Row]:
+        """Per fit, the mean silhouette of all rows in each named set of features."""
 
         def means(k: int) -> Row:
             scored = with_silhouettes(fits[k].model.nearest(self.points), "cluster", spaces, F.col("row_count"))
             return scored.agg(*map(_weighted_mean, spaces)).first()
 
-        return self._table(fits, list(spaces), concurrently(self.points.sparkSession, means, fits))
+        return concurrently(self.points.sparkSession, means, fits)
 
-    def _starting_centers(self, count: int) -> Sequence[Sequence[float]]:
-        if not self.scaling.row_count:
-            return []
-        # The block solver fails when seeding finds fewer than k centres.
-        solver = KMeans(k=count, seed=self.seed, maxIter=MAX_ITERATIONS, solver="row")
-        return solver.fit(self.seeding_rows).clusterCenters()
-
-    def _filled_up(self, model: CustomerClusters, count: int) -> CustomerClusters:
-        """Make up for missing centres by turning the worst-served points into centres."""
-        while 0 < len(model.centers) < count:
-            farthest = model.nearest(self.points).orderBy(F.desc("squared_distance"), *SCALED_FEATURES).first()
-            if math.isclose(farthest.squared_distance, 0, abs_tol=1e-20):
-                break
-            added = [farthest[name] for name in SCALED_FEATURES]
-            model = CustomerClusters.around(self.scaling, [*model.centers, added])
-        return model
-
-    def _measure(self, model: CustomerClusters) -> list[Row]:
-        """The ``size``, ``cost`` and ``mean`` of each cluster that has rows."""
-        clusters = model.nearest(self.points).groupBy("cluster")
-        return clusters.agg(
-            F.sum("row_count").alias("size"),
-            F.sum(F.col("squared_distance") * F.col("row_count")).alias("cost"),
-            F.array(*map(_weighted_mean, SCALED_FEATURES)).alias("mean"),
-        ).collect()
+    def _as_fit(self, count: int, cells: Cells) -> ClusterFit:
+        centers = cells.centers[:, [NUMBERING.index(name) for name in SCALED_FEATURES]]
+        model = CustomerClusters(self.scaling, centers.tolist(), count, self.seed)
+        return ClusterFit(model, dict(enumerate(cells.sizes.tolist())), float(cells.costs.sum()), cells.iterations)
 
     def _table(self, fits: Mapping[int, ClusterFit], names: list[str], figures: Mapping[int, Sequence]) -> DataFrame:
         rows = [
@@ -217,22 +178,5 @@ def silhouette_of_tiers(records: DataFrame) -> DataFrame:
     return tiers.withColumn("silhouette", tiers.agg(_weighted_mean("tier_silhouette")).scalar())
 
 
-def _seeding_rows(points: DataFrame, scaling: Scaling, seed: int) -> DataFrame:
-    """A sample of the rows behind the points, as Spark ML's input, in a layout that makes the seed repeatable.
-
-    The points themselves would not do: Spark ML's seeding ignores weights, and most of a huge table's
-    distinct points are rare ones. A few rows are drawn by their share of the variance instead of evenly,
-    so that outliers which dominate the cost are not missed.
-    """
-    relative_spread = squared_distance(SCALED_FEATURES, scaling.scaled_means) / len(SCALED_FEATURES)
-    chance = (SEEDING_ROWS + FAR_SEEDING_ROWS * relative_spread) / max(scaling.row_count, 1)
-    return (
-        sample_counted_rows(points, SEGMENT_FEATURES, F.least(chance, F.lit(1.0)), seed)
-        .repartition(SEEDING_PARTITIONS, *SEGMENT_FEATURES)
-        .sortWithinPartitions(*SEGMENT_FEATURES)
-        .select(array_to_vector(F.array(*SCALED_FEATURES)).alias("features"))
-    )
-
-
 def _weighted_mean(name: str) -> Column:
     return F.sum(F.col(name) * F.col("row_count")) / F.sum("row_count")

@@ -46,7 +46,7 @@ def with_split(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SE
         copies = _number_copies(marked.join(buckets, "_bucket", "left_semi"), crowded["size"].to_numpy().sum())
         numbered = numbered.join(buckets, "_bucket", "left_anti").unionByName(copies)
 
-    draw = _uniform("_fingerprint", "_copy")
+    draw = uniform("_fingerprint", "_copy")
     return numbered.select(*rows.columns, F.when(draw < train_share, TRAIN).otherwise(TEST).alias("split"))
 
 
@@ -94,13 +94,7 @@ def draw_samples(rows: DataFrame, samples: int, size: int, seed: int = SEED) ->
     )
 
 
-def sample_counted_rows(counted: DataFrame, keys: Sequence[str], chance: Column, seed: int = SEED) -> DataFrame:
-    """Sample the rows behind a table of distinct ``keys`` and their ``row_count``, each with its ``chance``."""
-    copies = F.floor(F.col("row_count") * chance + _uniform(F.lit(seed), *keys)).cast("int")
-    return counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy", "row_count")
-
-
-def _uniform(*columns: Column | str) -> Column:
+def uniform(*columns: Column | str) -> Column:
     """A number from 0 up to 1 that looks random, but is fixed by the columns' values."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
 
