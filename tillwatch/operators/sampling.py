@@ -1,50 +1,58 @@
 """Random splits and samples that depend on a table's rows, but not on their order or partitioning.
 
 Randomness comes from a seeded hash of each row, its fingerprint, so a recomputed task draws the same
-rows again. Copies of a row share a fingerprint, and one row may be copied a great many times. Splits
-and fixed-size samples therefore start by counting the rows in a fixed number of fingerprint buckets.
+rows again. Copies of a row share a fingerprint, and one row may be copied a great many times, so
+copies are counted and each gets a draw of its own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.runtime import materialize
+from tillwatch.runtime import BROADCAST_ROWS, materialize
 
 SEED = 42
 TRAIN, TEST = "train", "test"
 TRAIN_SHARE = 0.8
 
-BUCKETS = 2**16
-
 # Copies of one row are numbered in runs of this length, and a task takes this many runs.
 COPIES_PER_RUN = 100_000
 RUNS_PER_TASK = 20
 
-# Samples come from this many evenly spaced stretches of the shuffled table, so few buckets are sorted.
-STRETCHES = 1024
+# Rows are located by counting them in cells of equal leading fingerprint bits: so many bits at first, and then
+# as many more per pass as keep the counts within MAX_CELLS.
+FIRST_BITS = 16
+MAX_CELLS = 2**21
+# Drawn cells are narrowed until they hold this few rows each, or together this share of the table.
+ROWS_PER_CELL = 16
+FETCHED_SHARE = 1e-4
 
 
 def with_split(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``train`` for about ``train_share`` of the rows, and ``test`` for the others.
 
-    Normally this needs no shuffle, and copies of a row land on the same side. When there are enough
-    copies to tilt the shares, those in crowded buckets are numbered and drawn one by one.
+    Every row, copy or not, is drawn on its own. Counting fingerprints finds the repeated rows, and only those
+    are shuffled to be numbered, unless they are too many to broadcast.
     """
+    if not 0 <= train_share <= 1:
+        raise ValueError("The training share lies between 0 and 1.")
     marked = _with_fingerprint(rows, seed)
-    crowded = _crowded_buckets(_bucket_sizes(marked))
+    repeated = materialize(marked.groupBy("_fingerprint").count().filter("count > 1"))
+    kinds, copies = repeated.agg(F.count("*"), F.sum("count")).first()
     numbered = marked.withColumn("_copy", F.lit(0).cast("bigint"))
-    if len(crowded):
-        # There are never more than BUCKETS of them.
-        buckets = F.broadcast(rows.sparkSession.createDataFrame(crowded.select(["_bucket"])))
-        copies = _number_copies(marked.join(buckets, "_bucket", "left_semi"), crowded["size"].to_numpy().sum())
-        numbered = numbered.join(buckets, "_bucket", "left_anti").unionByName(copies)
+    if kinds > BROADCAST_ROWS:
+        numbered = _number_copies(marked, marked.count())
+    elif kinds:
+        known = F.broadcast(repeated.drop("count"))
+        numbered = numbered.join(known, "_fingerprint", "left_anti").unionByName(
+            _number_copies(marked.join(known, "_fingerprint", "left_semi"), copies)
+        )
 
     draw = uniform("_fingerprint", "_copy")
     return numbered.select(*rows.columns, F.when(draw < train_share, TRAIN).otherwise(TEST).alias("split"))
@@ -74,21 +82,23 @@ def with_split_size(split_rows: DataFrame) -> DataFrame:
 def draw_samples(rows: DataFrame, samples: int, size: int, seed: int = SEED) -> DataFrame:
     """Draw ``samples`` samples of ``size`` rows, or of all rows if there are fewer, told by ``sample_id``.
 
-    Each sample is drawn without replacement, and every row, copy or not, has the same chance. Think of
-    the table as sorted by bucket and fingerprint: positions in that order are drawn first, and only the
-    buckets that hold one are shuffled, with their copies collapsed to a count.
+    Each sample is drawn from the whole table without replacement, and every row, copy or not, has the same
+    chance. Think of the table as sorted by fingerprint: positions in that order are drawn first, and only the
+    narrow cells of fingerprints that hold one are shuffled, with their copies collapsed to a count.
     """
     marked = _with_fingerprint(rows, seed)
-    positions = _draw_positions(_bucket_sizes(marked), samples, size, seed)
+    located = _locate_draws(marked, samples, size, seed)
     # Three numbers per sampled row, however large the table is.
+    positions = pa.table({"sample_id": located.sample_ids, "_cell": located.cells, "_offset": located.offsets})
     draws = F.broadcast(rows.sparkSession.createDataFrame(positions))
-    in_order = Window.partitionBy("_bucket").orderBy("_fingerprint", *rows.columns)
+    marked = marked.withColumn("_cell", _cell(located.bits))
+    in_order = Window.partitionBy("_cell").orderBy("_fingerprint", *rows.columns)
     return (
-        marked.join(draws, "_bucket", "left_semi")
+        marked.join(draws, "_cell", "left_semi")
         .groupBy(*marked.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_end", F.sum("_copies").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .join(draws, "_bucket")
+        .join(draws, "_cell")
         .filter(F.col("_offset").between(F.col("_end") - F.col("_copies"), F.col("_end") - 1))
         .select("sample_id", *rows.columns)
     )
@@ -100,28 +110,7 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def _with_fingerprint(rows: DataFrame, seed: int) -> DataFrame:
-    marked = rows.withColumn("_fingerprint", F.xxhash64(F.lit(seed), *rows.columns))
-    return marked.withColumn("_bucket", F.pmod("_fingerprint", F.lit(BUCKETS)))
-
-
-def _bucket_sizes(marked: DataFrame) -> np.ndarray:
-    counted = marked.groupBy("_bucket").count().toArrow()
-    sizes = np.zeros(BUCKETS, dtype=np.int64)
-    sizes[counted["_bucket"].to_numpy()] = counted["count"].to_numpy()
-    return sizes
-
-
-def _crowded_buckets(sizes: np.ndarray) -> pa.Table:
-    """The buckets of over twice the average size, or none if copies are too few to matter.
-
-    Keeping copies together multiplies the variance of a split's share by the mean number of copies per
-    row. The dispersion of the bucket sizes, variance over mean, estimates that number. It may reach 1.25
-    in any table, and more in a large one, where the share's deviation then stays under 0.2 points.
-    """
-    average = sizes.mean()
-    harmless = sizes.var() <= average * (1.25 + average)
-    crowded = np.flatnonzero((sizes > max(1.0, 2 * average)) & (not harmless))
-    return pa.table({"_bucket": crowded, "size": sizes[crowded]})
+    return rows.withColumn("_fingerprint", F.xxhash64(F.lit(seed), *rows.columns))
 
 
 def _number_copies(rows: DataFrame, row_count: int) -> DataFrame:
@@ -139,25 +128,42 @@ def _number_copies(rows: DataFrame, row_count: int) -> DataFrame:
     return runs.select(*rows.columns, F.explode(numbers).alias("_copy"))
 
 
-def _draw_positions(sizes: np.ndarray, samples: int, size: int, seed: int) -> pa.Table:
-    """At most ``samples * size`` draws, each as a bucket and an offset within it."""
-    ends = sizes.cumsum()
-    total = int(ends[-1])
-    stretch = math.ceil(samples * size / STRETCHES)
-    if total <= STRETCHES * stretch:
-        pool = np.arange(total)
-    else:
-        starts = np.arange(STRETCHES) * total // STRETCHES
-        pool = (starts[:, None] + np.arange(stretch)).ravel()
-
-    generator = np.random.default_rng(seed)
-    drawn = min(size, total)
-    positions = np.concatenate([generator.choice(pool, drawn, replace=False) for _ in range(samples)])
-    buckets = ends.searchsorted(positions, side="right")
-    return pa.table(
-        {
-            "sample_id": np.arange(samples, dtype=np.int32).repeat(drawn),
-            "_bucket": buckets,
-            "_offset": positions - (ends - sizes)[buckets],
-        }
-    )
+class _Draws(NamedTuple):
+    """Each drawn row as an offset among the rows whose fingerprints begin with the ``bits`` of its cell."""
+
+    sample_ids: np.ndarray
+    cells: np.ndarray
+    offsets: np.ndarray
+    bits: int
+
+    def narrowed(self, counts: pa.Table, bits: int) -> _Draws:
+        """The same rows in finer cells, given the sorted ``counts`` of those within the present ones."""
+        cells, sizes = counts["_cell"].to_numpy(), counts["count"].to_numpy()
+        starts = sizes.cumsum() - sizes
+        positions = starts[cells.searchsorted(self.cells << bits - self.bits)] + self.offsets
+        found = starts.searchsorted(positions, side="right") - 1
+        return _Draws(self.sample_ids, cells[found], positions - starts[found], bits)
+
+
+def _locate_draws(marked: DataFrame, samples: int, size: int, seed: int) -> _Draws:
+    counts = _cell_counts(marked, FIRST_BITS)
+    total = int(counts["count"].to_numpy().sum())
+    generator, drawn = np.random.default_rng(seed), min(size, total)
+    positions = np.concatenate([generator.choice(total, drawn, replace=False) for _ in range(samples)])
+    whole_table = _Draws(np.arange(samples, dtype=np.int32).repeat(drawn), np.zeros_like(positions), positions, 0)
+
+    draws = whole_table.narrowed(counts, FIRST_BITS)
+    while total >> draws.bits > ROWS_PER_CELL and len(positions) > FETCHED_SHARE * 2**draws.bits:
+        cells = marked.sparkSession.createDataFrame(pa.table({"_drawn": np.unique(draws.cells)}))
+        inside = marked.join(F.broadcast(cells), _cell(draws.bits) == F.col("_drawn"), "left_semi")
+        bits = draws.bits + max((MAX_CELLS // len(positions)).bit_length() - 1, 1)
+        draws = draws.narrowed(_cell_counts(inside, bits), bits)
+    return draws
+
+
+def _cell(bits: int) -> Column:
+    return F.shiftrightunsigned("_fingerprint", 64 - bits)
+
+
+def _cell_counts(marked: DataFrame, bits: int) -> pa.Table:
+    return marked.groupBy(_cell(bits).alias("_cell")).count().toArrow().sort_by("_cell")
