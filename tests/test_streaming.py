@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -14,8 +15,10 @@ from tillwatch.jobs.dashboard import current_rows
 from tillwatch.models.categories import CategoryCodes
 from tillwatch.models.detector import AnomalyDetector
 from tillwatch.operators.messages import decode_records
+from tillwatch.plans.churn import stream_at_risk_alerts
 from tillwatch.schema import CITY_KEY
 from tillwatch.sources.collections import AT_RISK_CUSTOMERS, CITY_SEGMENTS, CUSTOMER_SEGMENTS, FolderStore, stream_log
+from tillwatch.sources.console import pages
 from tillwatch.sources.storage import BatchLog, SnapshotTable, Versions
 from tillwatch.streaming import totals
 from tillwatch.streaming.adaptation import start_detector_updates
@@ -67,11 +70,22 @@ def test_every_alert_is_printed_whole_and_a_restart_skips_none(spark, inbox, run
     assert [alert["customer_id"] for alert in printed_alerts(capsys)] == [None]
 
 
-def test_stored_alerts_are_whole_however_few_the_console_shows(spark, inbox, run, output, capsys):
+def test_the_alert_query_prints_a_line_for_each_row_that_it_returns(spark, odd_dir, capsys):
+    returned = column(stream_at_risk_alerts(spark, odd_dir), "customer_id")
+    assert len(returned) > 100
+    assert Counter(alert["customer_id"] for alert in printed_alerts(capsys)) == Counter(returned)
+
+
+def test_alerts_can_go_to_their_table_alone(spark, inbox, run, output, capsys):
     inbox.send(*[lapsed()] * 5)
-    wait_for(start_risk_alerts(inbox.topic, AlertSink(spark, output, console_rows=2), run))
-    assert capsys.readouterr().out.splitlines()[2:] == ["[batch 0] and 3 more"]
-    assert BatchLog(spark, output).read().count() == 5
+    wait_for(start_risk_alerts(inbox.topic, AlertSink(spark, output, console=False), run))
+    assert not printed_alerts(capsys) and BatchLog(spark, output).read().count() == 5
+
+
+def test_one_large_partition_reaches_the_console_in_small_pages(spark):
+    fetched = list(pages(spark.range(10_000, 20_000, numPartitions=1).selectExpr("string(id) AS line"), 5000))
+    assert sorted("\n".join(fetched).split()) == [str(number) for number in range(10_000, 20_000)]
+    assert max(map(len, fetched)) < 7500
 
 
 def test_collections_log_only_changes_and_store_a_retried_batch_once(spark, inbox, run, output):

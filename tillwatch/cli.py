@@ -31,7 +31,7 @@ from tillwatch.sources.storage import SnapshotTable
 from tillwatch.sources.topics import Topic, open_topic
 from tillwatch.streaming import scoring, totals
 from tillwatch.streaming.adaptation import TREES_PER_UPDATE, start_detector_updates
-from tillwatch.streaming.alerts import CONSOLE_ROWS, AlertSink, start_anomaly_alerts, start_risk_alerts
+from tillwatch.streaming.alerts import AlertSink, start_anomaly_alerts, start_risk_alerts
 from tillwatch.streaming.archive import start_archive
 from tillwatch.streaming.collections import start_collection_writers
 from tillwatch.streaming.drift import start_drift_monitor
@@ -99,10 +99,11 @@ TOPIC_STREAM = (
     TOPIC,
     *STREAM,
     takes("--starting-offsets", "where a new checkpoint starts in a Kafka topic", default="earliest"),
+    takes("--batch-size", "most messages of a Kafka topic, or files of a folder, per micro-batch", type=int),
 )
 ALERTS = (
-    takes("--output", "table to store the alerts in; without one, all of them are printed"),
-    takes("--console-rows", "stored alerts to print per batch", type=int, default=CONSOLE_ROWS),
+    takes("--output", "table to store the alerts in"),
+    takes("--table-only", "store the alerts without printing them", action="store_true"),
 )
 RULE = (
     takes("--quiet-days", "days without a purchase that are still safe", type=int, default=CHURN_RULE.quiet_days),
@@ -202,14 +203,14 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 @command(*TOPIC_STREAM, *ALERTS, *RULE)
 def stream_risk_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert for every customer at risk."""
-    sink = AlertSink(spark, args.output, args.console_rows)
+    sink = AlertSink(spark, args.output, console=not args.table_only)
     wait_for(start_risk_alerts(_topic(spark, args), sink, _run(args), ChurnRule(args.quiet_days, args.level)))
 
 
 @command(*TOPIC_STREAM, MODEL, *ALERTS, takes("--scores", "table to keep every scored message in"))
 def stream_anomaly_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert for every anomalous message."""
-    sink = AlertSink(spark, args.output, args.console_rows)
+    sink = AlertSink(spark, args.output, console=not args.table_only)
     wait_for(start_anomaly_alerts(_topic(spark, args), args.model, sink, _run(args), args.scores))
 
 
@@ -281,7 +282,7 @@ def stream_adapt(spark: SparkSession, args: Namespace) -> None:
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
-    return open_topic(spark, args.topic, args.starting_offsets)
+    return open_topic(spark, args.topic, args.starting_offsets, args.batch_size)
 
 
 def _run(args: Namespace) -> StreamRun:

@@ -86,11 +86,11 @@ def anomaly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the incoming messages with the saved detector, raise the anomalies and return every score."""
+    """Score the incoming messages with the saved detector, store the anomalies and return every score."""
     model = _saved_detector(modelling_rows(spark, data_dir))
     work = work_folder(spark, "anomaly-alerts")
-    topic, sink, scores = message_topic(spark, data_dir), AlertSink(spark, f"{work}/alerts"), f"{work}/scores"
-    wait_for(start_anomaly_alerts(topic, model, sink, StreamRun.once_in(work), scores))
+    sink, scores = AlertSink(spark, f"{work}/alerts", console=False), f"{work}/scores"
+    wait_for(start_anomaly_alerts(message_topic(spark, data_dir), model, sink, StreamRun.once_in(work), scores))
     return BatchLog(spark, scores).read().select(*MESSAGE_KEY, IDENTIFIER, "anomaly_score", "threshold", "anomaly")
 
 

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.runtime import cached
+
+PAGE_BYTES = 8 * 2**20
+
 
 def print_table(frame: DataFrame, rows: int = 20) -> None:
     """Print the column names and types, then the first rows as a table with untruncated values."""
@@ -12,15 +19,19 @@ def print_table(frame: DataFrame, rows: int = 20) -> None:
     frame.show(rows, truncate=False)
 
 
-def print_lines(frame: DataFrame, prefix: str, max_rows: int | None = None) -> None:
-    """Print each row as one line of JSON after ``prefix``, with untruncated values.
+def print_lines(frame: DataFrame, prefix: str) -> None:
+    """Print every row as one line of JSON after ``prefix``, with untruncated values."""
+    line = F.concat(F.lit(f"{prefix} "), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    for page in pages(frame.select(line.alias("line"))):
+        print(page)
+
 
-    Rows are fetched a partition at a time. With ``max_rows``, a last line counts the rows left out.
-    """
-    lines = frame.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    printed = 0
-    for (line,) in lines.toLocalIterator() if max_rows is None else lines.take(max_rows):
-        print(prefix, line)
-        printed += 1
-    if printed == max_rows and (left_out := frame.count() - printed):
-        print(prefix, f"and {left_out} more")
+def pages(lines: DataFrame, page_bytes: int = PAGE_BYTES) -> Iterator[str]:
+    """All of the column ``line``, as pages of about ``page_bytes`` that are fetched one at a time."""
+    with cached(lines):
+        if total := lines.agg(F.sum(F.octet_length("line"))).first()[0]:
+            count = math.ceil(total / page_bytes)
+            page = F.pmod(F.xxhash64("line"), F.lit(count)).cast("int")
+            dealt = lines.withColumn("page", page).repartitionById(count, "page")
+            texts = dealt.groupBy("page").agg(F.concat_ws("\n", F.collect_list("line")))
+            yield from (text for _, text in texts.toLocalIterator())

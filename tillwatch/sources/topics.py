@@ -18,9 +18,9 @@ from tillwatch.sources.storage import NumberedFolders
 KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
 
-# A backlog is worked off in micro-batches of at most this size.
-FILES_PER_BATCH = 1000
-MESSAGES_PER_BATCH = 100_000_000
+# Unless a larger size is asked for, a backlog is worked off in micro-batches of at most this size.
+FILES_PER_BATCH = 100
+MESSAGES_PER_BATCH = 10_000_000
 
 # A Kafka partition with more messages than this in one read is split over several tasks.
 MESSAGES_PER_TASK = 1_000_000
@@ -112,14 +112,19 @@ class KafkaTopic:
         )
 
 
-def open_topic(spark: SparkSession, address: str, starting_offsets: str = "earliest") -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder at any other address."""
+def open_topic(
+    spark: SparkSession, address: str, starting_offsets: str = "earliest", batch_size: int | None = None
+) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder at any other address.
+
+    ``batch_size`` counts the messages of a Kafka topic's micro-batches, and the files of a folder's.
+    """
     if not address.startswith(KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, batch_size or FILES_PER_BATCH)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {KAFKA_SCHEME}host:port/topic, got {address!r}.")
-    return KafkaTopic(spark, servers, name, starting_offsets)
+    return KafkaTopic(spark, servers, name, starting_offsets, batch_size or MESSAGES_PER_BATCH)
 
 
 def stream_folder(

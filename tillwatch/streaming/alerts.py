@@ -15,26 +15,26 @@ from tillwatch.sources.storage import BatchLog
 from tillwatch.sources.topics import Topic
 from tillwatch.streaming.running import StreamRun
 
-CONSOLE_ROWS = 20
-
 
 class AlertSink:
-    """Prints each batch's alerts to the console and, given a ``table``, stores them there.
+    """Prints every alert of each batch to the console and, given a ``table``, stores them there.
 
-    Without a table every alert is printed. With one, all are stored and the console shows the first
-    ``console_rows`` of each batch, so that a backlog does not have to pass through one process.
+    The console is one process. For more alerts than it can take, turn it off and read the table.
     """
 
-    def __init__(self, spark: SparkSession, table: str | None = None, console_rows: int | None = CONSOLE_ROWS):
+    def __init__(self, spark: SparkSession, table: str | None = None, console: bool = True):
+        if not table and not console:
+            raise ValueError("Alerts that are not printed need a table.")
         self._log = BatchLog(spark, table) if table else None
-        self._console_rows = console_rows if table else None
+        self._console = console
 
     def is_empty(self) -> bool:
         return self._log is None or self._log.is_empty()
 
     def emit(self, alerts: DataFrame, batch_id: int) -> None:
         stored = self._log.append(alerts, batch_id) if self._log else alerts
-        print_lines(stored, f"[batch {batch_id}]", self._console_rows)
+        if self._console:
+            print_lines(stored, f"[batch {batch_id}]")
 
 
 def risk_alerts(messages: DataFrame, rule: ChurnRule = CHURN_RULE) -> DataFrame:
