@@ -108,6 +108,13 @@ def test_collections_log_only_changes_and_store_a_retried_batch_once(spark, inbo
     )
 
 
+def test_starting_a_stream_leaves_the_sessions_settings_alone(spark, inbox, tmp_path, output, monkeypatch):
+    inbox.send(customer())
+    monkeypatch.setattr(type(spark.conf), "set", lambda *setting: pytest.fail(f"{setting} was set"))
+    wait_for(totals.start_running_totals(inbox.topic, output, StreamRun.once_in(str(tmp_path))))
+    assert SnapshotTable(spark, output).read().count() == 1
+
+
 def test_one_failing_collection_ends_them_all(spark, inbox, tmp_path, output):
     class FullStore(FolderStore):
         def append(self, collection, batch, batch_id):

@@ -93,7 +93,7 @@ STREAM = (
     CHECKPOINT,
     takes("--drain", "end once the current messages are processed", action="store_true"),
     takes("--interval", "time between micro-batches, such as '10 seconds'", default=StreamRun.interval),
-    takes("--state-partitions", "partitions of a new checkpoint's state; by default one per core", type=int),
+    takes("--state-partitions", "partitions of a new checkpoint's state; by default as for shuffles", type=int),
 )
 TOPIC_STREAM = (
     TOPIC,

@@ -12,7 +12,7 @@ from tillwatch.models.forest import IsolationForest
 from tillwatch.operators.moments import moments_per_group
 from tillwatch.operators.profiling import text_columns
 from tillwatch.operators.sampling import with_split
-from tillwatch.plans.inputs import export_location, message_topic, modelling_rows
+from tillwatch.plans.inputs import export_location, message_topic, usable_customers
 from tillwatch.runtime import work_folder
 from tillwatch.schema import IDENTIFIER, MESSAGE_KEY
 from tillwatch.sources.storage import BatchLog, SnapshotTable
@@ -22,20 +22,20 @@ from tillwatch.streaming.running import StreamRun, wait_for
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow and save the forest on the customer table, and return the saved forest's nodes."""
-    rows, model = modelling_rows(spark, data_dir), work_folder(spark, "forest")
+    rows, model = usable_customers(spark, data_dir), work_folder(spark, "forest")
     IsolationForest.fit(rows, FeatureModel.fit(rows)).save(spark, model)
     return IsolationForest.load(spark, model).table(spark)
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each usable customer row is to the saved detector, with the strangest 5% flagged."""
-    rows = modelling_rows(spark, data_dir)
+    rows = usable_customers(spark, data_dir)
     return AnomalyDetector.load(spark, _saved_detector(rows)).score(rows)
 
 
 def anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set and save the detector's cut-off, and count the training rows above and at it."""
-    rows = modelling_rows(spark, data_dir)
+    rows = usable_customers(spark, data_dir)
     detector = AnomalyDetector.fit(rows)
     detector.save(spark, work_folder(spark, "detector"))
     return detector.describe(rows)
@@ -43,20 +43,20 @@ def anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which segments of tier, age group and city the anomalous customers concentrate."""
-    rows = modelling_rows(spark, data_dir)
+    rows = usable_customers(spark, data_dir)
     return anomalies_per_segment(AnomalyDetector.fit(rows).score(rows))
 
 
 def anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What sets flagged customers apart: each measure's mean, spread and range, flagged against normal."""
-    rows = modelling_rows(spark, data_dir)
+    rows = usable_customers(spark, data_dir)
     measures = rows.drop(IDENTIFIER, *text_columns(rows)).columns
     return moments_per_group(AnomalyDetector.fit(rows).score(rows), "anomaly", measures)
 
 
 def anomaly_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal and anomalous customers on two principal components; the held-out ones are stored as a chart."""
-    split_rows = with_split(modelling_rows(spark, data_dir))
+    split_rows = with_split(usable_customers(spark, data_dir))
     fitted = AnomalyMap.fit(split_rows)
     SnapshotTable(spark, work_folder(spark, "anomaly-map")).replace(fitted.chart(split_rows))
     return fitted.locate(split_rows).drop("anomaly")
@@ -69,7 +69,7 @@ def train_anomaly_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalous_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the CSV export with the customer table's detector, and list and count what it flags."""
-    model = _saved_detector(modelling_rows(spark, data_dir))
+    model = _saved_detector(usable_customers(spark, data_dir))
     screened = screen_export(spark, export_location(data_dir), model, work_folder(spark, "anomalies"))
     return screened.anomalies.withColumns(
         {
@@ -81,13 +81,13 @@ def anomalous_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the topic's retained messages in batch, and attach each stored score to its message."""
-    model = _saved_detector(modelling_rows(spark, data_dir))
+    model = _saved_detector(usable_customers(spark, data_dir))
     return backfill_scores(message_topic(spark, data_dir), model, work_folder(spark, "scores"))
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the incoming messages with the saved detector, store the anomalies and return every score."""
-    model = _saved_detector(modelling_rows(spark, data_dir))
+    model = _saved_detector(usable_customers(spark, data_dir))
     work = work_folder(spark, "anomaly-alerts")
     sink, scores = AlertSink(spark, f"{work}/alerts", console=False), f"{work}/scores"
     wait_for(start_anomaly_alerts(message_topic(spark, data_dir), model, sink, StreamRun.once_in(work), scores))

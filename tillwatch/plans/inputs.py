@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.cleaning import usable_rows
-from tillwatch.runtime import spread
 from tillwatch.sources.tables import read_customers, table_path
 from tillwatch.sources.topics import FolderTopic
 
@@ -23,8 +22,3 @@ def message_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 def usable_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer rows that models can take."""
     return usable_rows(read_customers(spark, data_dir))
-
-
-def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable customer rows, ready for the many and costly passes of a forest."""
-    return spread(usable_customers(spark, data_dir))

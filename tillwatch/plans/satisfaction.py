@@ -11,7 +11,7 @@ from tillwatch.operators.evaluation import accuracy, class_metrics, confusion_ma
 from tillwatch.operators.reshaping import stack
 from tillwatch.operators.sampling import held_out_rows, training_rows, with_split
 from tillwatch.plans.inputs import message_topic
-from tillwatch.runtime import concurrently, spread, work_folder
+from tillwatch.runtime import concurrently, work_folder
 from tillwatch.sources.tables import read_customers
 from tillwatch.streaming.running import StreamRun, wait_for
 from tillwatch.streaming.scoring import start_satisfaction_prediction
@@ -76,7 +76,7 @@ def stream_satisfaction_predict(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(labelled_rows(read_customers(spark, data_dir)))
+    return labelled_rows(read_customers(spark, data_dir))
 
 
 def _held_out_predictions(labelled: DataFrame) -> DataFrame:

@@ -69,16 +69,6 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return kept.hint("broadcast") if kept.count() <= max_rows else kept
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Prepare a scan for many passes, so that each of them can use every core.
-
-    A large scan is simply read again. One with so few splits that half the cores would idle on every
-    pass is dealt out once and kept.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores / 2 else materialize(scan.hint("rebalance"))
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A small DataFrame that lives in the query plan, so reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

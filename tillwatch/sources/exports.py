@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.exports import export_records
-from tillwatch.runtime import spread, work_folder
+from tillwatch.runtime import work_folder
 from tillwatch.schema import EXPORT_LINE, RECORD
 
 # A Unicode non-character. As the separator, it makes the CSV reader return each line in one piece.
@@ -39,4 +39,4 @@ def stage_export(spark: SparkSession, location: str) -> DataFrame:
     """The export's records for jobs that pass over them many times: parsed once, then read as Parquet."""
     staged = work_folder(spark, "export")
     read_export(spark, location).write.parquet(staged)
-    return spread(spark.read.schema(RECORD).parquet(staged))
+    return spark.read.schema(RECORD).parquet(staged)

@@ -15,9 +15,6 @@ from tillwatch.sources.storage import SnapshotTable, run_to_end
 POLL_SECONDS = 1
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# A cluster that is still acquiring executors reports very few cores.
-MIN_STATE_PARTITIONS = 8
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -27,8 +24,7 @@ class StreamRun:
     is stopped, starting a batch every ``interval``.
 
     Every batch commits a file per state partition, and their number is fixed by a checkpoint's first
-    run. Unless ``state_partitions`` says otherwise there is one per core, up to the session's shuffle
-    partitions.
+    run. It is the session's number of shuffle partitions, unless ``state_partitions`` is given.
     """
 
     checkpoint: str
@@ -55,7 +51,7 @@ class StreamRun:
         """Start calling ``write`` with each micro-batch and its id. It must tolerate a repeated batch."""
         self._refuse_foreign_output(stream.sparkSession, output_is_empty)
         writer = self._writer(stream).outputMode(mode).foreachBatch(write)
-        return writer.start() if mode == "append" else self._start_with_state(stream.sparkSession, writer)
+        return self._start_with_state(stream.sparkSession, writer) if self.state_partitions else writer.start()
 
     def into_table(
         self,
@@ -100,8 +96,7 @@ class StreamRun:
     def _start_with_state(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """A query copies the session's settings as it starts, so the session's own can be restored at once."""
         usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        cores = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or min(int(usual), cores))
+        spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions)
         try:
             return writer.start()
         finally:
