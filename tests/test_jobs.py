@@ -46,6 +46,20 @@ def test_ingest_adds_each_file_once(spark, tmp_path):
     assert column(malformed, "line_text") == [BROKEN_LINE]
 
 
+@pytest.mark.parametrize("archived", [False, True])
+def test_ingest_follows_a_file_that_grows_or_is_replaced(spark, tmp_path, archived):
+    def ingested(*ids):
+        records = [customer(customer_id=number) for number in ids]
+        lines = made_up.export_lines([made_up.csv_line(record) for record in records])
+        table = made_up.write_table(tmp_path / "lines.parquet", "export_lines", lines)
+        export = table if archived else write_csv(tmp_path / "a.csv", records)
+        return tuple(sorted(column(ingest_export(spark, export, str(tmp_path / "table")).records, "customer_id")))
+
+    for ids in [(1, 2), (1, 2, 3, 3, 5), (1, 2, 4, 4, 5), (1, 2, 4, 4, 5), (1, 2)]:
+        assert ingested(*ids) == ids
+    assert BatchLog(spark, str(tmp_path / "table" / "records")).numbers() == [0, 1, 2, 3]
+
+
 def test_ingest_completes_a_run_that_died_before_the_side_table(spark, tmp_path, monkeypatch):
     export, table, append = write_csv(tmp_path / "a.csv", [], BROKEN_LINE), str(tmp_path / "table"), BatchLog.append
     with monkeypatch.context() as patch, pytest.raises(OSError):

@@ -87,6 +87,22 @@ def test_csv_files_read_like_their_archived_lines(spark, tmp_path):
     assert read_export_lines(spark, str(tmp_path / "export")).select("file_id").distinct().count() == 2
 
 
+@pytest.mark.parametrize("header", ["", "  ", "\r", csv_line(customer())])
+def test_the_first_line_is_the_header_whatever_it_holds(spark, tmp_path, header):
+    (tmp_path / "a.csv").write_text("\n".join([header, csv_line(customer()), csv_line(customer(customer_id=2))]))
+    assert column(read_export(spark, str(tmp_path)), "customer_id") == [1, 2]
+
+
+def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    export = made_up.write_csv(tmp_path / "a.csv", [customer(customer_id=number) for number in range(200)])
+    lines = read_export_lines(session, export)
+    assert lines.rdd.getNumPartitions() > 3 and len(set(column(lines, "line_no"))) == 201
+    assert column(parse_export(lines).orderBy("line_no"), "customer_id") == list(range(200))
+
+
 def test_a_column_gets_the_first_type_that_all_its_values_fit(spark):
     lines = made_up.export_lines([f"1,1,{2**31},true,1,1,5.5,,TRUE,{2**63}", "2,x,1,FALSE,true,NaN,1,,7,1"], [])
     inferred = infer_field_types(frame(spark, lines, EXPORT_LINE)).orderBy("position")

@@ -1,4 +1,8 @@
-"""Load CSV exports into a typed table, each file once."""
+"""Load CSV exports into a typed table: each file once, and again whenever its contents change.
+
+A table has three logs that share their batch numbers: ``records``, ``malformed_lines`` and ``files``. A load
+counts once its batch of ``files`` is written, and of each file only the latest load counts.
+"""
 
 from __future__ import annotations
 
@@ -6,44 +10,62 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, DecimalType, LongType
 
-from tillwatch.operators.exports import parse_export
+from tillwatch.operators.changes import latest_per_group
+from tillwatch.operators.exports import HEADER_LINE, parse_export
 from tillwatch.runtime import broadcast_if_small
 from tillwatch.schema import EXPORT_LINE, RECORD, RECORD_FIELDS, struct_of
 from tillwatch.sources.exports import read_export_lines
 from tillwatch.sources.storage import BatchLog
 
 LOADED_RECORD = struct_of(EXPORT_LINE, RECORD, malformed=BooleanType())
+LOADED_FILE = struct_of(file_id=LongType(), checksum=DecimalType(38))
 
 
 class IngestedTables(NamedTuple):
-    """Everything loaded so far, as read back from the two tables."""
+    """The records and the bad lines of every file, as it was last loaded."""
 
     records: DataFrame
     malformed_lines: DataFrame
 
 
 def ingest_export(spark: SparkSession, export: str, table: str) -> IngestedTables:
-    """Add the export's new files to ``<table>/records``, and their bad lines to ``<table>/malformed_lines``.
+    """Load the export's new and changed files into ``table``, and return all that it holds.
 
-    A malformed line still gives a record, with whatever fields could be read. Files that are already in
-    the table are skipped before they are parsed, so a rerun adds no rows. A file is known by its path,
-    so a corrected export needs a new name.
+    A malformed line still gives a record, with whatever fields could be read. A file that has grown or been
+    replaced is loaded again in place of its earlier rows. Unchanged files are not parsed, so a rerun adds
+    nothing, and a run that died is made good by the next.
     """
-    records, rejects = BatchLog(spark, f"{table}/records"), BatchLog(spark, f"{table}/malformed_lines")
-
+    records, rejects, files = _logs(spark, table)
     lines = read_export_lines(spark, export)
-    if not records.is_empty():
-        loaded_files = records.read(LOADED_RECORD).select("file_id").distinct()
-        lines = lines.join(broadcast_if_small(loaded_files), "file_id", "left_anti")
-    text_if_malformed = F.when(F.col("malformed"), F.col("line_text"))
-    records.append(parse_export(lines).withColumn("line_text", text_if_malformed), records.next_number())
-
-    # The side table is cut from the stored loads, which also completes a run that died between the two.
-    stored = records.read(LOADED_RECORD)
-    for load in sorted(set(records.numbers()) - set(rejects.numbers())):
-        malformed = stored.filter((F.col("batch_id") == load) & F.col("malformed"))
-        rejects.append(malformed.select(*EXPORT_LINE.names), load)
-
-    return IngestedTables(stored.select("file_id", *RECORD_FIELDS, "malformed"), rejects.read(EXPORT_LINE))
+    line_hash = F.xxhash64("line_text", F.col("line_no") == HEADER_LINE).cast("decimal(28)")
+    present = lines.groupBy("file_id").agg(F.sum(line_hash).alias("checksum"))
+    changed = broadcast_if_small(present.join(_latest_loads(files), LOADED_FILE.names, "left_anti"))
+
+    if not changed.isEmpty():
+        load = records.next_number()
+        parsed = parse_export(lines.join(changed, "file_id", "left_semi"))
+        stored = records.append(parsed.withColumn("line_text", F.when(F.col("malformed"), F.col("line_text"))), load)
+        rejects.append(stored.filter("malformed").select(*EXPORT_LINE.names), load)
+        files.append(changed, load)
+    return read_ingested(spark, table)
+
+
+def read_ingested(spark: SparkSession, table: str) -> IngestedTables:
+    """The current rows of a table that ``ingest_export`` wrote."""
+    records, rejects, files = _logs(spark, table)
+    load = ["file_id", "batch_id"]
+    current = broadcast_if_small(_latest_loads(files).select(*load))
+    return IngestedTables(
+        records.read(LOADED_RECORD).join(current, load, "left_semi").select("file_id", *RECORD_FIELDS, "malformed"),
+        rejects.read(EXPORT_LINE).join(current, load, "left_semi"),
+    )
+
+
+def _logs(spark: SparkSession, table: str) -> list[BatchLog]:
+    return [BatchLog(spark, f"{table}/{name}") for name in ("records", "malformed_lines", "files")]
+
+
+def _latest_loads(files: BatchLog) -> DataFrame:
+    return latest_per_group(files.read(LOADED_FILE), ["file_id"])

@@ -74,7 +74,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 
 
 def _is_record() -> Column:
-    return ~F.col("line_no").eqNullSafe(HEADER_LINE) & ~is_blank(F.col("line_text"))
+    return (F.col("line_no") != HEADER_LINE) & ~is_blank(F.col("line_text"))
 
 
 def _text_fields() -> Column:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,25 +14,34 @@ from tillwatch.operators.exports import export_records
 from tillwatch.runtime import work_folder
 from tillwatch.schema import EXPORT_LINE, RECORD
 
-# A Unicode non-character. As the separator, it makes the CSV reader return each line in one piece.
-NO_SEPARATOR = chr(0xFFFF)
-
 
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     """The raw lines of an export, as ``file_id``, ``line_no`` and ``line_text``.
 
     ``location`` is a CSV file with a header, a folder or glob of such files, or a ``.parquet`` table in
-    which their lines were archived. CSV files are read in splits, so their lines have no number; the
-    reader drops each file's header, and ``file_id`` is a hash of the file's path.
+    which their lines were archived. For a CSV file, ``file_id`` is a hash of its path. Its first line
+    is number 1, whatever it holds. Large files are read in splits, so later numbers rise but may have gaps.
     """
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(EXPORT_LINE).parquet(location)
-    lines = spark.read.csv(location, schema="line_text string", header=True, sep=NO_SEPARATOR, quote="")
-    return lines.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        "line_text",
-    )
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count each split's lines on from its byte offset. No built-in function can do so without a shuffle."""
+        split, last = None, 0
+        for batch in filter(len, batches):
+            splits = np.column_stack([batch["file_id"], batch["line_no"]])
+            changes = np.flatnonzero((splits[1:] != splits[:-1]).any(axis=1)) + 1
+            numbers = np.empty(len(batch), np.int64)
+            for start, end in pairwise([0, *changes, len(batch)]):
+                if tuple(splits[start]) != split:
+                    split = _, offset = tuple(splits[start])
+                    last = offset + 1 if offset else 0
+                numbers[start:end] = last + 1 + np.arange(end - start)
+                last += end - start
+            yield batch.set_column(1, "line_no", pa.array(numbers))
+
+    lines = spark.read.text(location).select(F.xxhash64("_metadata.file_path"), "_metadata.file_block_start", "value")
+    return lines.toDF(*EXPORT_LINE.names).mapInArrow(numbered, EXPORT_LINE)
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
