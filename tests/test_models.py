@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.made_up import HIGHER_CODE_POINT, LOWER_CODE_POINT, customer, population
-from tests.support import as_pandas, assert_same_rows, column, frame
+from tests.support import as_pandas, assert_same_rows, column, frame, physical_plan
 from tillwatch.models.categories import CategoryCodes
 from tillwatch.models.clusters import CustomerClusters, CustomerPoints
 from tillwatch.models.components import PrincipalComponents
@@ -46,6 +46,22 @@ class TestCodesAndScales:
         assert_same_rows(limited.encode(rows), whole.encode(rows))
         assert_same_rows(limited.table(), whole.table())
 
+    def test_one_long_category_takes_only_its_own_bytes_of_the_broadcast(self, spark):
+        names = [f"city {number:03}" for number in range(200)]
+        codes = CategoryCodes.fit(cities(spark, *["long " * 1000] * 2, *names), ["city"], broadcast_bytes=12_300)
+        assert codes._first_rare == {"city": 101}
+
+    def test_a_hot_unseen_category_is_spread_over_tasks_by_a_join_that_reads_its_input_once(self, spark, capsys):
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.enabled", False)
+        codes = CategoryCodes.fit(cities(session, "a", "a", "b"), ["city"], broadcast_bytes=100)
+        rows = session.range(9000).selectExpr("id", "array('a', 'b', 'unseen')[id % 3] AS city")
+        encoded = codes.encode(rows)
+        assert physical_plan(encoded, capsys).count(") Range") == 1
+        tasks = as_pandas(encoded.withColumn("task", F.spark_partition_id())).groupby(["city", "city_index"]).task
+        assert list(tasks.groups) == [("a", 0), ("b", 1), ("unseen", 2)]
+        assert tasks.value_counts().max() < 1000
+
     def test_features_equal_those_of_a_spark_ml_pipeline(self, spark):
         rows, indexes = frame(spark, population(200)), [f"{name}_code" for name in brute.TEXTS]
         stages = [

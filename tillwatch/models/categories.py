@@ -30,17 +30,15 @@ ENTRY_BYTES = 64
 # Searching a list of up to this many categories is quicker than a join.
 INLINE_CATEGORIES = 16
 
+# The rows of any one category that is not broadcast are spread over so many join keys.
+RARE_SALTS = 32
+
 
 class Vocabulary(NamedTuple):
     """The measured size of one column's categories."""
 
     size: int = 0
     total_bytes: int = 0
-    widest_bytes: int = 0
-
-    def fitting_in(self, budget: int) -> int:
-        """How many categories are certain to fit in ``budget`` bytes."""
-        return self.size if self.total_bytes <= budget else budget // self.widest_bytes
 
 
 def index_name(column: str) -> str:
@@ -59,13 +57,11 @@ class CategoryCodes(SavedModel):
         self, codes: DataFrame, vocabularies: Mapping[str, Vocabulary], broadcast_bytes: int = BROADCAST_BYTES
     ):
         self.vocabularies = dict(vocabularies)
-        self._first_rare = {
-            name: words.fitting_in(broadcast_bytes)
-            for name, words in vocabularies.items()
-            if words.fitting_in(broadcast_bytes) < words.size
-        }
-        if self._first_rare:
+        oversized = [name for name, words in vocabularies.items() if words.total_bytes > broadcast_bytes]
+        self._first_rare: dict[str, int] = {}
+        if oversized:
             self._codes = materialize(codes)
+            self._first_rare = {name: self._fitting_codes(name, broadcast_bytes) for name in oversized}
             common = self._codes.filter(all_of(~self._is_rare(name) for name in self._first_rare)).toArrow()
         else:
             common = codes.toArrow()
@@ -86,8 +82,7 @@ class CategoryCodes(SavedModel):
     def fit(cls, rows: DataFrame, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> Self:
         """Learn the codes of all ``columns`` from one scan of ``rows``."""
         counts = materialize(value_counts(rows, columns).filter(F.isnotnull("category")))
-        entry_bytes = F.octet_length("category") + ENTRY_BYTES
-        measured = counts.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes), F.max(entry_bytes))
+        measured = counts.groupBy("column_name").agg(F.count("*"), F.sum(_entry_bytes()))
         vocabularies = dict.fromkeys(columns, Vocabulary())
         vocabularies.update({name: Vocabulary(*sizes) for name, *sizes in measured.collect()})
 
@@ -133,16 +128,31 @@ class CategoryCodes(SavedModel):
         codes = folder.spark.read.schema(CODE_TABLE).parquet((folder / "codes").uri)
         return cls(codes, {name: Vocabulary(**words) for name, words in read_settings(folder, "categories").items()})
 
+    def _fitting_codes(self, column: str, budget: int) -> int:
+        """How many of the column's lowest codes fit in ``budget`` bytes together."""
+        lowest = self._codes.filter((F.col("column_name") == column) & (F.col("code") < budget // ENTRY_BYTES))
+        sizes = lowest.select("code", _entry_bytes().alias("bytes")).toArrow().sort_by("code")["bytes"]
+        return int(sizes.to_numpy().cumsum().searchsorted(budget, side="right"))
+
     def _is_rare(self, column: str) -> Column:
         return (F.col("column_name") == column) & (F.col("code") >= self._first_rare[column])
 
     def _with_rare_code(self, rows: DataFrame, column: str) -> DataFrame:
-        """Fill in the codes of rare categories by a shuffle join of just the rows that lack one.
+        """Fill in the codes of rare categories by one salted shuffle join.
 
-        Hot categories are common by definition, so their rows go around the join. Only a value that has
-        become hot since the fit can skew it, which adaptive execution then splits.
+        A rare or unseen value may have become hot since the fit, so each rare code is sent to ``RARE_SALTS``
+        keys. Rows that need no code match nothing, and are spread over all partitions.
         """
         index = index_name(column)
-        rare = self._codes.filter(self._is_rare(column)).select("category", "code").toDF(column, index)
-        looked_up = rows.filter(F.isnull(index)).drop(index).join(rare, column, "left")
-        return rows.filter(F.isnotnull(index)).unionByName(looked_up)
+        salts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(RARE_SALTS - 1)))
+        rare = self._codes.filter(self._is_rare(column)).select("category", salts, "code")
+        wanted = F.when(F.isnull(index), F.col(column))
+        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        salt = F.when(F.isnull(wanted), spread).otherwise(F.pmod(spread, F.lit(RARE_SALTS)))
+        keyed = rows.withColumns({"_category": wanted, "_salt": salt})
+        joined = keyed.join(rare.toDF("_category", "_salt", "_code").hint("merge"), ["_category", "_salt"], "left")
+        return joined.withColumn(index, F.coalesce(index, "_code")).select(*rows.columns)
+
+
+def _entry_bytes() -> Column:
+    return F.octet_length("category") + ENTRY_BYTES
