@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.skew import group_totals, salted_join
 from tillwatch.llm.warc import content_address
+from tillwatch.operators.skew import group_totals, salted_join
 from tillwatch.runtime import broadcast_if_small, local_frame, materialize
 from tillwatch.sources.storage import NumberedFolders
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.skew import group_totals, salted_join
+from tillwatch.operators.skew import group_totals, salted_join
 from tillwatch.runtime import materialize
 
 

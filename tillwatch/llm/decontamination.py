@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import utf8_texts
 from tillwatch.llm.execution import Columns, map_texts
-from tillwatch.llm.skew import with_total_ahead
 from tillwatch.llm.words import FOLD_CASE_AND_PUNCTUATION, concatenated_ranges, shingle_hashes, shingle_set
+from tillwatch.operators.skew import with_total_ahead
 from tillwatch.runtime import materialize
 
 MATCH = "doc_id bigint, item_id bigint, shared_shingles bigint, item_shingles bigint, containment double"

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import one_row_per_id, or_empty
-from tillwatch.llm.skew import group_totals, salted_join
 from tillwatch.llm.text_statistics import base_counts, measured
+from tillwatch.operators.skew import group_totals, salted_join
 from tillwatch.runtime import materialize
 
 UNKNOWN_HOST = ""

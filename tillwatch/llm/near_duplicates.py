@@ -21,7 +21,7 @@ from tillwatch.llm.components import connected_components
 from tillwatch.llm.corpus import utf8_texts, without_ids
 from tillwatch.llm.execution import map_texts, settle
 from tillwatch.llm.parity import BAND_BITS, Resemblance, spanning_links
-from tillwatch.llm.skew import group_totals, salted_join
+from tillwatch.operators.skew import group_totals, salted_join
 from tillwatch.runtime import broadcast_if_small, materialize
 
 TILE_BYTES = 8 << 20

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.packing_plan import Layout, plan_layouts
-from tillwatch.llm.skew import with_total_ahead
+from tillwatch.operators.skew import with_total_ahead
 from tillwatch.runtime import local_frame, materialize
 
 _PLACES = "size bigint, first_rank bigint, end_rank bigint, copies bigint, sequence bigint, at bigint, patterned boolean"

@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from tillwatch.llm.anchors import Runs, anchored_runs
 from tillwatch.llm.corpus import one_row_per_id, utf8_texts
 from tillwatch.llm.execution import Columns, map_partitions, map_texts, settle
-from tillwatch.llm.skew import group_totals, salted_join
 from tillwatch.llm.suffix_array import equal_to_previous, suffix_array
 from tillwatch.llm.words import LANE, concatenated_ranges, run_starts
+from tillwatch.operators.skew import group_totals, salted_join
 
 MIN_REPEAT_BYTES = 100
 MAX_REPEAT_BYTES = 4096

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import one_row_per_id
-from tillwatch.llm.skew import group_totals, salted_join, with_total_ahead
+from tillwatch.operators.skew import group_totals, salted_join, with_total_ahead
 from tillwatch.runtime import materialize
 
 QUOTA_ATTEMPTS = 24

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import one_row_per_id, or_empty
 from tillwatch.llm.execution import map_texts
-from tillwatch.llm.skew import group_totals, salted_join, with_total_ahead
 from tillwatch.llm.text_cnn import CnnSettings, TextCnn
+from tillwatch.operators.skew import group_totals, salted_join, with_total_ahead
 from tillwatch.runtime import materialize
 
 SAMPLE_BYTES = 12 << 20

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import one_row_per_id, or_empty
 from tillwatch.llm.execution import SLICE_BYTES, Columns, map_partitions
-from tillwatch.llm.skew import group_totals, salted_join
+from tillwatch.operators.skew import group_totals, salted_join
 from tillwatch.runtime import broadcast_if_small, materialize
 
 CRLF = "\r\n"
