@@ -9,7 +9,8 @@ from tests import made_up
 from tests.made_up import customer, lapsed, population, write_csv
 from tests.support import Deliveries, as_pandas, assert_same_rows, column, frame
 from tillwatch.cli import main
-from tillwatch.jobs.anomalies import backfill_scores
+from tillwatch.jobs.anomalies import backfill_scores, read_scores
+from tillwatch.jobs.dashboard import read_chart, refresh_dashboard
 from tillwatch.jobs.ingest import ingest_export
 from tillwatch.jobs.repair import repair_logs
 from tillwatch.jobs.report import read_report
@@ -17,7 +18,7 @@ from tillwatch.jobs.watchlist import merge_alerts
 from tillwatch.models.detector import AnomalyDetector
 from tillwatch.runtime import local_frame
 from tillwatch.schema import AT_RISK_LOG
-from tillwatch.sources.collections import COLLECTIONS
+from tillwatch.sources.collections import AT_RISK_CUSTOMERS, CITY_SEGMENTS, COLLECTIONS, FolderStore
 from tillwatch.sources.storage import BatchLog, SnapshotTable
 from tillwatch.sources.tables import read_table
 
@@ -74,13 +75,31 @@ def test_a_second_export_adds_to_the_dashboard(spark, tmp_path):
     tillwatch("workflow", export=write_csv(tmp_path / "b.csv", [customer(city="Brill", total_spend=70.0)]), **places)
 
     def chart(name):
-        return SnapshotTable(spark, str(tmp_path / "output" / name)).read()
+        return read_chart(spark, str(tmp_path / "output"), name)
 
     assert_same_rows(chart("spend_by_membership_age"), [("Gold", "Under 35", 30.0)])
     assert_same_rows(chart("items_by_city"), [("Ashby", 10.0), ("Brill", 5.0)])
     assert_same_rows(chart("at_risk_points"), [("Ashby", 1, 45, 10.0)] * 2)
 
 
+def test_a_refresh_reads_only_new_batches_and_keeps_few_versions(spark, tmp_path):
+    store, output = FolderStore(spark, str(tmp_path / "store")), tmp_path / "charts"
+    collections = [CITY_SEGMENTS, AT_RISK_CUSTOMERS]
+    for batch_id, city in enumerate(["Ashby", "Brill", "Brill", None, "Brill"]):
+        row = lapsed(city=city, customer_id=batch_id, total_items_purchased=batch_id)
+        for collection in collections:
+            store.append(collection, frame(spark, [row], collection.schema).drop("batch_id"), batch_id)
+        refresh_dashboard(store, str(output), collections)
+        # Deliberately corrupted for the test: reading a covered batch again would fail.
+        for covered in (tmp_path / "store").rglob("*.parquet"):
+            covered.write_bytes(b"unreadable")
+
+    charts = refresh_dashboard(store, str(output), collections)
+    assert_same_rows(charts["items_by_city"], [("Ashby", 0.0), ("Brill", 4.0), (None, 3.0)])
+    assert sorted(column(charts["at_risk_points"], "customer_id")) == [0, 1, 2, 3, 4]
+    assert SnapshotTable(spark, str(output / "items_by_city")).numbers() == [3, 4, 5]
+
+
 def test_one_chart_can_be_refreshed_by_its_collections_name(spark, odd_dir, tmp_path):
     tillwatch("dashboard", "--log-tables", collections=odd_dir, output=tmp_path, only="city_segments")
     assert [path.name for path in tmp_path.iterdir()] == ["items_by_city"]
@@ -100,12 +119,20 @@ def test_the_watchlist_depends_on_neither_order_repeats_nor_interruptions(spark,
     alerts, path = made_up.odd_tables()["at_risk_log"], str(tmp_path / "in-pieces")
     merge_alerts(frame(spark, alerts[150:], AT_RISK_LOG), path)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(SnapshotTable, "replace", fail)
+        patch.setattr("tillwatch.jobs.watchlist.merge_watchlist", fail)
         merge_alerts(frame(spark, alerts[:180], AT_RISK_LOG), path)
     in_pieces = merge_alerts(frame(spark, alerts[100:200], AT_RISK_LOG), path)
     assert_same_rows(in_pieces, merge_alerts(frame(spark, alerts, AT_RISK_LOG), str(tmp_path / "at-once")))
 
 
+def test_a_merge_writes_only_the_customers_with_new_alerts(spark, tmp_path):
+    for batch_id, ids in enumerate([range(50), [7]]):
+        alerts = frame(spark, [lapsed(batch_id=batch_id, customer_id=number) for number in ids], AT_RISK_LOG)
+        merged = merge_alerts(alerts, str(tmp_path))
+    assert sorted(column(merged, "alert_count")) == [1] * 49 + [2]
+    assert column(spark.read.parquet(str(tmp_path / "watchlist" / "batch_id=1")), "customer_id") == [7]
+
+
 def test_a_trained_detector_screens_exports_and_rescores_messages(spark, tmp_path, caplog):
     model, scores = str(tmp_path / "model"), str(tmp_path / "scores")
     with caplog.at_level(logging.INFO, "tillwatch"):
@@ -119,11 +146,12 @@ def test_a_trained_detector_screens_exports_and_rescores_messages(spark, tmp_pat
 
     earlier = [(0, 0, 0.01, 1), (5, 5, 0.02, 1)]
     columns = "msg_partition bigint, msg_offset bigint, anomaly_score double, anomaly int"
-    SnapshotTable(spark, scores).replace(local_frame(spark, earlier, columns))
+    BatchLog(spark, scores).append(local_frame(spark, earlier, columns), 0)
     inbox = Deliveries(spark, tmp_path / "topic")
     inbox.send(strange, strange, customer(age=None))
     assert_same_rows(backfill_scores(inbox.topic, model, scores).select("msg_offset", "anomaly"), [(0, -1), (1, -1)])
-    assert_same_rows(SnapshotTable(spark, scores).read().select("msg_offset", "anomaly"), [(0, -1), (1, -1), (5, 1)])
+    assert_same_rows(read_scores(spark, scores).select("msg_offset", "anomaly"), [(0, -1), (1, -1), (5, 1)])
+    assert spark.read.parquet(f"{scores}/batch_id=1").count() == 2
 
 
 def test_an_export_without_usable_records_saves_no_detector(spark, tmp_path, caplog):

@@ -66,3 +66,9 @@ def test_messages_are_parsed_and_scored_once_without_a_shuffle(spark, shop_dir,
     plan = physical_plan(flagged, capsys)
     assert plan.count("from_json") == operators(plan).count("ArrowEvalPython") == 1
     assert "Exchange" not in operators(plan)
+
+
+@pytest.mark.parametrize("name", ["anomaly_threshold", "anomaly_map", "anomaly_backfill"])
+def test_results_reuse_the_stored_scores_and_decoded_messages(plan_of, name):
+    plan = plan_of(name)
+    assert "Python" not in plan and "from_json" not in plan

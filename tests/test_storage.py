@@ -33,9 +33,9 @@ def test_an_interrupted_write_leaves_the_previous_table(spark, tmp_path):
 
 def test_a_writer_discards_only_old_versions_of_its_own(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not the table's")
-    SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
-    table = SnapshotTable(spark, tmp_path.as_uri())
+    spark.range(1).write.parquet(str(tmp_path / "version=0"))
     for rows in range(2, 7):
+        table = SnapshotTable(spark, tmp_path.as_uri())
         table.replace(spark.range(rows))
     assert visible(tmp_path) == ["notes.txt", "version=0", "version=3", "version=4", "version=5"]
     assert table.read().count() == 6

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tillwatch.models.components import PrincipalComponents
 from tillwatch.models.detector import AnomalyDetector, is_anomalous
-from tillwatch.operators.changes import upsert
+from tillwatch.models.settings import DEFAULT_SETTINGS, ModelSettings
+from tillwatch.operators.changes import latest_per_group
 from tillwatch.operators.cleaning import usable_rows
 from tillwatch.operators.messages import decode_records
 from tillwatch.operators.sampling import held_out_rows, training_rows, with_split
+from tillwatch.runtime import materialize
 from tillwatch.schema import IDENTIFIER, MESSAGE_KEY
 from tillwatch.sources.exports import read_export, stage_export
-from tillwatch.sources.storage import SnapshotTable
+from tillwatch.sources.storage import BatchLog, SnapshotTable
 from tillwatch.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -25,28 +27,26 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class AnomalyMap:
-    """A detector with two principal components of its training rows, on which to plot its verdicts."""
+    """A detector, and its verdicts on all rows ``located`` on two principal components of its training rows."""
 
     detector: AnomalyDetector
-    components: PrincipalComponents
+    located: DataFrame
 
     @classmethod
-    def fit(cls, split_rows: DataFrame) -> Self:
-        """Fit on the training side of usable rows."""
+    def fit(cls, records: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> Self:
+        """Split the usable records, fit on the training side, and score each row of both sides once."""
+        split_rows = with_split(usable_rows(records), settings.train_share, settings.seed)
         training = training_rows(split_rows)
-        detector = AnomalyDetector.fit(training)
-        return cls(detector, PrincipalComponents.fit(training, detector.features))
-
-    def locate(self, rows: DataFrame) -> DataFrame:
-        """Add each usable row's coordinates, score, flag and legend ``label``."""
-        scored = self.detector.score_scaled(self.components.project(self.detector.features.transform(rows)))
+        grown = AnomalyDetector.grown_on(training, settings.forest, settings.contamination)
+        projected = PrincipalComponents.fit(training, grown.features).project(grown.features.transform(split_rows))
+        scored = materialize(grown.score_scaled(projected).select(*split_rows.columns, "pc1", "pc2", "anomaly_score"))
+        detector = grown.calibrated_by(training_rows(scored))
         label = F.when(is_anomalous(), "Anomaly").otherwise("Normal")
-        return scored.select(*rows.columns, "pc1", "pc2", "anomaly_score", "anomaly", label.alias("label"))
+        return cls(detector, detector.flag(scored).withColumn("label", label))
 
-    def chart(self, split_rows: DataFrame) -> DataFrame:
+    def chart(self) -> DataFrame:
         """The scatter chart's dataset: the held-out rows only."""
-        located = self.locate(held_out_rows(split_rows))
-        return located.select(IDENTIFIER, "pc1", "pc2", "anomaly_score", "anomaly", "label")
+        return held_out_rows(self.located).select(IDENTIFIER, "pc1", "pc2", "anomaly_score", "anomaly", "label")
 
 
 class TrainingResult(NamedTuple):
@@ -64,22 +64,23 @@ class ScreeningResult(NamedTuple):
     anomaly_count: int
 
 
-def train_detector(spark: SparkSession, export: str, model: str, chart: str | None = None) -> TrainingResult:
-    """Train on 80% of the export's usable records and save the detector at ``model``, replacing any there.
+def train_detector(
+    spark: SparkSession, export: str, model: str, chart: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
+) -> TrainingResult:
+    """Train on a share of the export's usable records and save the detector at ``model``, replacing any there.
 
-    The other 20% are written as the anomaly map to ``chart``, by default ``<model>/held_out_map``.
+    The held-out rest is written as the anomaly map to ``chart``, by default ``<model>/held_out_map``.
     """
-    split_rows = with_split(usable_rows(stage_export(spark, export)))
-    fitted = AnomalyMap.fit(split_rows)
+    fitted = AnomalyMap.fit(stage_export(spark, export), settings)
     if fitted.detector.forest.sample_size:
         fitted.detector.save(spark, model)
     else:
         log.warning("%s has no usable training records, so the detector at %s is left as it is", export, model)
 
-    points = SnapshotTable(spark, chart or f"{model}/held_out_map").replace(fitted.chart(split_rows))
+    points = SnapshotTable(spark, chart or f"{model}/held_out_map").replace(fitted.chart())
     held_out, flagged = points.agg(F.count("*"), F.count_if(is_anomalous())).first()
     log.info("Flagged %d of %d held-out records as anomalies", flagged, held_out)
-    return TrainingResult(fitted.detector.score(split_rows), flagged)
+    return TrainingResult(fitted.located.drop("pc1", "pc2", "label"), flagged)
 
 
 def screen_export(spark: SparkSession, export: str, model: str, output: str) -> ScreeningResult:
@@ -95,13 +96,17 @@ def screen_export(spark: SparkSession, export: str, model: str, output: str) ->
 def backfill_scores(topic: Topic, model: str, scores: str) -> DataFrame:
     """Rescore the retained messages into the table at ``scores``, and return them with their stored scores.
 
-    Scores of messages that the topic no longer retains are kept. The key is the message's position,
-    which is unique and evenly spread; customer ids repeat, and one of them is very hot.
+    The topic is read and decoded once. A run adds its scores as one batch, which supersedes earlier scores of
+    the same messages and leaves the others unread. The key is the message's position, which is unique and evenly
+    spread; customer ids repeat, and one of them is very hot.
     """
-    records = decode_records(topic.read())
+    records = materialize(usable_rows(decode_records(topic.read())))
     scored = AnomalyDetector.load(topic.spark, model).score(records)
-    fresh = scored.select(*MESSAGE_KEY, "anomaly_score", "anomaly")
-
-    table = SnapshotTable(topic.spark, scores)
-    stored = table.replace(fresh if table.is_empty() else upsert(table.read(), fresh, MESSAGE_KEY))
+    runs = BatchLog(topic.spark, scores)
+    stored = runs.append(scored.select(*MESSAGE_KEY, "anomaly_score", "anomaly"), runs.next_number())
     return records.join(stored, list(MESSAGE_KEY))
+
+
+def read_scores(spark: SparkSession, scores: str) -> DataFrame:
+    """The latest score of every message that was ever backfilled, retained or not."""
+    return latest_per_group(BatchLog(spark, scores).read(), MESSAGE_KEY).drop("batch_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.changes import latest_per_group
@@ -19,8 +19,9 @@ from tillwatch.sources.collections import (
     CUSTOMER_SEGMENTS,
     Collection,
     CollectionSource,
+    FolderStore,
 )
-from tillwatch.sources.storage import SnapshotTable
+from tillwatch.sources.storage import BatchLog, SnapshotTable
 
 
 def current_rows(source: CollectionSource, collection: Collection) -> DataFrame:
@@ -62,16 +63,52 @@ CHARTS = {
 def refresh_dashboard(
     source: CollectionSource, output: str, collections: Sequence[Collection] = COLLECTIONS
 ) -> dict[str, DataFrame]:
-    """Replace ``<output>/<chart>`` for each of ``collections``, and return the stored datasets by chart."""
+    """Bring ``<output>/<chart>`` up to date for each of ``collections``, and return the stored datasets by chart.
+
+    A folder store only ever gains batches, so just the new ones are read. Other sources are read whole.
+    """
 
     def refresh(collection: Collection) -> DataFrame:
         name, build = CHARTS[collection]
-        return SnapshotTable(source.spark, f"{output}/{name}").replace(build(current_rows(source, collection)))
+        if not isinstance(source, FolderStore):
+            return SnapshotTable(source.spark, f"{output}/{name}").replace(build(current_rows(source, collection)))
+        _catch_up(source, collection, f"{output}/{name}")
+        return read_chart(source.spark, output, name)
 
     datasets = concurrently(source.spark, refresh, collections)
     return {CHARTS[collection].name: dataset for collection, dataset in datasets.items()}
 
 
+def read_chart(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """The current dataset of a chart."""
+    parts = BatchLog(spark, f"{output}/{name}")
+    return SnapshotTable(spark, f"{output}/{name}").read() if parts.is_empty() else parts.read().drop("batch_id")
+
+
+def _catch_up(store: FolderStore, collection: Collection, path: str) -> None:
+    """Take in the batches that the chart at ``path`` does not cover. Without any, nothing is written.
+
+    The chart's folders are numbered by the first batch that they do not cover. Alerts add a part to their chart.
+    Totals are merged into those kept from the last refresh, and give a new version of theirs.
+    """
+    log, build = store.log(collection), CHARTS[collection].build
+    chart = SnapshotTable(store.spark, path) if collection.keys else BatchLog(store.spark, path)
+    batches, covered = log.numbers(), max(chart.numbers(), default=-1)
+    end = max(batches, default=-1) + 1
+    if end < covered:
+        raise ValueError(f"{path} covers batches that {log.root.uri} does not have. Choose a new output.")
+    if end == covered:
+        return
+
+    fresh = log.read(collection.schema, [number for number in batches if number >= covered])
+    if not collection.keys:
+        chart.append(build(fresh), end)
+        return
+    totals = SnapshotTable(store.spark, f"{path}/totals")
+    merged = totals.replace(latest_per_group(totals.read(collection.schema).unionByName(fresh), collection.keys))
+    chart.replace(build(merged), end)
+
+
 def stack_charts(charts: dict[str, DataFrame]) -> DataFrame:
     """All charts' rows in one table: the ``chart``, the columns that place a row in it, and its value."""
     stacked = stack(charts, "chart")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.jobs.anomalies import AnomalyMap
-from tillwatch.models.clusters import CLUSTER_COUNT, SEGMENT_FEATURES, SOURCE_COLUMNS, CustomerPoints
+from tillwatch.models.clusters import ELBOW_COUNTS, SEGMENT_FEATURES, SOURCE_COLUMNS, CustomerPoints
 from tillwatch.models.satisfaction import LABEL, PREDICTION, SatisfactionClassifier, labelled_rows
+from tillwatch.models.settings import DEFAULT_SETTINGS, ModelSettings
 from tillwatch.operators import cluster_reports, profiling, segments
-from tillwatch.operators.cleaning import usable_rows
 from tillwatch.operators.evaluation import accuracy
 from tillwatch.operators.moments import moments_per_group
 from tillwatch.operators.risk import at_risk
@@ -39,7 +39,9 @@ SUMMARY = {
 Figures = dict[str, float | None]
 
 
-def write_report(spark: SparkSession, export: str, output: str) -> DataFrame:
+def write_report(
+    spark: SparkSession, export: str, output: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Analyse the export into the report at ``output``, and return its one-row ``summary`` table.
 
     The sections run side by side, and the new report replaces the old one only when all are complete.
@@ -47,7 +49,7 @@ def write_report(spark: SparkSession, export: str, output: str) -> DataFrame:
     """
     records = stage_export(spark, export)
     with Versions(spark, output).publish() as folder:
-        report = _Report(records, folder)
+        report = _Report(records, folder, settings)
         sections = [report.profile, report.segments, report.clusters, report.satisfaction, report.anomalies]
         figures = ChainMap(*side_by_side(spark, *sections))
         schema = ", ".join(f"{name} {kind}" for name, kind in SUMMARY.items())
@@ -66,6 +68,7 @@ class _Report:
 
     records: DataFrame
     folder: Location
+    settings: ModelSettings
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         path = (self.folder / name).uri
@@ -89,28 +92,27 @@ class _Report:
         }
 
     def clusters(self) -> Figures:
-        points = CustomerPoints.of(self.records)
-        fits = points.cluster_each()
-        assigned = fits[CLUSTER_COUNT].model.assign(self.records)
+        points, count = CustomerPoints.of(self.records, self.settings.seed), self.settings.clusters
+        fits = points.cluster_each(sorted({*ELBOW_COUNTS, count}))
+        assigned = fits[count].model.assign(self.records)
         self.store("kmeans_elbow", points.costs(fits))
         self.store("cluster_distribution", cluster_reports.cluster_shares(assigned))
         self.store("cluster_profile", moments_per_group(assigned, "cluster", SEGMENT_FEATURES))
         self.store("cluster_samples", cluster_reports.cluster_examples(assigned, SOURCE_COLUMNS))
-        quality = self.store("kmeans_silhouette", points.silhouettes({CLUSTER_COUNT: fits[CLUSTER_COUNT]}))
+        quality = self.store("kmeans_silhouette", points.silhouettes({count: fits[count]}))
         clustered, silhouette = quality.agg(F.sum("row_count"), F.max("silhouette")).first()
         return {"clustered_count": clustered or 0, "silhouette": silhouette}
 
     def satisfaction(self) -> Figures:
-        split_rows = with_split(labelled_rows(self.records))
+        split_rows = with_split(labelled_rows(self.records), self.settings.train_share, self.settings.seed)
         classifier = SatisfactionClassifier.fit(training_rows(split_rows))
         predictions = self.store("satisfaction_predict", classifier.predict(split_rows))
         return {"accuracy": accuracy(held_out_rows(predictions), LABEL, PREDICTION).first().accuracy}
 
     def anomalies(self) -> Figures:
-        split_rows = with_split(usable_rows(self.records))
-        fitted = AnomalyMap.fit(split_rows)
+        fitted = AnomalyMap.fit(self.records, self.settings)
         fitted.detector.write(self.folder)
-        located = self.store("anomaly_map", fitted.locate(split_rows).drop("anomaly"))
+        located = self.store("anomaly_map", fitted.located.drop("threshold", "anomaly"))
         is_held_out = F.col("split") == TEST
         counted = located.agg(
             F.count("*").alias("complete_count"),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.changes import without_keys_of
+from tillwatch.operators.changes import latest_per_group, without_keys_of
 from tillwatch.operators.risk import merge_watchlist, watchlist_entries
-from tillwatch.schema import AT_RISK_LOG, struct_of
-from tillwatch.sources.storage import BatchLog, SnapshotTable
+from tillwatch.runtime import broadcast_if_small
+from tillwatch.schema import AT_RISK_LOG, IDENTIFIER, struct_of
+from tillwatch.sources.storage import BatchLog
 
 LEDGER_ENTRY = struct_of(alert=AT_RISK_LOG)
 
@@ -17,11 +18,12 @@ def merge_alerts(alerts: DataFrame, path: str) -> DataFrame:
     """Merge logged alerts into ``<path>/watchlist``, and return the watchlist.
 
     Counting each alert once takes a record of those already counted, since retried batches arrive late
-    and in pieces. New alerts are therefore first added to ``<path>/ledger``. Version n of the watchlist
-    covers the ledger's batches up to n, so a run that dies in between is completed by the next one.
+    and in pieces. New alerts are therefore first added to ``<path>/ledger``. Batch n of the watchlist
+    covers the ledger's batches up to n, so a run that dies in between is completed by the next one. It holds
+    new rows for the customers with new alerts only; nobody else is aggregated or written again.
     """
     spark = alerts.sparkSession
-    ledger, watchlist = BatchLog(spark, f"{path}/ledger"), SnapshotTable(spark, f"{path}/watchlist")
+    ledger, watchlist = BatchLog(spark, f"{path}/ledger"), BatchLog(spark, f"{path}/watchlist")
 
     number = ledger.next_number()
     oldest = alerts.agg(F.min("batch_id")).scalar()
@@ -31,4 +33,16 @@ def merge_alerts(alerts: DataFrame, path: str) -> DataFrame:
 
     uncounted = ledger.read(LEDGER_ENTRY).filter(F.col("batch_id") >= watchlist.next_number())
     entries = watchlist_entries(uncounted.select("alert.*"))
-    return watchlist.replace(merge_watchlist(watchlist.read(entries.schema).unionByName(entries)), number)
+    touched = broadcast_if_small(entries.select(IDENTIFIER).distinct())
+    earlier = _current(watchlist.read(entries.schema).join(touched, IDENTIFIER, "left_semi"))
+    watchlist.append(merge_watchlist(earlier.unionByName(entries)), number)
+    return read_watchlist(spark, path)
+
+
+def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
+    """The current row of every customer whose alerts have been merged at ``path``."""
+    return _current(BatchLog(spark, f"{path}/watchlist").read())
+
+
+def _current(changes: DataFrame) -> DataFrame:
+    return latest_per_group(changes, [IDENTIFIER]).drop("batch_id")

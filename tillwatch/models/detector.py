@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -14,7 +15,7 @@ from tillwatch.models.saving import SavedModel, read_settings, write_settings
 from tillwatch.operators.cleaning import usable_rows
 from tillwatch.operators.quantiles import ValueRange, quantiles
 from tillwatch.operators.segments import by_segment
-from tillwatch.runtime import side_by_side
+from tillwatch.runtime import materialize, side_by_side
 from tillwatch.sources.filesystem import Location
 
 ANOMALOUS, NORMAL = -1, 1
@@ -43,26 +44,41 @@ class AnomalyDetector(SavedModel):
         cls, records: DataFrame, settings: ForestSettings = DEFAULT_FOREST, contamination: float = CONTAMINATION
     ) -> Self:
         """Train on the usable rows of ``records``, so that about ``contamination`` of them are flagged."""
+        return cls.grown_on(records, settings, contamination).calibrate(records)[0]
+
+    @classmethod
+    def grown_on(
+        cls, records: DataFrame, settings: ForestSettings = DEFAULT_FOREST, contamination: float = CONTAMINATION
+    ) -> Self:
+        """The first half of ``fit``: codes, scales and trees. It flags nothing until it is calibrated."""
         rows = usable_rows(records)
         features = FeatureModel.fit(rows)
-        detector = cls(features, IsolationForest.fit(rows, features, settings), contamination)
-        return detector.calibrated_on(rows, features.scaling.row_count)
+        return cls(features, IsolationForest.fit(rows, features, settings), contamination)
 
-    def calibrated_on(self, records: DataFrame, usable_count: int) -> Self:
-        """The detector with its threshold set from the scores of all ``usable_count`` usable records."""
-        if not usable_count:
+    def calibrate(self, records: DataFrame, keep: Sequence[str] = ()) -> tuple[Self, DataFrame]:
+        """Score the usable records once, and set the threshold from their stored scores.
+
+        Returns the calibrated detector, and the columns ``keep`` of the records with its verdicts.
+        """
+        scored = materialize(self.score(records).select(*keep, "anomaly_score"))
+        detector = self.calibrated_by(scored)
+        return detector, detector.flag(scored)
+
+    def calibrated_by(self, scored: DataFrame) -> Self:
+        """The detector with its threshold set from a stored ``anomaly_score``, which is read several times."""
+        scores = ValueRange("anomaly_score", 0.0, 1.0, scored.count())
+        if not scores.size:
             return self
-        scores = ValueRange("anomaly_score", 0.0, 1.0, usable_count)
-        found = quantiles(self.score(records), [scores], [1 - self.contamination], THRESHOLD_RANK_ERROR)
+        found = quantiles(scored, [scores], [1 - self.contamination], THRESHOLD_RANK_ERROR)
         return replace(self, threshold=found[scores.column][0])
 
-    def renewed_on(self, rows: DataFrame, row_count: int, trees: int, seed: int) -> Self:
+    def renewed_on(self, rows: DataFrame, trees: int, seed: int) -> Self:
         """The detector with its oldest ``trees`` regrown on usable rows, and its threshold set from them.
 
         Codes and scales stay as they are, so old and new trees split the same features.
         """
         young = IsolationForest.fit(rows, self.features, ForestSettings(trees, self.forest.sample_size, seed))
-        return replace(self, forest=self.forest.renewed_with(young)).calibrated_on(rows, row_count)
+        return replace(self, forest=self.forest.renewed_with(young)).calibrate(rows)[0]
 
     def score(self, records: DataFrame) -> DataFrame:
         """The usable rows of a table or stream with ``anomaly_score``, ``threshold`` and ``anomaly``.
@@ -74,13 +90,16 @@ class AnomalyDetector(SavedModel):
 
     def score_scaled(self, scaled_rows: DataFrame) -> DataFrame:
         """Like ``score``, for rows that already carry the scaled features."""
+        return self.flag(scaled_rows.withColumn("anomaly_score", self.forest.score(self.features.scaled_names)))
+
+    def flag(self, scored: DataFrame) -> DataFrame:
+        """Add ``threshold`` and ``anomaly`` to rows that have their score."""
         flag = F.when(F.col("anomaly_score") > self.threshold, ANOMALOUS).otherwise(NORMAL)
-        scored = scaled_rows.withColumn("anomaly_score", self.forest.score(self.features.scaled_names))
         return scored.withColumns({"threshold": F.lit(self.threshold), "anomaly": flag})
 
-    def describe(self, records: DataFrame) -> DataFrame:
-        """One row: the threshold, and how many of the training ``records`` score above and exactly at it."""
-        return self.score(records).agg(
+    def describe(self, scored: DataFrame) -> DataFrame:
+        """One row: the threshold, and how many of the ``scored`` training rows lie above and exactly at it."""
+        return scored.agg(
             F.lit(self.contamination).alias("contamination"),
             F.count("*").alias("training_rows"),
             F.lit(self.threshold).alias("threshold"),

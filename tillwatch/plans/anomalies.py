@@ -11,7 +11,6 @@ from tillwatch.models.features import FeatureModel
 from tillwatch.models.forest import IsolationForest
 from tillwatch.operators.moments import moments_per_group
 from tillwatch.operators.profiling import text_columns
-from tillwatch.operators.sampling import with_split
 from tillwatch.plans.inputs import export_location, message_topic, usable_customers
 from tillwatch.runtime import work_folder
 from tillwatch.schema import IDENTIFIER, MESSAGE_KEY
@@ -36,30 +35,31 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set and save the detector's cut-off, and count the training rows above and at it."""
     rows = usable_customers(spark, data_dir)
-    detector = AnomalyDetector.fit(rows)
+    detector, scored = AnomalyDetector.grown_on(rows).calibrate(rows)
     detector.save(spark, work_folder(spark, "detector"))
-    return detector.describe(rows)
+    return detector.describe(scored)
 
 
 def anomaly_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which segments of tier, age group and city the anomalous customers concentrate."""
     rows = usable_customers(spark, data_dir)
-    return anomalies_per_segment(AnomalyDetector.fit(rows).score(rows))
+    _, scored = AnomalyDetector.grown_on(rows).calibrate(rows, keep=["membership_type", "age", "city"])
+    return anomalies_per_segment(scored)
 
 
 def anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What sets flagged customers apart: each measure's mean, spread and range, flagged against normal."""
     rows = usable_customers(spark, data_dir)
     measures = rows.drop(IDENTIFIER, *text_columns(rows)).columns
-    return moments_per_group(AnomalyDetector.fit(rows).score(rows), "anomaly", measures)
+    _, scored = AnomalyDetector.grown_on(rows).calibrate(rows, keep=measures)
+    return moments_per_group(scored, "anomaly", measures)
 
 
 def anomaly_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal and anomalous customers on two principal components; the held-out ones are stored as a chart."""
-    split_rows = with_split(usable_customers(spark, data_dir))
-    fitted = AnomalyMap.fit(split_rows)
-    SnapshotTable(spark, work_folder(spark, "anomaly-map")).replace(fitted.chart(split_rows))
-    return fitted.locate(split_rows).drop("anomaly")
+    fitted = AnomalyMap.fit(usable_customers(spark, data_dir))
+    SnapshotTable(spark, work_folder(spark, "anomaly-map")).replace(fitted.chart())
+    return fitted.located.drop("threshold", "anomaly")
 
 
 def train_anomaly_detector(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ writer at a time.
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterable, Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,15 +46,16 @@ class NumberedFolders:
 class Versions(NumberedFolders):
     """A result that is replaced as a whole: readers take the highest version.
 
-    A long-running job discards its own older versions, keeping a few for readers that are still at work.
-    Versions left by earlier runs are never touched.
+    A process discards the older versions that it published itself, keeping a few for readers that are still
+    at work. Versions left by earlier runs are never touched.
     """
 
     KEPT_VERSIONS = 3
+    _PUBLISHED: ClassVar[dict[str, deque[Location]]] = defaultdict(deque)
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "version")
-        self._published: deque[Location] = deque()
+        self._published = self._PUBLISHED[self.root.uri]
 
     def current(self) -> Location:
         """The folder of the highest version."""
@@ -68,6 +70,9 @@ class Versions(NumberedFolders):
         folder = self.folder(self.next_number() if version is None else version)
         with folder.created_whole() as draft:
             yield draft
+        if any(earlier.uri == folder.uri or not earlier.exists() for earlier in self._published):
+            # Someone has cleared the path, so whatever bears those names now is not what was published here.
+            self._published.clear()
         self._published.append(folder)
         if len(self._published) > self.KEPT_VERSIONS:
             self._published.popleft().discard()
@@ -97,14 +102,15 @@ class BatchLog(NumberedFolders):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "batch_id")
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """All batches. Given the ``schema`` of a batch, a log that was never written reads as empty."""
+    def read(self, schema: StructType | None = None, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """All batches. Given a batch's ``schema``, an unwritten log is empty and ``batch_ids`` may choose some."""
         if schema is None:
             return self.spark.read.parquet(self.root.uri)
         logged = schema if "batch_id" in schema.names else struct_of(BATCH, schema)
-        if not self.root.exists():
+        paths = [self.root.uri] if batch_ids is None else [self.folder(number).uri for number in batch_ids]
+        if not paths or not self.root.exists():
             return local_frame(self.spark, [], logged)
-        return self.spark.read.schema(logged).parquet(self.root.uri).select(*logged.names)
+        return self.spark.read.schema(logged).option("basePath", self.root.uri).parquet(*paths).select(*logged.names)
 
     def read_batches(self, batch_ids: Iterable[int], schema: StructType) -> DataFrame:
         """Some stored batches, without their ids and without listing the rest of the log."""

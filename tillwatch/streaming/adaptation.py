@@ -66,10 +66,9 @@ class _Updater:
             return
 
         recent = self.scores.read_batches(range(self._version, batch_id + 1), RECORD)
-        count = recent.count()
-        if count >= max(self._messages, self._detector.forest.sample_size) > 0:
+        if recent.count() >= max(self._messages, self._detector.forest.sample_size) > 0:
             seed = self._detector.forest.settings.seed + batch_id + 1
-            self._adopt(self._detector.renewed_on(recent, count, self._trees, seed), batch_id + 1)
+            self._adopt(self._detector.renewed_on(recent, self._trees, seed), batch_id + 1)
 
     def _adopt(self, detector: AnomalyDetector, version: int) -> None:
         with self._versions.publish(version) as folder:
