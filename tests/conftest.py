@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """The smallest copy of the shop's tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

@@ -160,3 +160,10 @@ def test_other_addresses_are_folders(spark):
     assert open_store(spark, "hdfs:///collections") == FolderStore(spark, "hdfs:///collections")
     with pytest.raises(ValueError, match="host:port/topic"):
         open_topic(spark, f"kafka://{SERVERS}")
+
+
+def test_a_mongodb_database_has_to_be_named(spark):
+    server = "mongodb://db.invalid:27017/?tls=true"
+    assert open_store(spark, DATABASE).database == open_store(spark, server, "shop").database == "shop"
+    with pytest.raises(ValueError, match="database"):
+        open_store(spark, server)

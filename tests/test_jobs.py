@@ -3,6 +3,7 @@
 import logging
 
 import pytest
+from pyspark.ml.feature import MaxAbsScaler
 from pyspark.sql import functions as F
 
 from tests import made_up
@@ -14,8 +15,13 @@ from tillwatch.jobs.dashboard import read_chart, refresh_dashboard
 from tillwatch.jobs.ingest import ingest_export
 from tillwatch.jobs.repair import repair_logs
 from tillwatch.jobs.report import read_report
+from tillwatch.jobs.scoring import ModelPaths
 from tillwatch.jobs.watchlist import merge_alerts
+from tillwatch.models.clusters import CustomerClusters
 from tillwatch.models.detector import AnomalyDetector
+from tillwatch.models.forest import ForestSettings
+from tillwatch.operators.headers import listed_values
+from tillwatch.plans.profiles import preview_records
 from tillwatch.runtime import local_frame
 from tillwatch.schema import AT_RISK_LOG
 from tillwatch.sources.collections import AT_RISK_CUSTOMERS, CITY_SEGMENTS, COLLECTIONS, FolderStore
@@ -164,7 +170,7 @@ def test_an_export_without_usable_records_saves_no_detector(spark, tmp_path, cap
 def test_the_report_replaces_an_older_one_and_agrees_with_its_tables(spark, tmp_path):
     output, records = str(tmp_path / "report"), population(600) + made_up.odd_customers()
     spark.range(1).write.parquet(f"{output}/version=0/summary")
-    tillwatch("report", export=write_csv(tmp_path / "export.csv", records), output=output)
+    tillwatch("report", export=write_csv(tmp_path / "export.csv", records), output=output, clusters=3, trees=20)
 
     def table(name):
         return as_pandas(read_report(spark, output, name))
@@ -180,11 +186,12 @@ def test_the_report_replaces_an_older_one_and_agrees_with_its_tables(spark, tmp_
     assert summary.anomaly_count == (held_out.label == "Anomaly").sum()
     assert summary.accuracy == pytest.approx((tested.predicted_level == tested.satisfaction_level).mean())
     assert 0.5 < summary.silhouette <= 1
-    sizes = dict(column_profile=11, null_counts=11, kmeans_elbow=54, cluster_profile=12)
+    sizes = dict(column_profile=11, null_counts=11, kmeans_elbow=54, cluster_profile=9)
     assert {name: len(table(name)) for name in sizes} == sizes
-    assert table("cluster_samples").cluster.nunique() == 4 and len(table("items_by_city_membership"))
-    threshold = AnomalyDetector.load(spark, output).threshold
-    assert ((located.anomaly_score > threshold) == (located.label == "Anomaly")).all()
+    assert table("cluster_samples").cluster.nunique() == 3 and len(table("items_by_city_membership"))
+    detector = AnomalyDetector.load(spark, output)
+    assert detector.forest.settings.trees == 20
+    assert ((located.anomaly_score > detector.threshold) == (located.label == "Anomaly")).all()
 
 
 def test_a_named_query_is_printed_and_stored(spark, odd_dir, tmp_path, capsys):
@@ -196,7 +203,57 @@ def test_a_named_query_is_printed_and_stored(spark, odd_dir, tmp_path, capsys):
 
 def test_a_fitted_model_is_applied_to_a_published_export(spark, odd_dir, tmp_path):
     topic, model, output = (tmp_path / name for name in ("topic", "model", "assigned"))
-    tillwatch("fit", "clusters", customers=f"{odd_dir}/customer_records.parquet", model=model)
+    tillwatch("fit", "clusters", customers=f"{odd_dir}/customer_records.parquet", model=model, clusters=3, seed=5)
+    clusters = CustomerClusters.load(spark, str(model))
+    assert (len(clusters.centers), clusters.seed) == (3, 5)
     tillwatch("publish", export=write_csv(tmp_path / "export.csv", population(30)), topic=topic)
     tillwatch("stream-apply", "clusters", "--drain", topic=topic, model=model, output=output, checkpoint=tmp_path / "c")
-    assert spark.read.parquet(str(output)).filter(F.col("cluster").between(0, 3)).count() == 30
+    assert spark.read.parquet(str(output)).filter(F.col("cluster").between(0, 2)).count() == 30
+
+
+def test_the_preview_prints_the_schema_and_ten_whole_rows(spark, tmp_path, capsys):
+    city = "A name too long for a truncated cell"
+    data = made_up.write_tables(tmp_path, customer_records=[customer(customer_id=n, city=city) for n in range(12)])
+    preview_records(spark, data)
+    printed = capsys.readouterr().out.splitlines()
+    assert " |-- total_spend: double (nullable = true)" in printed
+    assert [int(line.split("|")[1]) for line in printed if city in line] == list(range(10))
+
+
+def test_training_settings_reach_the_saved_detector_and_the_split(spark, tmp_path):
+    export, model = write_csv(tmp_path / "training.csv", population(1000)), str(tmp_path / "model")
+    tillwatch("train", export=export, model=model, trees=7, contamination=0.3, train_share=0.5, seed=3)
+    detector, held_out = AnomalyDetector.load(spark, model), SnapshotTable(spark, f"{model}/held_out_map").read()
+    assert (detector.forest.settings, detector.contamination) == (ForestSettings(trees=7, seed=3), 0.3)
+    labels = column(held_out, "label")
+    assert (len(labels), labels.count("Anomaly")) == pytest.approx((500, 150), abs=60)
+
+
+def test_chosen_segments_and_fitted_models_score_an_export_for_further_training(spark, odd_dir, tmp_path):
+    customers, models = f"{odd_dir}/customer_records.parquet", {name: str(tmp_path / name) for name in ModelPaths._fields}
+    tillwatch("segment", "--counts", "5", "6", customers=customers, output=models["clusters"], seed=7)
+    tillwatch("fit", "classifier", customers=customers, model=models["classifier"])
+    tillwatch("fit", "detector", customers=customers, model=models["detector"], trees=5)
+    clusters, tried = CustomerClusters.load(spark, models["clusters"]), read_report(spark, models["clusters"], "tried")
+    assert (clusters.count, clusters.seed) == (tried.orderBy(F.desc("silhouette")).first().k, 7)
+    assert sorted(column(tried, "k")) == [5, 6]
+
+    places = dict(output=tmp_path / "scored", collections=tmp_path, database="shop")
+    for count in (9, 4):
+        tillwatch("score", export=write_csv(tmp_path / "new.csv", population(count)), **models, **places)
+    scored = SnapshotTable(spark, str(tmp_path / "scored")).read()
+    assert len(MaxAbsScaler(inputCol="scaled_features", outputCol="rescaled").fit(scored).maxAbs) == 10
+    assert scored.count() == SnapshotTable(spark, str(tmp_path / "shop" / "scored_customers")).read().count() == 4
+
+
+def test_files_with_different_headers_load_into_one_table(spark, tmp_path):
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "a.csv").write_text('id,"a.b, c",,id,line_no\n1,"x, ""y""",lost,lost,true,lost\n\n2\n')
+    (tmp_path / "export" / "b.csv").write_text(f"ID,line_no,id\r\n1e3,FALSE,{2**31}\r\n")
+    tillwatch("load", export=tmp_path / "export", output=tmp_path / "table")
+    table = SnapshotTable(spark, str(tmp_path / "table")).read()
+    assert table.dtypes[2:] == [("ID", "double"), ("id_", "bigint"), ("a.b, c", "string"), ("line_no_", "boolean")]
+    values = listed_values(table).drop("file_id", "inferred_type").collect()
+    listed = [[value for value in row if value is not None] for row in values]
+    first_file = [(2, "id", 1), (2, "a.b, c", 'x, "y"'), (2, "line_no", True), (4, "id", 2)]
+    assert_same_rows(listed, [*first_file, (2, "ID", 1000.0), (2, "line_no", False), (2, "id", 2**31)])

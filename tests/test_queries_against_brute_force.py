@@ -395,3 +395,38 @@ class TestAnomalies:
         assert_same_records(streamed, backfilled, [*POSITION, "customer_id", "anomaly_score", "anomaly"])
         assert set(streamed.threshold) == set(result("anomaly_scores").threshold)
         assert_like_another_forest(backfilled.anomaly_score, brute.usable(customers), backfilled)
+
+
+def test_the_chosen_segments_are_the_elbow_fit_with_the_best_silhouette(result, customers):
+    chosen = result("choose_customer_segments")
+    scaled = brute.segment_points(chosen) / brute.segment_points(customers).std(axis=0, ddof=1)
+    labels = {
+        k: brute.squared_distances(scaled, fit.sort_values("cluster")[CENTER].to_numpy()).argmin(axis=1)
+        for k, fit in result("kmeans_elbow").groupby("k")
+    }
+    silhouettes = {k: brute.silhouette(scaled, nearest) for k, nearest in labels.items()}
+    best = max(silhouettes, key=silhouettes.get)
+    assert len(chosen) == len(brute.segment_points(customers)) and set(chosen.k) == {best}
+    assert_array_equal(chosen.cluster, labels[best])
+    assert_allclose(chosen.silhouette, silhouettes[best], rtol=1e-6)
+
+
+def test_each_model_scores_exactly_the_exported_records_that_it_can_take(result, customers, exported, centers):
+    scored = result("score_customer_export")
+    assert_same_rows(scored[FIELDS].itertuples(index=False), exported.itertuples(index=False))
+
+    clustered = scored.dropna(subset="cluster")
+    scaled = brute.segment_points(clustered) / brute.segment_points(customers).std(axis=0, ddof=1)
+    assert len(clustered) == len(brute.segment_points(exported))
+    assert_array_equal(clustered.cluster, brute.squared_distances(scaled, centers).argmin(axis=1))
+
+    classified = scored.dropna(subset="predicted_level")
+    odds = np.exp(classified[["raw_satisfied", "raw_neutral", "raw_unsatisfied"]].to_numpy())
+    assert list(classified.index) == list(brute.usable(scored[FIELDS].assign(satisfaction_level="")).index)
+    assert_allclose(classified[PROBABILITIES], odds / odds.sum(axis=1, keepdims=True))
+    assert_allclose(classified[PROBABILITIES], brute.likeliest_probabilities(labelled(customers), classified), atol=0.01)
+
+    screened = scored.dropna(subset="scaled_features")
+    assert list(screened.index) == list(scored.anomaly.dropna().index) == list(brute.usable(scored[FIELDS]).index)
+    assert_allclose(screened.anomaly_score, brute.walk_nodes(result("forest_fit"), np.stack(screened.scaled_features)))
+    assert (screened.anomaly == -1).sum() == len(result("anomalous_customers"))

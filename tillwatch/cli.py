@@ -5,27 +5,31 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.rules import CHURN_RULE, ChurnRule
 from tillwatch.jobs.anomalies import backfill_scores, screen_export, train_detector
 from tillwatch.jobs.dashboard import refresh_dashboard
-from tillwatch.jobs.ingest import ingest_export
+from tillwatch.jobs.ingest import ingest_export, load_by_header
 from tillwatch.jobs.publish import publish_export
 from tillwatch.jobs.repair import repair_logs
 from tillwatch.jobs.report import write_report
+from tillwatch.jobs.scoring import ModelPaths, score_export
+from tillwatch.jobs.segmentation import choose_segments
 from tillwatch.jobs.watchlist import merge_alerts
 from tillwatch.jobs.workflow import run_workflow
-from tillwatch.models.clusters import CustomerClusters
+from tillwatch.models.clusters import ELBOW_COUNTS, CustomerClusters
 from tillwatch.models.detector import AnomalyDetector
 from tillwatch.models.features import FeatureModel
 from tillwatch.models.satisfaction import SatisfactionClassifier, labelled_rows
+from tillwatch.models.settings import DEFAULT_SETTINGS, ModelSettings
 from tillwatch.operators.cleaning import usable_rows
 from tillwatch.plans.catalog import named_queries
 from tillwatch.schema import AT_RISK_LOG, RECORD
 from tillwatch.session import build_session
-from tillwatch.sources.collections import COLLECTIONS, LogTables, open_store, stream_log
+from tillwatch.sources.collections import COLLECTIONS, CollectionStore, LogTables, open_store, stream_log
 from tillwatch.sources.console import print_table
 from tillwatch.sources.storage import SnapshotTable
 from tillwatch.sources.topics import Topic, open_topic
@@ -40,10 +44,10 @@ from tillwatch.streaming.running import StreamRun, wait_for
 COLLECTIONS_BY_NAME = {collection.name: collection for collection in COLLECTIONS}
 
 FITTERS = {
-    "features": lambda customers: FeatureModel.fit(usable_rows(customers)),
-    "clusters": CustomerClusters.fit,
-    "classifier": lambda customers: SatisfactionClassifier.fit(labelled_rows(customers)),
-    "detector": AnomalyDetector.fit,
+    "features": lambda customers, _: FeatureModel.fit(usable_rows(customers)),
+    "clusters": lambda customers, chosen: CustomerClusters.fit(customers, chosen.clusters, chosen.seed),
+    "classifier": lambda customers, _: SatisfactionClassifier.fit(labelled_rows(customers)),
+    "detector": lambda customers, chosen: AnomalyDetector.fit(customers, chosen.forest, chosen.contamination),
 }
 
 SCORERS = {
@@ -69,6 +73,12 @@ def takes(flag: str, description: str, **details) -> Option:
     return flag, {"help": description, **details}
 
 
+def setting(name: str, description: str) -> Option:
+    """The option for one of the ``ModelSettings``."""
+    usual = getattr(DEFAULT_SETTINGS, name)
+    return takes(f"--{name.replace('_', '-')}", f"{description} (default {usual})", type=type(usual), default=usual)
+
+
 def command(*options: Option) -> Callable[[Job], Job]:
     """Register a job as the subcommand of its name, described by its docstring."""
 
@@ -86,6 +96,8 @@ DATA = needs("--data", "folder of <table>.parquet tables")
 EXPORT = needs("--export", "CSV file or folder, or a .parquet table of export lines")
 TOPIC = needs("--topic", "kafka://host:port/name, or a folder")
 STORE = needs("--collections", "mongodb://host:port/database, or a folder")
+DATABASE = takes("--database", "database of the collections, in place of one in their address")
+CUSTOMERS = needs("--customers", "Parquet table of records")
 MODEL = needs("--model", "folder of the saved model")
 OUTPUT = needs("--output", "folder for the result")
 CHECKPOINT = needs("--checkpoint", "folder for the stream's position and state")
@@ -105,6 +117,10 @@ ALERTS = (
     takes("--output", "table to store the alerts in"),
     takes("--table-only", "store the alerts without printing them", action="store_true"),
 )
+CLUSTERS = setting("clusters", "number of k-means clusters")
+FOREST = setting("trees", "trees of the isolation forest"), setting("contamination", "share of training rows to flag")
+TRAIN_SHARE = setting("train_share", "share of the records to train on")
+SEED = setting("seed", "seed of splits, clusters and forests")
 RULE = (
     takes("--quiet-days", "days without a purchase that are still safe", type=int, default=CHURN_RULE.quiet_days),
     takes("--level", "satisfaction level that is at risk", default=CHURN_RULE.level),
@@ -125,38 +141,45 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 @command(EXPORT, OUTPUT)
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load an export's new files into a typed table."""
+    """Load an export's new and changed files into a typed table."""
     ingest_export(spark, args.export, args.output)
 
 
+@command(EXPORT, OUTPUT)
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Replace a table with any CSV files, taking columns from their headers and types from their values."""
+    load_by_header(spark, args.export, args.output).printSchema()
+
+
 @command(EXPORT, TOPIC)
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Replay an export onto the topic."""
     publish_export(args.export, open_topic(spark, args.topic))
 
 
-@command(EXPORT, OUTPUT)
+@command(EXPORT, OUTPUT, CLUSTERS, *FOREST, TRAIN_SHARE, SEED)
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write the full batch analysis of an export."""
-    print_table(write_report(spark, args.export, args.output))
+    print_table(write_report(spark, args.export, args.output, _settings(args)))
 
 
 @command(
     STORE,
+    DATABASE,
     OUTPUT,
     takes("--only", "refresh just this collection's chart", choices=COLLECTIONS_BY_NAME),
     takes("--log-tables", "the folder holds plainly appended <name>_log.parquet tables", action="store_true"),
 )
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the charts' datasets from the collections."""
-    source = LogTables(spark, args.collections) if args.log_tables else open_store(spark, args.collections)
+    source = LogTables(spark, args.collections) if args.log_tables else _store(spark, args)
     refresh_dashboard(source, args.output, [COLLECTIONS_BY_NAME[args.only]] if args.only else COLLECTIONS)
 
 
-@command(EXPORT, TOPIC, STORE, CHECKPOINT, OUTPUT)
+@command(EXPORT, TOPIC, STORE, DATABASE, CHECKPOINT, OUTPUT)
 def workflow(spark: SparkSession, args: Namespace) -> None:
     """Take an export through the topic and the collections to the charts."""
-    topic, store = open_topic(spark, args.topic), open_store(spark, args.collections)
+    topic, store = open_topic(spark, args.topic), _store(spark, args)
     run_workflow(args.export, topic, store, args.checkpoint, args.output)
 
 
@@ -173,19 +196,35 @@ def watchlist(spark: SparkSession, args: Namespace) -> None:
     merge_alerts(spark.read.schema(AT_RISK_LOG).parquet(args.alerts), args.output)
 
 
-@command(takes("kind", "the model", choices=FITTERS), needs("--customers", "Parquet table of records"), MODEL)
+@command(takes("kind", "the model", choices=FITTERS), CUSTOMERS, MODEL, CLUSTERS, *FOREST, SEED)
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit a model on a whole customer table and save it."""
-    customers = spark.read.schema(RECORD).parquet(args.customers)
-    if customers.isEmpty():
-        raise SystemExit(f"{args.customers} has no rows, so the model at {args.model} is left as it is.")
-    FITTERS[args.kind](customers).save(spark, args.model)
+    FITTERS[args.kind](_customers(spark, args), _settings(args)).save(spark, args.model)
+
 
+@command(CUSTOMERS, OUTPUT, takes("--counts", "numbers of clusters to try (default 2 to 10)", type=int, nargs="+"), SEED)
+def segment(spark: SparkSession, args: Namespace) -> None:
+    """Choose the number of clusters by silhouette, save that model and label the customers."""
+    choose_segments(_customers(spark, args), args.output, args.counts or ELBOW_COUNTS, args.seed)
 
-@command(EXPORT, MODEL, takes("--output", "folder for the held-out anomaly map"))
+
+@command(
+    EXPORT,
+    *[needs(f"--{name}", f"folder of the saved {name}") for name in ModelPaths._fields],
+    OUTPUT,
+    takes("--collections", "MongoDB server or folder to publish the scored records to"),
+    DATABASE,
+)
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Store each record of an export with its cluster, class scores, feature vector and anomaly flag."""
+    models = ModelPaths(args.clusters, args.classifier, args.detector)
+    score_export(spark, args.export, models, args.output, _store(spark, args) if args.collections else None)
+
+
+@command(EXPORT, MODEL, takes("--output", "folder for the held-out anomaly map"), *FOREST, TRAIN_SHARE, SEED)
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train the anomaly detector on an export, check it on held-out records and save it."""
-    train_detector(spark, args.export, args.model, args.output)
+    train_detector(spark, args.export, args.model, args.output, _settings(args))
 
 
 @command(EXPORT, MODEL, OUTPUT)
@@ -214,10 +253,10 @@ def stream_anomaly_alerts(spark: SparkSession, args: Namespace) -> None:
     wait_for(start_anomaly_alerts(_topic(spark, args), args.model, sink, _run(args), args.scores))
 
 
-@command(*TOPIC_STREAM, STORE)
+@command(*TOPIC_STREAM, STORE, DATABASE)
 def stream_collections(spark: SparkSession, args: Namespace) -> None:
     """Feed the dashboard's three collections."""
-    wait_for(*start_collection_writers(_topic(spark, args), open_store(spark, args.collections), _run(args)))
+    wait_for(*start_collection_writers(_topic(spark, args), _store(spark, args), _run(args)))
 
 
 @command(*TOPIC_STREAM, OUTPUT, takes("--history", "Parquet table of records to start the totals from"))
@@ -281,6 +320,21 @@ def stream_adapt(spark: SparkSession, args: Namespace) -> None:
     wait_for(start_detector_updates(topic, args.model, args.output, run, args.trees, args.messages))
 
 
+def _settings(args: Namespace) -> ModelSettings:
+    return ModelSettings(**{field.name: getattr(args, field.name, field.default) for field in fields(ModelSettings)})
+
+
+def _customers(spark: SparkSession, args: Namespace) -> DataFrame:
+    customers = spark.read.schema(RECORD).parquet(args.customers)
+    if customers.isEmpty():
+        raise SystemExit(f"{args.customers} has no rows, so any saved model is left as it is.")
+    return customers
+
+
+def _store(spark: SparkSession, args: Namespace) -> CollectionStore:
+    return open_store(spark, args.collections, args.database)
+
+
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     return open_topic(spark, args.topic, args.starting_offsets, args.batch_size)
 

@@ -35,7 +35,7 @@ def split_line(line: Column, names: Sequence[str]) -> Column:
 
     Its ``RAGGED`` field is non-null when the line has more or fewer fields than there are names.
     """
-    body = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    body = _without_line_end(line)
     surplus = rf'(?s)\A((?:(?:"[^"]*+"|[^,"]++)*+,){{{len(names)}}}).*'
     parsable = F.when(F.octet_length(line) < PARSER_FIELD_LIMIT, body).otherwise(
         F.regexp_replace(body, surplus, "$1")
@@ -44,6 +44,19 @@ def split_line(line: Column, names: Sequence[str]) -> Column:
     return F.from_csv(parsable, schema, {"escape": '"', "columnNameOfCorruptRecord": RAGGED})
 
 
+def all_fields(line: Column) -> Column:
+    """An array of the line's fields as text, however many there are; null where empty."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    body = _without_line_end(line)
+    quoted = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(r'("(?:[^"]++|"")*+"|[^,]*+),'))
+    fields = F.when(line.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(body, ",", -1))
+    return F.transform(fields, lambda field: F.when(field != "", field))
+
+
 def typed_field(text: Column, type_name: str) -> Column:
     """The field as a value of the named type, or null where the text does not fit it."""
     if type_name == "string":
@@ -61,3 +74,7 @@ def narrowest_type(text: Column) -> Column:
         .when(text.rlike(BOOLEAN_TEXT), "boolean")
         .when(text.isNotNull(), "string")
     )
+
+
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -14,10 +14,11 @@ from pyspark.sql.types import BooleanType, DecimalType, LongType
 
 from tillwatch.operators.changes import latest_per_group
 from tillwatch.operators.exports import HEADER_LINE, parse_export
+from tillwatch.operators.headers import table_by_header
 from tillwatch.runtime import broadcast_if_small
 from tillwatch.schema import EXPORT_LINE, RECORD, RECORD_FIELDS, struct_of
 from tillwatch.sources.exports import read_export_lines
-from tillwatch.sources.storage import BatchLog
+from tillwatch.sources.storage import BatchLog, SnapshotTable
 
 LOADED_RECORD = struct_of(EXPORT_LINE, RECORD, malformed=BooleanType())
 LOADED_FILE = struct_of(file_id=LongType(), checksum=DecimalType(38))
@@ -63,6 +64,11 @@ def read_ingested(spark: SparkSession, table: str) -> IngestedTables:
     )
 
 
+def load_by_header(spark: SparkSession, export: str, table: str) -> DataFrame:
+    """Replace ``table`` with the export, typed by its own headers and values instead of the record schema."""
+    return SnapshotTable(spark, table).replace(table_by_header(read_export_lines(spark, export)))
+
+
 def _logs(spark: SparkSession, table: str) -> list[BatchLog]:
     return [BatchLog(spark, f"{table}/{name}") for name in ("records", "malformed_lines", "files")]
 

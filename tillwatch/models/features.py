@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.models.categories import CategoryCodes, index_name
@@ -81,6 +82,10 @@ class FeatureModel(SavedModel):
         scaled = self.scaling.transform(self.codes.encode(rows), self.scaled_names)
         return scaled.drop(*map(index_name, self.codes.vocabularies))
 
+    def vector(self) -> Column:
+        """The scaled features of transformed rows as one vector, which Spark ML's estimators accept."""
+        return array_to_vector(F.array(*self.scaled_names))
+
     def describe(self, rows: DataFrame) -> DataFrame:
         """Per feature: its position and fitted deviation, and the range to which it scales ``rows``."""
         ranges = [

@@ -22,6 +22,7 @@ from tillwatch.sources.filesystem import Location
 LABEL, PREDICTION = "satisfaction_level", "predicted_level"
 PREDICTORS = tuple(feature for feature in MODEL_FEATURES if feature != LABEL)
 PROBABILITIES = tuple(f"p_{level.lower()}" for level in LEVELS)
+RAW_SCORES = tuple(f"raw_{level.lower()}" for level in LEVELS)
 
 MAX_ITERATIONS = 100
 # Tighter than Spark's default, which leaves visible errors in the probabilities of very high spenders.
@@ -57,11 +58,15 @@ class SatisfactionClassifier(SavedModel):
             terms[:, -1] = np.nan_to_num(fitted.interceptVector.toArray(), posinf=MAX_INTERCEPT)
         return cls(features, dict(zip(LEVELS, terms.tolist())))
 
-    def predict(self, records: DataFrame) -> DataFrame:
-        """The rows of a table or stream with usable predictors, their probabilities and likeliest level."""
+    def predict(self, records: DataFrame, raw_scores: bool = False) -> DataFrame:
+        """The rows of a table or stream with usable predictors, their probabilities and likeliest level.
+
+        ``raw_scores`` adds each level's linear score, of which the probabilities are the softmax.
+        """
+        kept = [*records.columns, *(RAW_SCORES if raw_scores else ())]
         probabilities = [F.exp(_log_probability(level)).alias(name) for level, name in zip(LEVELS, PROBABILITIES)]
         likeliest = F.coalesce(*[F.when(F.col(_score(level)) == F.col("_top"), level) for level in LEVELS])
-        return self._with_scores(records).select(*records.columns, *probabilities, likeliest.alias(PREDICTION))
+        return self._with_scores(records).select(*kept, *probabilities, likeliest.alias(PREDICTION))
 
     def predict_unlabelled(self, records: DataFrame, rule: ChurnRule = CHURN_RULE) -> DataFrame:
         """Predictions for the rows without a label, and whether the predicted level puts them at risk."""
@@ -102,7 +107,7 @@ class SatisfactionClassifier(SavedModel):
 
 
 def _score(level: str) -> str:
-    return f"_score_{level}"
+    return RAW_SCORES[LEVELS.index(level)]
 
 
 def _log_probability(level: str) -> Column:

@@ -26,7 +26,7 @@ def parse_export(lines: DataFrame) -> DataFrame:
     An empty, absent or mistyped field is null and leaves the others alone. ``malformed`` marks lines with
     a mistyped field or the wrong number of fields.
     """
-    split = lines.filter(_is_record()).select("*", once_per_row(_text_fields()).alias("_text"))
+    split = lines.filter(is_record()).select("*", once_per_row(_text_fields()).alias("_text"))
     values = [
         typed_field(F.col(f"_text.{field.name}"), field.dataType.simpleString()).alias(field.name)
         for field in RECORD
@@ -46,7 +46,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 
     Headers and blank lines stay in as lines without values, so a file without records is still listed.
     """
-    split = lines.select("file_id", once_per_row(F.when(_is_record(), _text_fields())).alias("_text"))
+    split = lines.select("file_id", once_per_row(F.when(is_record(), _text_fields())).alias("_text"))
     texts = F.array(*[f"_text.{name}" for name in RECORD_FIELDS])
     fitting = (
         split.select("file_id", F.posexplode(texts).alias("index", "text"))
@@ -73,7 +73,8 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _is_record() -> Column:
+def is_record() -> Column:
+    """True for a line that is neither a header nor blank."""
     return (F.col("line_no") != HEADER_LINE) & ~is_blank(F.col("line_text"))
 
 

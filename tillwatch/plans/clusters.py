@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.jobs.segmentation import choose_segments
 from tillwatch.models.clusters import (
     SCALED_FEATURES,
     SEGMENT_FEATURES,
@@ -68,6 +69,11 @@ def kmeans_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.silhouettes(points.cluster_each([3, 4]))
 
 
+def choose_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's cluster among as many, from two to ten, as give the best silhouette. The model is saved."""
+    return choose_segments(read_customers(spark, data_dir), work_folder(spark, "segments"))
+
+
 def tier_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the membership tiers separate customers: the baseline that learnt clusters should beat."""
     return silhouette_of_tiers(read_customers(spark, data_dir))

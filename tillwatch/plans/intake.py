@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.jobs.ingest import ingest_export
+from tillwatch.jobs.ingest import ingest_export, load_by_header
 from tillwatch.jobs.publish import publish_export
 from tillwatch.operators.exports import infer_field_types
+from tillwatch.operators.headers import listed_values
 from tillwatch.operators.messages import CLEAN, decode_records
 from tillwatch.plans import sql_parts as sql
 from tillwatch.plans.inputs import export_location, message_topic
@@ -58,6 +59,36 @@ INFER_EXPORT_SCHEMA_SQL = f"WITH {sql.EXPORTED} " + sql.union_all(
 )
 
 
+def load_export_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV export by its own headers and inferred types, and list every value of the stored table."""
+    return listed_values(load_by_header(spark, export_location(data_dir), work_folder(spark, "by-header")))
+
+
+LOAD_EXPORT_BY_HEADER_SQL = f"""
+WITH {sql.SPLIT_LINES},
+placed AS (SELECT file_id, line_no, unnest(fields) AS text, generate_subscripts(fields, 1) AS place FROM all_lines),
+named AS (SELECT file_id, text AS column_name, min(place) AS place FROM placed WHERE line_no = 1 GROUP BY ALL),
+typed AS (
+    SELECT file_id, line_no, column_name, text,
+           CASE count(*) OVER same_column
+                WHEN count({sql.csv_value("text", "INTEGER")}) OVER same_column THEN 'int'
+                WHEN count({sql.csv_value("text", "BIGINT")}) OVER same_column THEN 'bigint'
+                WHEN count({sql.csv_value("text", "DOUBLE")}) OVER same_column THEN 'double'
+                WHEN count({sql.csv_value("text", "BOOLEAN")}) OVER same_column THEN 'boolean'
+                ELSE 'string' END AS inferred_type
+    FROM placed JOIN named USING (file_id, place)
+    WHERE line_no <> 1 AND text IS NOT NULL AND column_name IS NOT NULL
+    WINDOW same_column AS (PARTITION BY column_name)
+)
+SELECT * EXCLUDE (text),
+       CASE WHEN inferred_type IN ('int', 'bigint') THEN text::BIGINT END AS integer_value,
+       CASE WHEN inferred_type = 'double' THEN text::DOUBLE END AS double_value,
+       CASE WHEN inferred_type = 'boolean' THEN text::BOOLEAN END AS boolean_value,
+       CASE WHEN inferred_type = 'string' THEN text END AS text_value
+FROM typed
+"""
+
+
 def publish_customer_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the CSV export onto a topic, and read each message back beside the record that it holds."""
     topic = FolderTopic(spark, work_folder(spark, "topic"))

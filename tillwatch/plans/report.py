@@ -5,10 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.report import write_report
+from tillwatch.jobs.scoring import ModelPaths, score_export
+from tillwatch.models.clusters import CustomerClusters
+from tillwatch.models.detector import AnomalyDetector
+from tillwatch.models.satisfaction import SatisfactionClassifier, labelled_rows
 from tillwatch.plans.inputs import export_location
-from tillwatch.runtime import work_folder
+from tillwatch.runtime import side_by_side, work_folder
+from tillwatch.sources.collections import open_store
+from tillwatch.sources.tables import read_customers
 
 
 def behavior_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile, segment, cluster, classify and screen the CSV export, and return the report's summary."""
     return write_report(spark, export_location(data_dir), work_folder(spark, "report"))
+
+
+def score_customer_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the CSV export with the verdicts of the customer table's three saved models."""
+    customers, work = read_customers(spark, data_dir), work_folder(spark, "scored-export")
+    models = ModelPaths(*[f"{work}/{name}" for name in ModelPaths._fields])
+    side_by_side(
+        spark,
+        lambda: CustomerClusters.fit(customers).save(spark, models.clusters),
+        lambda: SatisfactionClassifier.fit(labelled_rows(customers)).save(spark, models.classifier),
+        lambda: AnomalyDetector.fit(customers).save(spark, models.detector),
+    )
+    return score_export(spark, export_location(data_dir), models, f"{work}/scored", open_store(spark, work, "shop"))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.rules import LEVELS
+from tillwatch.functions.rules import LEVELS, age_group
 from tillwatch.models.satisfaction import LABEL, PREDICTION, PREDICTORS, SatisfactionClassifier, labelled_rows
+from tillwatch.operators.association import associations
 from tillwatch.operators.evaluation import accuracy, class_metrics, confusion_matrix
 from tillwatch.operators.reshaping import stack
 from tillwatch.operators.sampling import held_out_rows, training_rows, with_split
+from tillwatch.plans import sql_parts as sql
 from tillwatch.plans.inputs import message_topic
 from tillwatch.runtime import concurrently, work_folder
 from tillwatch.sources.tables import read_customers
@@ -19,6 +21,36 @@ from tillwatch.streaming.scoring import start_satisfaction_prediction
 FEATURE_SETS = {"without_label": PREDICTORS, "with_label": (*PREDICTORS, LABEL)}
 
 
+def satisfaction_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether satisfaction depends on tier, gender, age, city or discounts, and which groups stand out."""
+    factors = {name: F.col(name) for name in ("membership_type", "gender", "city", "discount_applied")}
+    return associations(read_customers(spark, data_dir), factors | {"age_group": age_group()}, LABEL, LEVELS)
+
+
+SATISFACTION_ASSOCIATION_SQL = f"""
+WITH crossed AS (
+    SELECT unnest(['membership_type', 'gender', 'age_group', 'city', 'discount_applied']) AS factor,
+           unnest([membership_type, gender, {sql.AGE_GROUP}, city, discount_applied::VARCHAR]) AS factor_value,
+           satisfaction_level
+    FROM customer_records WHERE satisfaction_level IN ('Satisfied', 'Neutral', 'Unsatisfied')
+),
+cells AS (
+    SELECT *, value_rows * level_rows / n AS expected_count,
+           (SELECT count(*) FROM crossed c WHERE c.factor = a.factor AND c.satisfaction_level = b.satisfaction_level
+                                             AND c.factor_value IS NOT DISTINCT FROM a.factor_value) AS row_count
+    FROM (SELECT factor, factor_value, count(*) AS value_rows, count(*) OVER (PARTITION BY factor) AS v
+          FROM crossed GROUP BY factor, factor_value) a
+    JOIN (SELECT factor, satisfaction_level, count(*) AS level_rows, count(*) OVER (PARTITION BY factor) AS l,
+                 sum(count(*)) OVER (PARTITION BY factor) AS n
+          FROM crossed GROUP BY factor, satisfaction_level) b USING (factor)
+)
+SELECT factor, factor_value, satisfaction_level, row_count, row_count / value_rows AS share_of_value, expected_count,
+       sum((row_count - expected_count) ** 2 / expected_count) OVER (PARTITION BY factor) AS chi_square,
+       (v - 1) * (l - 1) AS degrees_of_freedom, sqrt(chi_square / nullif(n * (least(v, l) - 1), 0)) AS cramers_v
+FROM cells
+"""
+
+
 def satisfaction_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier on all labelled customers, and publish its coefficients."""
     labelled = _labelled(spark, data_dir)

@@ -85,16 +85,20 @@ _CSV_VALUES = [
     for position, (name, kind) in enumerate(FIELD_TYPES.items(), start=1)
 ]
 
-# Defines ``exported``: per record line, its ``file_id``, its ``fields`` as text and the record fields.
-EXPORTED = rf"""
-split_lines AS (
-    SELECT file_id, list_transform(
+# Defines ``all_lines``: per header or record line, its ``file_id``, ``line_no`` and ``fields`` as text.
+SPLIT_LINES = r"""
+all_lines AS (
+    SELECT file_id, line_no, list_transform(
         regexp_extract_all(regexp_replace(line_text, '\r$', '') || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
         lambda f: nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
     ) AS fields
     FROM export_lines
-    WHERE line_no <> 1 AND regexp_matches(line_text, '[^\s\v\pZ]')
-),
+    WHERE line_no = 1 OR regexp_matches(line_text, '[^\s\v\pZ]')
+)"""
+
+# Defines ``exported``: per record line, its ``file_id``, its ``fields`` as text and the record fields.
+EXPORTED = f"""{SPLIT_LINES},
+split_lines AS (SELECT file_id, fields FROM all_lines WHERE line_no <> 1),
 exported AS (SELECT file_id, fields, {", ".join(_CSV_VALUES)} FROM split_lines)"""
 
 # Defines ``training``, the usable customer rows, and the ``codes`` of their categories.

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.schema import AT_RISK_LOG, CITY_KEY, CITY_LOG, MESSAGE_KEY, SEGMENT_KEY, SEGMENT_LOG
-from tillwatch.sources.storage import BatchLog
+from tillwatch.sources.storage import BatchLog, SnapshotTable
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.topics import FILES_PER_BATCH, stream_folder
 
@@ -51,6 +52,9 @@ class CollectionStore(CollectionSource, Protocol):
     def is_empty(self, collection: Collection) -> bool:
         """Whether no batch has been added yet."""
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole contents of a further collection."""
+
 
 @dataclass(frozen=True)
 class FolderStore:
@@ -71,17 +75,21 @@ class FolderStore:
     def is_empty(self, collection: Collection) -> bool:
         return self.log(collection).is_empty()
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        SnapshotTable(self.spark, f"{self.path}/{name}").replace(rows)
+
 
 @dataclass(frozen=True)
 class MongoStore:
-    """The collections of the MongoDB database that ``uri`` names. Needs the MongoDB Spark connector."""
+    """The collections of a ``database`` on the server at ``uri``. Needs the MongoDB Spark connector."""
 
     spark: SparkSession
     uri: str = field(repr=False)
+    database: str
 
     def read(self, collection: Collection) -> DataFrame:
         reader = self.spark.read.format("mongodb").schema(collection.schema)
-        return reader.options(**self._options(collection)).load()
+        return reader.options(**self._options(collection.name)).load()
 
     def append(self, collection: Collection, batch: DataFrame, batch_id: int) -> None:
         # Documents are upserted by an id derived from the row, so retried tasks and batches add nothing.
@@ -90,13 +98,16 @@ class MongoStore:
             "_id", F.sha2(F.to_json(identity), 256)
         )
         writer = documents.write.format("mongodb").mode("append")
-        writer.options(**self._options(collection), operationType="replace", upsertDocument=True).save()
+        writer.options(**self._options(collection.name), operationType="replace", upsertDocument=True).save()
 
     def is_empty(self, collection: Collection) -> bool:
         return self.read(collection).isEmpty()
 
-    def _options(self, collection: Collection) -> dict[str, str]:
-        return {"connection.uri": self.uri, "collection": collection.name}
+    def replace(self, name: str, rows: DataFrame) -> None:
+        rows.write.format("mongodb").mode("overwrite").options(**self._options(name)).save()
+
+    def _options(self, name: str) -> dict[str, str]:
+        return {"connection.uri": self.uri, "database": self.database, "collection": name}
 
 
 @dataclass(frozen=True)
@@ -112,9 +123,16 @@ class LogTables:
         return log if collection.keys else log.distinct()
 
 
-def open_store(spark: SparkSession, address: str) -> CollectionStore:
-    """The collections at ``mongodb://host:port/database``, or in the folder at any other address."""
-    return MongoStore(spark, address) if address.startswith(MONGO_SCHEMES) else FolderStore(spark, address)
+def open_store(spark: SparkSession, address: str, database: str | None = None) -> CollectionStore:
+    """The collections at ``mongodb://host:port/database``, or in the folder at any other address.
+
+    A given ``database`` takes the place of the one in the address, or names a folder within the folder.
+    """
+    if not address.startswith(MONGO_SCHEMES):
+        return FolderStore(spark, f"{address}/{database}" if database else address)
+    if not (database := database or urlsplit(address).path.strip("/")):
+        raise ValueError("Name the MongoDB database, in the address or on its own.")
+    return MongoStore(spark, address, database)
 
 
 def stream_log(
