@@ -41,7 +41,7 @@ class CnnSettings:
     steps: int = 300
     batch_size: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.1
+    embedding_rate: float = 1.0
     weight_decay: float = 1e-3
     seed: int = 42
 
@@ -165,6 +165,8 @@ class _Trainer:
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 weight -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            # Length may discount the maxima, but must not make a very long text suspect by itself.
+            network.head[-1] = min(network.head[-1], 0)
 
     def _learn(self, slots: np.ndarray, associations: np.ndarray, label: int, weight: float) -> list[np.ndarray]:
         """Step the embeddings of one text, and return its gradients for the other weights."""
