@@ -114,6 +114,20 @@ def summarize_chatml(formatted: DataFrame) -> DataFrame:
     return map_partitions(ordered, summaries, _SUMMARY)
 
 
+CHAT_SUMMARY_SQL = """
+SELECT conv_id, count(*) AS n_turns,
+       sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text)) AS turns_sha256,
+       sum(length(answer))::BIGINT AS loss_chars,
+       sha256(string_agg(answer, '' ORDER BY turn NULLS LAST, role, text)) AS loss_sha256
+FROM (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text,
+           coalesce(CASE WHEN role = 'assistant' THEN text END, '') AS answer
+    FROM conversations WHERE conv_id IS NOT NULL
+)
+GROUP BY conv_id
+"""
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for part in text_slices(batches) for row in part.to_pylist())
 
