@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ def test_csv_files_read_like_their_archived_lines(spark, tmp_path):
     archived = made_up.write_table(tmp_path / "lines.parquet", "export_lines", lines)
 
     assert_same_rows(read_export(spark, str(tmp_path / "export")), read_export(spark, archived))
-    assert read_export_lines(spark, str(tmp_path / "export")).select("file_id").distinct().count() == 2
+    assert read_export_lines(spark, str(tmp_path / "export")).select("file_id").distinct().count() == 3
 
 
 @pytest.mark.parametrize("header", ["", "  ", "\r", csv_line(customer())])

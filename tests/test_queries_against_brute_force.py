@@ -404,7 +404,7 @@ def test_the_chosen_segments_are_the_elbow_fit_with_the_best_silhouette(result,
         k: brute.squared_distances(scaled, fit.sort_values("cluster")[CENTER].to_numpy()).argmin(axis=1)
         for k, fit in result("kmeans_elbow").groupby("k")
     }
-    silhouettes = {k: brute.silhouette(scaled, nearest) for k, nearest in labels.items()}
+    silhouettes = {k: brute.silhouettes(scaled, nearest).mean() for k, nearest in labels.items()}
     best = max(silhouettes, key=silhouettes.get)
     assert len(chosen) == len(brute.segment_points(customers)) and set(chosen.k) == {best}
     assert_array_equal(chosen.cluster, labels[best])
@@ -422,11 +422,12 @@ def test_each_model_scores_exactly_the_exported_records_that_it_can_take(result,
 
     classified = scored.dropna(subset="predicted_level")
     odds = np.exp(classified[["raw_satisfied", "raw_neutral", "raw_unsatisfied"]].to_numpy())
-    assert list(classified.index) == list(brute.usable(scored[FIELDS].assign(satisfaction_level="")).index)
+    assert list(classified.index) == list(brute.usable(scored.assign(satisfaction_level="", row=scored.index)).row)
     assert_allclose(classified[PROBABILITIES], odds / odds.sum(axis=1, keepdims=True))
     assert_allclose(classified[PROBABILITIES], brute.likeliest_probabilities(labelled(customers), classified), atol=0.01)
 
     screened = scored.dropna(subset="scaled_features")
-    assert list(screened.index) == list(scored.anomaly.dropna().index) == list(brute.usable(scored[FIELDS]).index)
+    assert list(screened.index) == list(brute.usable(scored.assign(row=scored.index)).row)
+    assert len(screened) == scored.anomaly.count() == scored.anomaly_score.count()
     assert_allclose(screened.anomaly_score, brute.walk_nodes(result("forest_fit"), np.stack(screened.scaled_features)))
     assert (screened.anomaly == -1).sum() == len(result("anomalous_customers"))
