@@ -65,7 +65,9 @@ def without_repeats(documents: DataFrame, length: int = MIN_REPEAT_BYTES) -> Dat
     rows = one_row_per_id(documents)
     seen = _first_seen(utf8_texts(rows), length, CROWDED_BYTES).toDF("seen_in", "first_seen")
     text = rows["text"].cast("string").cast("binary")
-    kept = F.arrow_udf(_kept_text, "string")(text, _removed_spans(seen["first_seen"], F.length(text), length))
+    # Marked so that a filter on the new text reuses it, instead of getting its own copy of the call.
+    cut = F.arrow_udf(_kept_text, "string").asNondeterministic()
+    kept = cut(text, _removed_spans(seen["first_seen"], F.length(text), length))
     joined = rows.join(seen, rows["doc_id"] == seen["seen_in"], "left")
     return joined.select(F.struct(rows["*"]).withField("text", kept).alias("row")).select("row.*")
 
