@@ -15,10 +15,11 @@ from tillwatch.llm.decontamination import find_benchmark_items
 from tillwatch.llm.host_rules import judge_documents
 from tillwatch.llm.labels import Holdout
 from tillwatch.llm.near_duplicates import near_duplicate_groups
+from tillwatch.llm.packing import pack_pieces
 from tillwatch.llm.quality import score_quality
 from tillwatch.llm.repeats import remove_repeats
 from tillwatch.llm.sharding import assign_shards, group_links
-from tillwatch.llm.stages import pack_documents
+from tillwatch.llm.stages import SEQUENCE_TOKENS, checksummed_pieces
 from tillwatch.llm.toxicity import score_toxicity
 from tillwatch.llm.warc import describe_pages, page_records, parse_records, record_bytes
 from tillwatch.runtime import materialize, work_folder
@@ -113,7 +114,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of at most 4,096 tokens."""
-    return pack_documents(spark, _documents(spark, data_dir), data_dir)
+    return pack_pieces(checksummed_pieces(_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

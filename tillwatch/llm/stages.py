@@ -56,9 +56,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per piece of a document: a checksum of its token ids, and its sequence and offset there."""
+    """One row per piece of a document: its token ``ids``, and its sequence and offset there."""
+    return pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
+
+
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' ``token_pieces`` under the production tokenizer, with ``ids_crc32``."""
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def run_stages(spark: SparkSession, stages: Iterable[tuple[str, Stage]], data_dir: str) -> DataFrame:
