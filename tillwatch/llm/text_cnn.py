@@ -31,7 +31,10 @@ _TYPICAL_WORDS = 256
 
 @dataclass(frozen=True)
 class CnnSettings:
-    """There are ``2^slot_bits`` embeddings, and per width so many ``filters`` that each keep so many ``maxima``."""
+    """There are ``2^slot_bits`` embeddings, and per width so many ``filters`` that each keep so many ``maxima``.
+
+    In the share ``word_dropout`` of the examples only the stems are shown, so that they learn to stand alone.
+    """
 
     slot_bits: int = 18
     dimensions: int = 4
@@ -42,6 +45,7 @@ class CnnSettings:
     batch_size: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 1.0
+    word_dropout: float = 0.1
     weight_decay: float = 1e-3
     seed: int = 42
 
@@ -71,6 +75,8 @@ class TextCnn:
         self.biases = -random.uniform(0, 1, len(widths))
         self.head = np.zeros(settings.maxima * len(widths) + 1)
         self.intercept = np.zeros(1)
+        # The effect of length is not carried beyond the longest text that it was learnt from.
+        self.longest = _TYPICAL_WORDS
 
     @classmethod
     def fit(
@@ -114,7 +120,7 @@ class TextCnn:
             places.append(responses.argmax(axis=1))
             maxima.append(np.maximum(responses[filters, places[-1]] + self.biases, 0))
             responses[filters, places[-1]] = -np.inf
-        return np.append(maxima, np.log(windows / _TYPICAL_WORDS)), np.array(places)
+        return np.append(maxima, np.log(min(windows, self.longest) / _TYPICAL_WORDS)), np.array(places)
 
 
 class _Trainer:
@@ -137,6 +143,7 @@ class _Trainer:
         network.owners[slots] = hashes[by_merit[firsts]]
         network.embeddings[:, 0] = self._association(*self._counts)
         self._slots = [network.slots(features) for features in word_features(texts)]
+        network.longest = max(map(len, self._slots)) + 1
 
     def _association(self, positives: np.ndarray, totals: np.ndarray) -> np.ndarray:
         share = self._labels.mean()
@@ -157,7 +164,10 @@ class _Trainer:
             gradients = [decay * weight for decay, weight in zip(decays, weights)]
             for label, share in enumerate((1 - self._base_rate, self._base_rate)):
                 for text in random.choice(np.flatnonzero(self._labels == label), per_label):
-                    found = self._learn(self._slots[text], unbiased[label], label, share / per_label)
+                    slots = self._slots[text].copy()
+                    if random.random() < settings.word_dropout:
+                        slots[:, 0] = len(network.owners)
+                    found = self._learn(slots, unbiased[label], label, share / per_label)
                     for total, gradient in zip(gradients, found):
                         total += gradient
             rate = settings.learning_rate * min(1, 2 * (1 - step / settings.steps))
