@@ -32,7 +32,8 @@ def components(nodes, links) -> dict:
 
 
 def near_duplicates(texts: dict, width: int = 5, percent: int = 75) -> list[tuple[int, int, int]]:
-    sets = {key: shingles(words(re.sub("[A-Z]", lambda c: c[0].lower(), text or "")), width) for key, text in texts.items()}
+    folded = {key: re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "") for key, text in texts.items()}
+    sets = {key: shingles(words(text), width) for key, text in folded.items()}
 
     def linked(left: set, right: set) -> bool:
         shared = len(left & right)

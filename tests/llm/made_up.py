@@ -6,15 +6,15 @@ from itertools import product
 from tillwatch.runtime import local_frame
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-VOCABULARY = ["".join(parts) for parts in product(["ba", "ké", "lo", "mü", "ni", "ro", "su", "tè", "vi", "zo"], repeat=3)]
+VOCABULARY = ["".join(parts) for parts in product("ba ké lo mü ni ro su tè vi zo".split(), repeat=3)]
 
 # Extra columns named like those that the operators use or return.
-CLASHING = ("count", "row", "label", "score", "size", "kept", "host", "first", "first_seen", "unwanted", "length", "_salt")
+CLASHING = "count row label score size kept host first first_seen unwanted length _salt".split()
 
 
 def prose(words: int, seed: object) -> str:
-    draw = random.Random(str(seed))
-    return "".join(draw.choice(VOCABULARY) + draw.choice([" "] * 12 + [", ", ". ", ".\n"]) for _ in range(words)).strip()
+    draw, gaps = random.Random(str(seed)), [" "] * 12 + [", ", ". ", ".\n"]
+    return "".join(draw.choice(VOCABULARY) + draw.choice(gaps) for _ in range(words)).strip()
 
 
 def edited(text: str, changes: int, seed: object) -> str:

@@ -23,7 +23,8 @@ HTML = {1: None, 2: "", 3: NESTED, 4: "long " * 300_000, -5: NESTED} | dict.from
 def odd_pages(spark):
     urls = [None, "", "http://a.example/é x\r\nWARC-Type: forged\r\n\r\n"]
     rows = [(key, urls[key % 3], html) for key, html in HTML.items()]
-    return local_frame(spark, [*rows, rows[2], (None, None, "no id")], PAGE).selectExpr("*", "1 AS payload", "1 AS sha1")
+    pages = local_frame(spark, [*rows, rows[2], (None, None, "no id")], PAGE)
+    return pages.selectExpr("*", "1 AS payload", "1 AS sha1")
 
 
 def described(pages: dict, min_bytes: int = 0) -> list[tuple]:
@@ -31,7 +32,8 @@ def described(pages: dict, min_bytes: int = 0) -> list[tuple]:
     holders = {payloads[key]: key for key in sorted(payloads)}
 
     def row(key: int, payload: bytes) -> tuple:
-        kind = ("revisit", holders[payload]) if holders[payload] != key and len(payload) >= min_bytes else ("response", None)
+        revisits = holders[payload] != key and len(payload) >= min_bytes
+        kind = ("revisit", holders[payload]) if revisits else ("response", None)
         return key, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
 
     return [row(*page) for page in payloads.items()]
@@ -51,7 +53,8 @@ def test_small_payloads_are_never_revisits_and_records_survive_warc_files(spark,
 
 def test_foreign_records_are_rebuilt_byte_for_byte_with_each_payload_stored_once(spark, tmp_path):
     def record(kind: bytes, block: bytes) -> bytes:
-        return b"WARC/1.0\r\ncontent-type:%b\r\nX-Odd: \xff\r\ncontent-length:  %d\r\n\r\n%b\r\n\r\n" % (kind, len(block), block)
+        header = b"WARC/1.0\r\ncontent-type:%b\r\nX-Odd: \xff\r\ncontent-length:  %d" % (kind, len(block))
+        return b"%b\r\n\r\n%b\r\n\r\n" % (header, block)
 
     image = bytes(range(256))
     originals = [record(b"application/http", b"HTTP/1.0 200 OK\r\nEtag: %d\r\n\r\n%b" % (n, image)) for n in range(300)]

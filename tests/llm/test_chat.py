@@ -14,7 +14,8 @@ from tillwatch.llm.template_syntax import Constant, Name, Output, TemplateError,
 from tillwatch.runtime import local_frame
 
 TURN = "conv_id bigint, turn bigint, role string, text string"
-FRAGMENTS = st.lists(st.sampled_from(["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "assistant", "é"])).map("".join)
+FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "assistant", "é"]
+HOSTILE_TEXT = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def assert_reads_back(turns, **limits) -> None:
@@ -34,7 +35,8 @@ def assert_reads_back(turns, **limits) -> None:
         ("{{ 'yes' if not n == 4 and 'z' not in items else 'no' }} {{ missing is not defined }}", "yes True"),
         ("{% for x in items %}{{ loop.index }}{{ x }}{{ ',' if not loop.last }}{% endfor %}", "1a,2b,3c"),
         ("{% if n < 2 %}low{% elif n < 4 %}middle{% else %}high{% endif %}", "middle"),
-        ("{% set x = 1 %}{% if n %}{% set x = 2 %}{% endif %}{% for n in items %}{% set x = n %}{% endfor %}{{ x }}", "2"),
+        ("{% set x = 1 %}{% if n %}{% set x = 2 %}{% endif %}{{ x }}", "2"),
+        ("{% set x = 1 %}{% for n in items %}{% set x = n %}{% endfor %}{{ x }}", "1"),
         ("{% for n in [7] %}{{ n }}{% endfor %}{{ n }}{% if not n %}{{ 1 // 0 }}{% endif %}", "73"),
         ("a \n{#- it's a comment -#}\n b {{ '}}\\n' }} {{- \"%}\" }}", "ab }}\n%}"),
     ],
@@ -81,7 +83,7 @@ def test_attributes_of_python_objects_cannot_be_reached():
     assert compile_template("{{ text.__class__ }}{{ turn.items }}{{ text['upper'] }}")(text="a", turn={}).text == ""
 
 
-@given(st.lists(st.tuples(FRAGMENTS | st.just("assistant"), FRAGMENTS)))
+@given(st.lists(st.tuples(HOSTILE_TEXT | st.just("assistant"), HOSTILE_TEXT)))
 def test_no_text_can_forge_a_turn_and_the_mask_covers_just_the_assistant(turns):
     text, spans = chatml()(messages=[{"role": role, "content": content} for role, content in turns])
     assert list(read_chatml(text)) == turns and text.count("<|") == 2 * len(turns)

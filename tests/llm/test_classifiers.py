@@ -65,7 +65,8 @@ class TestToxicity:
 
     def test_each_language_gets_the_threshold_that_separates_its_examples(self, spark):
         scores = {"low": (0.1, 0.3), "usual": (0.1, 0.9), "high": (0.7, 1.0)}
-        rows = [(lang, both[label], label) for lang, both in scores.items() for label in (0, 1)] * 10 + [("rare", 0.2, 1)]
+        rows = [(lang, both[label], label) for lang, both in scores.items() for label in (0, 1)] * 10
+        rows.append(("rare", 0.2, 1))
         thresholds = language_thresholds(local_frame(spark, rows, "lang string, score double, label int"))
         assert_same_rows(thresholds, [("low", 0.3), ("usual", 0.5), ("high", 0.705)])
 
@@ -85,7 +86,8 @@ class TestQuality:
         truth = ((points[:, 0] > 0.3) & (points[:, 1] <= 0.6)).astype(int)
         rules = RuleEnsemble.fit(dict(zip("xyz", points[:1000].T)), truth[:1000])
         assert len(rules.weights) <= 5 and "x > 0." in str(rules)
-        scored = local_frame(spark, points[1000:].tolist(), "x double, y double, z double").select(rules.score().alias("p"))
+        unseen = local_frame(spark, points[1000:].tolist(), "x double, y double, z double")
+        scored = unseen.select(rules.score().alias("p"))
         assert ((np.array(column(scored, "p")) >= 0.7) == truth[1000:]).mean() > 0.99
         assert "Python" not in physical_plan(scored, capsys)
 
@@ -107,6 +109,7 @@ def test_every_odd_document_is_scored_by_its_text_alone(spark, score, known):
 @pytest.mark.parametrize(("query", "name"), [(quality_scores, "quality"), (toxicity_scores, "toxic")])
 def test_the_queries_predict_held_out_labels(spark, shop_dir, query, name):
     data_dir = shop_dir.replace("sf0.001", "sf0.01")
-    held_out = query(spark, data_dir).filter("held_out").join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
+    truth = spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = query(spark, data_dir).filter("held_out").join(truth, "doc_id")
     recalls = held_out.groupBy(name).agg(F.avg((F.col("predicted") == F.col(name)).cast("int")).alias("recall"))
     assert len(found := column(recalls, "recall")) == 2 and min(found) >= 0.8

@@ -18,7 +18,7 @@ def test_items_just_at_the_threshold_are_found_at_all_sizes_and_those_below_are_
     for size, item in items.items():
         for shared in (math.ceil(0.75 * size), math.ceil(0.75 * size) - 1):
             part = " ".join(item.split()[: shared + 4])
-            texts += [f"{prose(around, part)} xx {part} xx {prose(around, size + 0.5)}" for around in (0, 30, 400, 5000)]
+            texts += [f"{prose(n, part)} xx {part} xx {prose(n, size + 0.5)}" for n in (0, 30, 400, 5000)]
     expected = brute.leaks(dict(enumerate(texts)), items)
     assert len(expected) == len(texts) / 2
     assert_same_rows(find_benchmark_items(documents(spark, texts), benchmark(spark, items.items())), expected)

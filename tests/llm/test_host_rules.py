@@ -30,10 +30,12 @@ def test_the_base_rules_apply_beyond_their_limits_only(spark):
 def test_a_host_is_blocked_on_much_evidence_but_not_on_little(spark):
     good, junk = prose(60, 0), "too short"
     hosts = {f"good{number}.example": [good] * (38 - number) + [junk] * (2 + number) for number in range(8)}
-    hosts |= {"spam.example": [good] * 20 + [junk] * 280, "tiny.example": [good, junk, junk], None: [good] + [junk] * 99}
+    hosts |= {"spam.example": [good] * 20 + [junk] * 280, "tiny.example": [good, junk, junk]}
+    hosts[None] = [good] + [junk] * 99
     rows = [(host, text) for host, texts in hosts.items() for text in texts]
     table = local_frame(spark, [(key, text, None, host, None) for key, (host, text) in enumerate(rows)], DOCUMENT)
-    verdicts = by_id(judge_documents(table).filter("NOT base_failed").select("host", "kept", "host_rate").distinct(), "host")
+    passing = judge_documents(table).filter("NOT base_failed")
+    verdicts = by_id(passing.select("host", "kept", "host_rate").distinct(), "host")
     assert [host for host, verdict in verdicts.items() if not verdict.kept] == ["spam.example"]
     assert 0.25 < verdicts["tiny.example"].host_rate < 0.6 < 0.9 < verdicts["spam.example"].host_rate
 
@@ -42,7 +44,8 @@ def test_the_prior_recovers_the_distribution_that_host_rates_came_from(spark):
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 200, 4000)
     hosts = zip(sizes.tolist(), draw.binomial(sizes, draw.beta(3, 12, len(sizes))).tolist())
-    assert BetaPrior.fit(local_frame(spark, hosts, "group_size bigint, failures bigint")) == pytest.approx((0.2, 15), rel=0.1)
+    prior = BetaPrior.fit(local_frame(spark, hosts, "group_size bigint, failures bigint"))
+    assert prior == pytest.approx((0.2, 15), rel=0.1)
 
 
 def test_urls_and_names_of_one_domain_agree(spark):

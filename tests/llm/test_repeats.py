@@ -51,7 +51,8 @@ def test_odd_documents_lose_exactly_their_repeats(spark):
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     passage = "".join(random.Random(1).choices("abcdefgh", k=100))
     texts = [passage[:50], passage[50:], f"1{passage}1", f"2{passage[:99]}2", f"3{passage}3", passage, passage * 2]
-    removed = {key: [tuple(span) for span in row.removed] for key, row in by_id(remove_repeats(documents(spark, texts))).items()}
+    rows = by_id(remove_repeats(documents(spark, texts)))
+    removed = {key: [tuple(span) for span in row.removed] for key, row in rows.items()}
     assert removed == {0: [], 1: [], 2: [], 3: [], 4: [(1, 101)], 5: [(0, 100)], 6: [(0, 200)]}
 
 
@@ -79,4 +80,5 @@ def test_the_query_matches_brute_force(spark, shop_dir, table):
         size, kept = len(texts[key].encode()), b"".join(brute.kept_parts(texts[key], spans))
         return key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
 
-    assert_same_rows(repeated_passages(spark, shop_dir), [summary(*item) for item in brute.removed_spans(texts).items()])
+    expected = [summary(*item) for item in brute.removed_spans(texts).items()]
+    assert_same_rows(repeated_passages(spark, shop_dir), expected)

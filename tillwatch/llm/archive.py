@@ -30,7 +30,9 @@ class PayloadArchive(NumberedFolders):
     def table(self, name: str) -> DataFrame:
         """All ``headers`` or all ``payloads``."""
         paths = [(self.folder(number) / name).uri for number in self.numbers()]
-        return self.spark.read.schema(_TABLES[name]).parquet(*paths) if paths else local_frame(self.spark, [], _TABLES[name])
+        if not paths:
+            return local_frame(self.spark, [], _TABLES[name])
+        return self.spark.read.schema(_TABLES[name]).parquet(*paths)
 
     def add(self, records: DataFrame) -> None:
         """Store the records as one more segment, which appears whole or not at all.

@@ -45,7 +45,7 @@ def near_duplicate_groups(
     sets = materialize(map_texts(texts, resemblance.describe, _SET))
     classes = group_totals(sets.filter("n_shingles > 0"), "digest", first=F.min("doc_id")).filter("group_size > 1")
     classed = salted_join(sets, classes, "digest", ["doc_id"], "left")
-    sets = materialize(classed.select("doc_id", "n_shingles", "tolerances", F.coalesce("first", "doc_id").alias("first")))
+    sets = materialize(classed.selectExpr("doc_id", "n_shingles", "tolerances", "coalesce(first, doc_id) AS first"))
 
     bands = sets.filter("doc_id = first").select("doc_id", F.explode("tolerances").alias("band", "tolerance"))
     hopeful = _hopeful_bands(without_ids(texts, sets.filter("doc_id != first")), bands, resemblance)
@@ -68,7 +68,8 @@ def _hopeful_bands(texts: DataFrame, bands: DataFrame, resemblance: Resemblance)
     blocks = map_texts(texts, resemblance.blocks, _BLOCK)
     counted = blocks.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
     unshared = counted.filter("holders = 1").groupBy("doc_id", _band()).count()
-    return settle(bands.join(unshared, ["doc_id", "band"], "left").filter("coalesce(count, 0) <= tolerance").drop("count"))
+    hopeful = bands.join(unshared, ["doc_id", "band"], "left").filter("coalesce(count, 0) <= tolerance")
+    return settle(hopeful.drop("count"))
 
 
 def _cell_members(candidates: DataFrame, hopeful: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -106,7 +107,8 @@ def _connect(members: DataFrame, texts: DataFrame, resemblance: Resemblance, til
     # Each tile gets the cell's first member too, which connects the tiles of a group of near copies at once.
     cells = group_totals(members, "cell", tiles=_tile_count(tile_bytes), host=F.min("doc_id"))
     sized = salted_join(members, cells.filter("group_size > 1"), "cell", ["doc_id"])
-    tiles = F.when(F.col("doc_id") == F.col("host"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(_tile()))
+    all_tiles = F.sequence(F.lit(0), F.col("tiles") - 1)
+    tiles = F.when(F.col("doc_id") == F.col("host"), all_tiles).otherwise(F.array(_tile()))
     seated = sized.withColumn("tile", F.explode(tiles))
     links = links_within(seated.withColumns({"meeting": F.struct("cell", "tile"), "label": F.col("doc_id")}))
     components = connected_components(links)

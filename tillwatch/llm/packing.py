@@ -12,7 +12,9 @@ from tillwatch.llm.packing_plan import Layout, plan_layouts
 from tillwatch.operators.skew import with_total_ahead
 from tillwatch.runtime import local_frame, materialize
 
-_PLACES = "size bigint, first_rank bigint, end_rank bigint, copies bigint, sequence bigint, at bigint, patterned boolean"
+_PLACES = (
+    "size bigint, first_rank bigint, end_rank bigint, copies bigint, sequence bigint, at bigint, patterned boolean"
+)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -16,6 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+Pattern = tuple[int, ...]
+
 LENGTH_CLASSES = 128
 PIECES_PER_PATTERN = 3
 
@@ -41,7 +43,7 @@ def plan_layouts(
     return _best_fit(layouts, stock.counts, capacity)
 
 
-def enumerate_patterns(total: int, depth: int, largest: int | None = None) -> Iterator[tuple[int, ...]]:
+def enumerate_patterns(total: int, depth: int, largest: int | None = None) -> Iterator[Pattern]:
     """Every way to write ``total`` as a falling sum of at most ``depth`` positive numbers."""
     if total == 0:
         yield ()
@@ -50,7 +52,7 @@ def enumerate_patterns(total: int, depth: int, largest: int | None = None) -> It
             yield from ((first, *rest) for rest in enumerate_patterns(total - first, depth - 1, first))
 
 
-def fit_patterns(histogram: Mapping[int, int], classes: int, width: int, depth: int) -> list[tuple[tuple[int, ...], int]]:
+def fit_patterns(histogram: Mapping[int, int], classes: int, width: int, depth: int) -> list[tuple[Pattern, int]]:
     """The patterns to use and their whole repeat counts. Class c holds the lengths up to ``c * width``.
 
     Each class's misfit is weighed by its length: a long piece left over wastes more than a short one.
@@ -101,7 +103,7 @@ class _Stock:
         return next((length for length in reversed(within) if self.counts[length] > reserved[length]), None)
 
 
-def _realize(pattern: Sequence[int], repeats: int, stock: _Stock, capacity: int, width: int) -> Iterator[Layout]:
+def _realize(pattern: Pattern, repeats: int, stock: _Stock, capacity: int, width: int) -> Iterator[Layout]:
     """Take real lengths for a pattern's classes out of the stock, until it is repeated enough or one runs out.
 
     Pieces are mostly shorter than their class allows, so the last place takes the longest piece that still fits.

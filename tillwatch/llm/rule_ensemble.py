@@ -90,7 +90,9 @@ class RuleEnsemble:
         return "\n".join([f"{self.intercept:+.2f}", *lines])
 
 
-def lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float, sweeps: int = 500) -> tuple[float, np.ndarray]:
+def lasso_logistic(
+    design: np.ndarray, labels: np.ndarray, penalty: float, sweeps: int = 500
+) -> tuple[float, np.ndarray]:
     """The intercept and weights of boolean columns that minimise mean log loss + ``penalty`` * sum of |weights|.
 
     Each sweep takes a damped Newton step per coordinate. A step also moves the intercept by what keeps the mean

@@ -41,8 +41,8 @@ def score_toxicity(
     scored = materialize(map_texts(texts, scores, "doc_id bigint, score double, lang string"))
     thresholds = materialize(language_thresholds(scored.join(labels, "doc_id")))
     judged = salted_join(scored, thresholds, "lang", ["doc_id"], "left", sizes=group_totals(scored, "lang"))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return judged.select("doc_id", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged"))
+    judged = judged.fillna({"threshold": DEFAULT_THRESHOLD})
+    return judged.selectExpr("doc_id", "score", "threshold", "score >= threshold AS flagged")
 
 
 def fit_network(texts: DataFrame, labels: DataFrame, sample_bytes: int, settings: CnnSettings) -> TextCnn:
@@ -53,7 +53,8 @@ def fit_network(texts: DataFrame, labels: DataFrame, sample_bytes: int, settings
     sizes = texts.select("doc_id", (F.length("text") + _EXAMPLE_OVERHEAD_BYTES).alias("size"))
     examples = materialize(sizes.join(labels, "doc_id"))
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    lined_up = with_total_ahead(examples.filter(F.col("size") <= sample_bytes // 8), F.col("size"), ["doc_id"], ["label"])
+    eligible = examples.filter(F.col("size") <= sample_bytes // 8)
+    lined_up = with_total_ahead(eligible, F.col("size"), ["doc_id"], ["label"])
     drawn = lined_up.filter(F.col("ahead") + F.col("size") <= sample_bytes // 2).select("doc_id", "label")
     sample = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "label").toArrow().sort_by("doc_id")
     return TextCnn.fit(sample["text"].to_pylist(), sample["label"].to_pylist(), (toxic + 1) / (total + 3), settings)

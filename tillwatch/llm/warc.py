@@ -103,7 +103,8 @@ def describe_pages(records: DataFrame) -> DataFrame:
         )
     )
     responses = facts.filter("record_type = 'response'").dropDuplicates(["response"])
-    payloads = responses.select("response", F.col("page_id").alias("holder"), "payload_bytes", _base32("sha1").alias("digest"))
+    holder, digest = F.col("page_id").alias("holder"), _base32("sha1").alias("digest")
+    payloads = responses.select("response", holder, "payload_bytes", digest)
     uses = group_totals(facts, "response")
     resolved = salted_join(facts.drop("payload_bytes"), payloads, "response", ["page_id"], "left", sizes=uses)
     broken = F.raise_error(F.format_string("The payload of page %s is missing or damaged.", "page_id"))
@@ -171,7 +172,7 @@ def _record_id(page_id: str, date: str) -> Column:
 
 
 def _target_uri() -> Column:
-    uri = F.when(F.col("url") == "", F.concat(F.lit("urn:page:"), F.col("page_id").cast("string"))).otherwise(F.col("url"))
+    uri = F.when(F.col("url") == "", F.format_string("urn:page:%s", "page_id")).otherwise(F.col("url"))
     for character in " \t\r\n":
         uri = F.replace(uri, F.lit(character), F.lit(f"%{ord(character):02X}"))
     return uri
