@@ -230,7 +230,8 @@ def test_training_settings_reach_the_saved_detector_and_the_split(spark, tmp_pat
 
 
 def test_chosen_segments_and_fitted_models_score_an_export_for_further_training(spark, odd_dir, tmp_path):
-    customers, models = f"{odd_dir}/customer_records.parquet", {name: str(tmp_path / name) for name in ModelPaths._fields}
+    customers = f"{odd_dir}/customer_records.parquet"
+    models = {name: str(tmp_path / name) for name in ModelPaths._fields}
     tillwatch("segment", "--counts", "5", "6", customers=customers, output=models["clusters"], seed=7)
     tillwatch("fit", "classifier", customers=customers, model=models["classifier"])
     tillwatch("fit", "detector", customers=customers, model=models["detector"], trees=5)

@@ -424,7 +424,8 @@ def test_each_model_scores_exactly_the_exported_records_that_it_can_take(result,
     odds = np.exp(classified[["raw_satisfied", "raw_neutral", "raw_unsatisfied"]].to_numpy())
     assert list(classified.index) == list(brute.usable(scored.assign(satisfaction_level="", row=scored.index)).row)
     assert_allclose(classified[PROBABILITIES], odds / odds.sum(axis=1, keepdims=True))
-    assert_allclose(classified[PROBABILITIES], brute.likeliest_probabilities(labelled(customers), classified), atol=0.01)
+    likeliest = brute.likeliest_probabilities(labelled(customers), classified)
+    assert_allclose(classified[PROBABILITIES], likeliest, atol=0.01)
 
     screened = scored.dropna(subset="scaled_features")
     assert list(screened.index) == list(brute.usable(scored.assign(row=scored.index)).row)

@@ -202,7 +202,7 @@ def fit(spark: SparkSession, args: Namespace) -> None:
     FITTERS[args.kind](_customers(spark, args), _settings(args)).save(spark, args.model)
 
 
-@command(CUSTOMERS, OUTPUT, takes("--counts", "numbers of clusters to try (default 2 to 10)", type=int, nargs="+"), SEED)
+@command(CUSTOMERS, OUTPUT, takes("--counts", "cluster counts to try (default 2 to 10)", type=int, nargs="+"), SEED)
 def segment(spark: SparkSession, args: Namespace) -> None:
     """Choose the number of clusters by silhouette, save that model and label the customers."""
     choose_segments(_customers(spark, args), args.output, args.counts or ELBOW_COUNTS, args.seed)

@@ -41,13 +41,16 @@ def apply_models(
     def usable(*names: str) -> Column:
         return is_usable(*[records.schema[name] for name in names])
 
+    stand_ins = {
+        name: F.when(usable(name), F.col(name)).otherwise(F.lit(0).cast(kind)) for name, kind in records.dtypes
+    }
     filled = records.select(
         F.struct("*").alias("_record"),
         is_clusterable().alias("_clustered"),
         usable(*classifier.features.features).alias("_classified"),
         usable(*detector.features.features).alias("_screened"),
-        *[F.when(usable(name), F.col(name)).otherwise(F.lit(0).cast(kind)).alias(name) for name, kind in records.dtypes],
-    )
+        "*",
+    ).withColumns(stand_ins)
     scored = detector.score_scaled(detector.features.transform(classifier.predict(filled, raw_scores=True)))
     tier = F.when(F.col("_clustered"), F.col("membership_type")).otherwise(TIERS[0])
     assigned = clusters.assign(scored.withColumn("membership_type", tier))

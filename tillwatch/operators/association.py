@@ -44,4 +44,5 @@ def associations(rows: DataFrame, factors: Mapping[str, Column], outcome: str, l
         F.sqrt(F.try_divide(chi_square, F.max("n") * (F.least(size, levels_seen) - 1))).alias("cramers_v"),
     )
     share = (F.col("row_count") / F.col("value_rows")).alias("share_of_value")
-    return cells.select("factor", "factor_value", outcome, "row_count", share, expected).join(F.broadcast(tests), "factor")
+    table = cells.select("factor", "factor_value", outcome, "row_count", share, expected)
+    return table.join(F.broadcast(tests), "factor")

@@ -23,7 +23,12 @@ MAX_COLUMNS = 4096
 BROADCAST_POSITIONS = 4_000_000
 
 # The column of ``listed_values`` for each type.
-VALUE_COLUMNS = {"bigint": "integer_value", "double": "double_value", "boolean": "boolean_value", "string": "text_value"}
+VALUE_COLUMNS = {
+    "bigint": "integer_value",
+    "double": "double_value",
+    "boolean": "boolean_value",
+    "string": "text_value",
+}
 
 
 def table_by_header(lines: DataFrame) -> DataFrame:
@@ -48,9 +53,10 @@ def table_by_header(lines: DataFrame) -> DataFrame:
     by_name = F.transform("places", lambda place: F.get("fields", place - 1))
     texts = records.select("*", fields).select(*LINE_KEY, once_per_row(by_name).alias("texts"))
 
+    kinds = _inferred_types(texts, len(names))
     columns = [
         F.col("texts")[at].cast(kind).alias(column, metadata={"header": name})
-        for at, (name, column, kind) in enumerate(zip(names, _distinguishable(names), _inferred_types(texts, len(names))))
+        for at, (name, column, kind) in enumerate(zip(names, _distinguishable(names), kinds))
     ]
     return texts.select(*LINE_KEY, *columns)
 
