@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -23,11 +24,12 @@ MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 
 SEEDING_PASSES = 2
-CANDIDATES_PER_PASS = 24
+CANDIDATES_PER_PASS = 16
 RESTARTS = 10
 
-# Distances to more centres than this would make the generated code too long for the JIT compiler.
-_UNROLLED_CENTERS = 12
+# Up to so many centres are passed as data, so that every iteration reuses the same compiled code. More become
+# constants, which keeps that code short enough for the JIT compiler.
+_CENTERS_AS_DATA = 12
 _SAME_POINT = 1e-20
 
 
@@ -72,28 +74,28 @@ class KMeans:
 
     def _candidates(self, per_pass: int) -> Cells:
         """One row drawn evenly, then a few dozen drawn by their squared distance to those drawn before."""
-        drawn = self._first_by(self.points, self._waiting_time(0, F.col("row_count")), 1)
+        first = self.points.withColumn("_distance", F.lit(1.0))
+        drawn = self._first_by(first, self._waiting_time(0), 1)
         for number in range(1, SEEDING_PASSES + 1):
-            waiting_time = self._waiting_time(number, F.col("row_count") * F.col("_distance"))
-            drawn = np.vstack([drawn, self._first_by(self._away_from(drawn), waiting_time, per_pass)])
+            drawn = np.vstack([drawn, self._first_by(self._nearest({0: drawn}), self._waiting_time(number), per_pass)])
         return self._cells({0: drawn})[0]
 
-    def _waiting_time(self, draw: int, weight: Column) -> Column:
-        """The points with the shortest times are a sample without replacement, in proportion to ``weight``."""
-        return -F.log1p(-uniform(F.lit(self.seed), F.lit(draw), *self.identity)) / weight
+    def _waiting_time(self, draw: int) -> Column:
+        """The points with the shortest times are a sample without replacement, in proportion to their cost."""
+        wait = -F.log1p(-uniform(F.lit(self.seed), F.lit(draw), *self.identity))
+        return F.try_divide(wait, F.col("row_count") * F.col("_distance"))
 
     def _filled_up(self, centers: np.ndarray, count: int) -> np.ndarray:
         """Make up for missing centres by turning the worst-served points into centres."""
-        if len(centers) == count:
-            return centers
-        return np.vstack([centers, self._first_by(self._away_from(centers), F.desc("_distance"), count - len(centers))])
+        if missing := count - len(centers):
+            return np.vstack([centers, self._first_by(self._nearest({0: centers}), -F.col("_distance"), missing)])
+        return centers
 
     def _first_by(self, points: DataFrame, order: Column, count: int) -> np.ndarray:
-        rows = points.orderBy(order, *self.identity).select(*self.features).take(count)
-        return np.reshape(rows, (-1, len(self.features)))
-
-    def _away_from(self, centers: np.ndarray) -> DataFrame:
-        return self._nearest({0: centers}).filter(F.col("_distance") > _SAME_POINT)
+        """Up to ``count`` points that are not centres yet."""
+        ranked = points.select(order.alias("_rank"), "_distance", *self.features)
+        rows = ranked.orderBy(F.asc_nulls_last("_rank"), *self.features).take(count)
+        return np.reshape([point for _, distance, *point in rows if distance > _SAME_POINT], (-1, len(self.features)))
 
     def _cells(self, fits: Mapping[int, np.ndarray]) -> dict[int, Cells]:
         ordered = {fit: centers[np.lexsort(centers.T[::-1])] for fit, centers in fits.items()}
@@ -109,22 +111,24 @@ class KMeans:
         return found
 
     def _nearest(self, fits: Mapping[int, np.ndarray]) -> DataFrame:
-        """Each point once per ``_fit``, with its nearest ``_cell`` and the squared ``_distance`` to that centre.
-
-        Centres are data and not constants of the formula, so every iteration reuses the same compiled code.
-        """
-
-        def distance(cell: int | str) -> str:
-            width = len(self.features)
-            gaps = [f"`{name}` - get(_centers, {cell} * {width} + {at})" for at, name in enumerate(self.features)]
-            return " + ".join(f"pow({gap}, 2)" for gap in gaps)
-
-        most = max(map(len, fits.values()))
-        unrolled = f"array({', '.join(map(distance, range(most)))})"
-        distances = unrolled if most <= _UNROLLED_CENTERS else f"transform(sequence(0, {most - 1}), c -> {distance('c')})"
-        listed = [f"struct({fit}, array({', '.join(map(double_literal, centers.flat))}))" for fit, centers in fits.items()]
+        """Each point once per ``_fit``, with its nearest ``_cell`` and the squared ``_distance`` to that centre."""
+        most, width = max(map(len, fits.values())), len(self.features)
+        literals = {fit: list(map(double_literal, centers.flat)) for fit, centers in fits.items()}
+        if len(fits) == 1 and most > _CENTERS_AS_DATA:
+            ((fit, values),) = literals.items()
+            each_fit = f"{fit} AS _fit"
+        else:
+            values = [f"get(_centers, {at})" for at in range(most * width)]
+            listed = ", ".join(f"struct({fit}, array({', '.join(own)}))" for fit, own in literals.items())
+            each_fit = f"inline(array({listed})) AS (_fit, _centers)"
+
+        def distance(center: Sequence[str]) -> str:
+            # Ruling out nulls spares the generated code a test for every term.
+            return " + ".join(f"pow(ifnull(`{name}`, 0) - {value}, 2)" for name, value in zip(self.features, center))
+
+        distances = f"array({', '.join(map(distance, batched(values, width)))})"
         return (
-            self.points.selectExpr("*", f"inline(array({', '.join(listed)})) AS (_fit, _centers)")
+            self.points.selectExpr("*", each_fit)
             .selectExpr("*", f"{distances} AS _distances")
             .selectExpr(
                 "*",
