@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,11 +39,11 @@ MODULES = (
 )
 
 
-def named_queries() -> dict[str, Query]:
+def named_queries(modules: Iterable[ModuleType] = MODULES) -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
     }
