@@ -6,12 +6,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows
+from tillwatch.llm.__main__ import main
 from tillwatch.llm.chat import CHAT_SUMMARY_SQL, chatml, format_conversations, read_chatml, summarize_chatml
 from tillwatch.llm.corpus import read_corpus_table
 from tillwatch.llm.template_compiler import compile_template, fold
 from tillwatch.llm.template_sandbox import unescape
 from tillwatch.llm.template_syntax import Constant, Name, Output, TemplateError, parse
 from tillwatch.runtime import local_frame
+from tillwatch.sources.storage import SnapshotTable
 
 TURN = "conv_id bigint, turn bigint, role string, text string"
 FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "assistant", "é"]
@@ -115,3 +117,8 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts_and_reads_back_whole(
 
 def test_the_conversations_table_reads_back(spark, shop_dir):
     assert_reads_back(read_corpus_table(spark, shop_dir, "conversations"))
+
+
+def test_the_command_line_stores_a_row_per_conversation(spark, shop_dir, table, tmp_path):
+    main(["chat_texts", f"--data={shop_dir}", f"--output={tmp_path}"])
+    assert_same_rows(SnapshotTable(spark, str(tmp_path)).read().select("conv_id"), zip(table("conversations")))

@@ -1,6 +1,6 @@
 """The operators applied to the text tables of a data folder, with the settings used in production.
 
-Each is a function of ``(spark, data_dir)``. Where an operator yields texts or token ids, the query reports their
+Each is a function of ``(spark, data_dir)``. For cut texts, token ids and payloads the queries report
 sizes and digests, which are cheap to store and to compare between runs.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.archive import PayloadArchive
+from tillwatch.llm.chat import chatml, format_conversations
 from tillwatch.llm.corpus import read_corpus_table, utf8_texts
 from tillwatch.llm.decontamination import find_benchmark_items
 from tillwatch.llm.host_rules import judge_documents
@@ -61,6 +62,11 @@ FROM split LEFT JOIN (SELECT doc_id, count(DISTINCT covered) AS covered FROM rep
 """
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as ChatML, with the spans of the assistant's texts to train on."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"), chatml())
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, among eight shards of nearly equal bytes that keep equal texts together.
 
