@@ -37,9 +37,12 @@ BLOCK_BYTES = 1 << 16
 CROWDED_BYTES = 1 << 20
 
 _WINDOWS = "doc_id bigint, start int, end int"
+_SEGMENT = "anchor bigint, text binary, doc_id bigint, start int"
 
 
-def remove_repeats(documents: DataFrame, length: int = MIN_REPEAT_BYTES, crowded_bytes: int = CROWDED_BYTES) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = MIN_REPEAT_BYTES, crowded_bytes: int = CROWDED_BYTES
+) -> DataFrame:
     """Per document: ``n_bytes``, the ``removed`` byte spans ``(start, end)``, and the bytes that are ``kept``.
 
     A byte is removed if it lies in a string of ``length`` bytes that also starts earlier: in a document with a
@@ -76,22 +79,29 @@ def _first_seen(texts: DataFrame, length: int, crowded_bytes: int) -> DataFrame:
     """Per document that has any, ``first_seen``: the spans of window starts whose string starts nowhere earlier."""
     if not LANE <= length <= MAX_REPEAT_BYTES or not 0 <= crowded_bytes <= CROWDED_BYTES:
         raise ValueError(f"Repeats have {LANE} to {MAX_REPEAT_BYTES} bytes, and anchors up to {CROWDED_BYTES}.")
+    lone = settle(_merged_spans(_lone_runs(texts, length)))
+    with_lone = texts.join(lone, "doc_id", "left").select("doc_id", "text", "first_seen.starts", "first_seen.ends")
+    segments = settle(_earliest_copies(map_texts(with_lone, partial(_shared_segments, length), _SEGMENT)))
+
+    def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (_earliest_windows(length, block) for block in _blocks(batches))
+
+    by_anchor = _uncrowded(segments, length, crowded_bytes).repartition("anchor").sortWithinPartitions("anchor")
+    lone_spans = lone.select("doc_id", F.inline(F.arrays_zip("first_seen.starts", "first_seen.ends")))
+    return settle(_merged_spans(map_partitions(by_anchor, sort_suffixes, _WINDOWS).union(lone_spans)))
+
+
+def _lone_runs(texts: DataFrame, length: int) -> DataFrame:
+    """Rows of ``_WINDOWS`` for the runs with the only claim on their anchor. One that may repeat itself has two."""
     runs = map_texts(texts, partial(_run_anchors, length), f"anchor bigint, claims tinyint, {_WINDOWS}")
     # An anchor's position is needed only if it has a single one, and one number for both ends shuffles less.
     place = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
-    counted = runs.groupBy("anchor").agg(
-        F.sum("claims").alias("claims"), F.min("doc_id").alias("doc_id"), F.min(place).alias("place")
+    return (
+        runs.groupBy("anchor")
+        .agg(F.sum("claims").alias("claims"), F.min("doc_id").alias("doc_id"), F.min(place).alias("place"))
+        .filter("claims = 1")
+        .selectExpr("doc_id", "int(place >> 32) AS start", "int(place % (1L << 32)) AS end")
     )
-    lone = counted.filter("claims = 1").selectExpr("doc_id", "int(place >> 32) AS start", "int(place % (1L << 32)) AS end")
-    lone = settle(_merged_spans(lone))
-
-    with_lone = texts.join(lone, "doc_id", "left").select("doc_id", "text", "first_seen.starts", "first_seen.ends")
-    shared = map_texts(with_lone, partial(_shared_segments, length), "anchor bigint, text binary, doc_id bigint, start int")
-    segments = _uncrowded(settle(_earliest_copies(shared)), length, crowded_bytes)
-    by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")
-    earliest = map_partitions(by_anchor, lambda batches: map(partial(_earliest_windows, length), _blocks(batches)), _WINDOWS)
-    lone_spans = lone.select("doc_id", F.inline(F.arrays_zip("first_seen.starts", "first_seen.ends")))
-    return settle(_merged_spans(earliest.union(lone_spans)))
 
 
 def _merged_spans(spans: DataFrame) -> DataFrame:
@@ -204,8 +214,8 @@ def _kept_bytes(texts: pa.Array, removed: pa.Array) -> pa.Array:
 
 
 def _kept_text(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    kept = (
-        "".join(part.decode(errors="ignore") for part in _kept_parts(text.as_py(), spans.as_py())) if text.is_valid else None
-        for text, spans in zip(texts, removed)
-    )
+    def decoded(text: bytes | None, spans: Sequence[dict]) -> str | None:
+        return None if text is None else "".join(part.decode(errors="ignore") for part in _kept_parts(text, spans))
+
+    kept = (decoded(text.as_py(), spans.as_py()) for text, spans in zip(texts, removed))
     return pa.array(kept, pa.string(), size=len(texts))
