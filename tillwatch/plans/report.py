@@ -1,4 +1,4 @@
-"""The whole batch analysis as one query."""
+"""Queries that bring all models together on the CSV export."""
 
 from __future__ import annotations
 
