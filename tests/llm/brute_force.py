@@ -31,15 +31,20 @@ def components(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-def near_duplicates(texts: dict, width: int = 5, percent: int = 75) -> list[tuple[int, int, int]]:
+def shingle_sets(texts: dict) -> dict[int, set]:
     folded = {key: re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "") for key, text in texts.items()}
-    sets = {key: shingles(words(text), width) for key, text in folded.items()}
+    return {key: shingles(words(text)) for key, text in folded.items()}
 
-    def linked(left: set, right: set) -> bool:
-        shared = len(left & right)
-        return shared > 0 and 100 * shared >= percent * len(left | right)
 
-    firsts = components(sets, [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])])
+def similar_pairs(sets: dict) -> list[tuple[int, int, float]]:
+    overlapping = [(b, a) for a, b in combinations(sorted(sets), 2) if not sets[a].isdisjoint(sets[b])]
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in overlapping]
+    return [pair for pair in scored if pair[2] >= 0.75]
+
+
+def near_duplicates(texts: dict) -> list[tuple[int, int, int]]:
+    sets = shingle_sets(texts)
+    firsts = components(sets, [pair[:2] for pair in similar_pairs(sets)])
     return [(key, len(sets[key]), firsts[key]) for key in sets]
 
 

@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -9,7 +8,7 @@ from tests.llm import brute_force as brute
 from tests.llm.made_up import documents, edited, odd_documents, odd_texts, prose
 from tests.support import assert_same_rows
 from tillwatch.llm.components import connected_components
-from tillwatch.llm.near_duplicates import MEMBER_BYTES, near_duplicate_groups
+from tillwatch.llm.near_duplicates import MEMBER_BYTES, jaccard_join, near_duplicate_groups
 from tillwatch.llm.parity import Resemblance
 from tillwatch.llm.queries import near_duplicates
 from tillwatch.llm.words import FOLD_CASE, mix, shingle_hashes, shingle_set
@@ -65,6 +64,15 @@ def test_a_cloud_of_near_copies_that_fills_many_tiles_loses_no_link(spark):
     assert_same_rows(near_duplicate_groups(documents(spark, texts), tile_bytes=12 * MEMBER_BYTES), expected)
 
 
+def test_the_join_lists_every_link_between_different_sets_once(spark):
+    variants = [edited(prose(260, "pairs"), 1 + number % 8, number) for number in range(40)]
+    pairs, members = jaccard_join(documents(spark, variants * 2), tile_bytes=6 * MEMBER_BYTES)
+    expected = brute.similar_pairs(brute.shingle_sets(dict(enumerate(variants))))
+    assert 100 < len(expected) < 600
+    assert_same_rows(pairs, expected)
+    assert_same_rows(members.select("doc_id", "first"), [(key, key % 40) for key in range(80)])
+
+
 def test_components_of_a_long_path_a_large_star_and_a_random_graph(spark):
     draw = random.Random(3)
     path = draw.sample(range(60), 60)

@@ -7,12 +7,15 @@
    and the blocks of boilerplate, being frequent, are hardly ever posted.
 4. Blocks with the same first holder form a cell, so that a text travels once per cell and not once per block.
    Cells are cut into tiles of bounded size, where candidates are sifted by Hamming distance and verified.
-5. Two tiles of a cell meet only if their documents are not all connected by then. A large group of near copies
-   thus costs time in proportion to its size, and no link is lost.
+5. To find groups, two tiles of a cell meet only if their documents are not all connected by then. A large group
+   of near copies thus costs time in proportion to its size, and no link is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.components import connected_components
 from tillwatch.llm.corpus import utf8_texts, without_ids
 from tillwatch.llm.execution import map_texts, settle
-from tillwatch.llm.parity import BAND_BITS, Resemblance, spanning_links
+from tillwatch.llm.parity import BAND_BITS, Meeting, Resemblance
 from tillwatch.operators.skew import group_totals, salted_join
 from tillwatch.runtime import broadcast_if_small, materialize
 
@@ -30,6 +33,14 @@ MEMBER_BYTES = 8 << 10
 
 _SET = "doc_id bigint, n_shingles bigint, digest binary, tolerances map<int, bigint>"
 _BLOCK = "doc_id bigint, key bigint"
+_LINK = "doc_id bigint, linked_id bigint"
+
+
+class JaccardJoin(NamedTuple):
+    """The ``pairs`` that link between different shingle sets, and the ``members`` that have each set."""
+
+    pairs: DataFrame
+    members: DataFrame
 
 
 def near_duplicate_groups(
@@ -41,6 +52,29 @@ def near_duplicate_groups(
     shingle has them all as one. A null or wordless text has none and links with nothing. Ids are read by
     ``one_row_per_id``, other columns are ignored, and no rows give no rows.
     """
+    sets, candidates, members = _prepare(documents, resemblance)
+    components = _connect(members, candidates, resemblance, tile_bytes).withColumnRenamed("doc_id", "first")
+    merged = materialize(group_totals(sets, "first").join(components, "first"))
+    labelled = salted_join(sets, merged, "first", ["doc_id"], "left")
+    return labelled.select("doc_id", "n_shingles", F.coalesce("component_id", "first").alias("component_id"))
+
+
+def jaccard_join(
+    documents: DataFrame, resemblance: Resemblance = Resemblance(), tile_bytes: int = TILE_BYTES
+) -> JaccardJoin:
+    """The links themselves, for inspecting what ``near_duplicate_groups`` merges. It reads documents alike.
+
+    ``members`` gives each ``doc_id`` the ``first`` document with an equal set, and ``pairs`` has
+    ``(doc_id, linked_id, jaccard)`` for every link between two such firsts.
+    """
+    sets, candidates, members = _prepare(documents, resemblance)
+    meetings = _unsettled_meetings(members.withColumn("label", F.col("doc_id")), tile_bytes)
+    pairs = _search(meetings, candidates, resemblance, Meeting.all_links, f"{_LINK}, jaccard double")
+    return JaccardJoin(pairs.distinct(), sets.drop("tolerances"))
+
+
+def _prepare(documents: DataFrame, resemblance: Resemblance) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's set size and ``first`` equal, the texts of the firsts that may link, and their cells."""
     texts = utf8_texts(documents)
     sets = materialize(map_texts(texts, resemblance.describe, _SET))
     classes = group_totals(sets.filter("n_shingles > 0"), "digest", first=F.min("doc_id")).filter("group_size > 1")
@@ -49,14 +83,8 @@ def near_duplicate_groups(
 
     bands = sets.filter("doc_id = first").select("doc_id", F.explode("tolerances").alias("band", "tolerance"))
     hopeful = _hopeful_bands(without_ids(texts, sets.filter("doc_id != first")), bands, resemblance)
-    candidates = texts.join(broadcast_if_small(hopeful.select("doc_id")), "doc_id", "semi")
-    candidates = settle(candidates.hint("rebalance"))
-    components = _connect(_cell_members(candidates, hopeful, resemblance), candidates, resemblance, tile_bytes)
-
-    copies = group_totals(sets, "first")
-    merged = materialize(copies.join(components.withColumnRenamed("doc_id", "first"), "first"))
-    labelled = salted_join(sets, merged, "first", ["doc_id"], "left")
-    return labelled.select("doc_id", "n_shingles", F.coalesce("component_id", "first").alias("component_id"))
+    candidates = settle(texts.join(broadcast_if_small(hopeful.select("doc_id")), "doc_id", "semi").hint("rebalance"))
+    return sets, candidates, _cell_members(candidates, hopeful, resemblance)
 
 
 def _band() -> Column:
@@ -94,31 +122,35 @@ def _cell_members(candidates: DataFrame, hopeful: DataFrame, resemblance: Resemb
     return settle(members.join(weights, "doc_id").select(cell, "doc_id", "keys", "weight"))
 
 
-def _connect(members: DataFrame, texts: DataFrame, resemblance: Resemblance, tile_bytes: int) -> DataFrame:
-    """The connected components of all links between documents that post a block in common."""
+def _search(
+    meetings: DataFrame, texts: DataFrame, resemblance: Resemblance, find: Callable[[Meeting], pa.Table], schema: str
+) -> DataFrame:
+    """What ``find`` makes of each meeting, once its members have their texts."""
+
+    def search(members: pa.Table) -> pa.Table:
+        return find(Meeting(resemblance, members))
 
-    def links_within(meetings: DataFrame) -> DataFrame:
-        def search(group: pa.Table) -> pa.Table:
-            return spanning_links(resemblance, group)
+    rows = meetings.select("meeting", "cell.band", "doc_id", "label", "keys").join(texts, "doc_id")
+    return settle(rows.groupBy("meeting").applyInArrow(search, schema))
 
-        rows = meetings.select("meeting", "cell.band", "doc_id", "label", "keys").join(texts, "doc_id")
-        return settle(rows.groupBy("meeting").applyInArrow(search, "doc_id bigint, linked_id bigint"))
 
+def _connect(members: DataFrame, texts: DataFrame, resemblance: Resemblance, tile_bytes: int) -> DataFrame:
+    """The connected components of all links between documents that post a block in common."""
     # Each tile gets the cell's first member too, which connects the tiles of a group of near copies at once.
     cells = group_totals(members, "cell", tiles=_tile_count(tile_bytes), host=F.min("doc_id"))
     sized = salted_join(members, cells.filter("group_size > 1"), "cell", ["doc_id"])
     all_tiles = F.sequence(F.lit(0), F.col("tiles") - 1)
     tiles = F.when(F.col("doc_id") == F.col("host"), all_tiles).otherwise(F.array(_tile()))
     seated = sized.withColumn("tile", F.explode(tiles))
-    links = links_within(seated.withColumns({"meeting": F.struct("cell", "tile"), "label": F.col("doc_id")}))
-    components = connected_components(links)
+    meetings = seated.withColumns({"meeting": F.struct("cell", "tile"), "label": F.col("doc_id")})
+    components = connected_components(_search(meetings, texts, resemblance, Meeting.spanning_links, _LINK))
 
     divided = cells.filter("tiles > 1").select("cell", "group_size")
     if divided.isEmpty():
         return components
     labelled = salted_join(members, divided, "cell", ["doc_id"], "semi").join(components, "doc_id", "left")
     labelled = materialize(labelled.withColumn("label", F.coalesce("component_id", "doc_id")))
-    further = links_within(_unsettled_meetings(labelled, tile_bytes))
+    further = _search(_unsettled_meetings(labelled, tile_bytes), texts, resemblance, Meeting.spanning_links, _LINK)
     return components if further.isEmpty() else connected_components(components.union(further))
 
 

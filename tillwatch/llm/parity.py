@@ -72,9 +72,11 @@ class Resemblance:
         np.bitwise_xor.at(packed, places // 64, np.uint64(1) << places % 64)
         return packed
 
-    def links(self, shingles: set, other: set) -> bool:
+    def similarity(self, shingles: set, other: set) -> float | None:
+        """The Jaccard similarity of two sets that link, and otherwise None."""
         shared = len(shingles & other)
-        return shared > 0 and 100 * shared >= self.percent * (len(shingles) + len(other) - shared)
+        union = len(shingles) + len(other) - shared
+        return shared / union if shared and 100 * shared >= self.percent * union else None
 
     def describe(self, doc_ids: Sequence[int], texts: Sequence[bytes]) -> Columns:
         """Each document's id, set size, a digest that equal sets share, and its tolerance by band."""
@@ -97,43 +99,65 @@ class Resemblance:
         return np.repeat(owners, [len(own) for own in keys]), np.concatenate(keys)
 
 
-def spanning_links(resemblance: Resemblance, members: pa.Table) -> pa.Table:
-    """Enough verified links ``(doc_id, linked_id)`` to connect all that link among documents of one ``band``.
+class Meeting:
+    """Documents of one ``band`` that meet in a task, each with its ``doc_id``, ``text``, ``keys`` and ``label``.
 
-    Documents are candidates if they share one of their ``keys``, and are verified on their words if their
-    sketches are close enough. Those with one ``label``, or connected meanwhile, are not compared, so there are
-    fewer links than members however many copies there are.
+    Two are candidates if they share a block key, and are verified on their words if their sketches are close.
     """
-    band, doc_ids, texts = members["band"][0].as_py(), members["doc_id"].to_numpy(), members["text"]
-    sizes, sketches = [], []
-    for part in text_slices(members.select(["text"]).to_batches()):
-        for hashes in shingle_hashes(part["text"].to_pylist(), resemblance.width, FOLD_CASE):
-            sizes.append(len(hashes))
-            sketches.append(resemblance.sketch(hashes, band))
-    sizes, sketches = np.array(sizes), np.stack(sketches)
-    postings = _Postings(members["keys"].combine_chunks())
-    labels = members["label"].to_numpy().copy()
-
-    def words_of(member: int) -> set:
-        return shingle_set(texts[member].as_py(), resemblance.width, FOLD_CASE)
-
-    found = []
-    for member in range(1, len(members)):
-        others = postings.earlier_holders(member)
-        others = others[labels[others] != labels[member]]
-        distances = np.bitwise_count(sketches[others] ^ sketches[member]).sum(axis=1, dtype=np.int64)
-        close = distances <= resemblance.max_difference(sizes[member], sizes[others])
-        shingles = words_of(member) if close.any() else set()
-        for other in others[close][distances[close].argsort()].tolist():
-            if labels[other] != labels[member] and resemblance.links(shingles, words_of(other)):
-                labels[labels == labels[member]] = labels[other]
-                found += [member, other]
-
-    linked = np.unique(np.array(found, np.int64))
-    linked = linked[np.lexsort((doc_ids[linked], labels[linked]))]
-    firsts = run_starts(labels[linked])
-    hubs = np.repeat(linked[firsts], np.diff(firsts, append=len(linked)))
-    return pa.table({"doc_id": doc_ids[linked[linked != hubs]], "linked_id": doc_ids[hubs[linked != hubs]]})
+
+    def __init__(self, resemblance: Resemblance, members: pa.Table):
+        self._resemblance, self._members = resemblance, members
+        self._doc_ids, self._postings = members["doc_id"].to_numpy(), _Postings(members["keys"].combine_chunks())
+        band, sizes, sketches = members["band"][0].as_py(), [], []
+        for part in text_slices(members.select(["text"]).to_batches()):
+            for hashes in shingle_hashes(part["text"].to_pylist(), resemblance.width, FOLD_CASE):
+                sizes.append(len(hashes))
+                sketches.append(resemblance.sketch(hashes, band))
+        self._sizes, self._sketches = np.array(sizes), np.stack(sketches)
+
+    def all_links(self) -> pa.Table:
+        """Every link from a ``doc_id`` to a smaller ``linked_id``, with its ``jaccard`` similarity."""
+        found = []
+        for member, doc_id in enumerate(self._doc_ids):
+            close = self._closest_first(member, self._postings.earlier_holders(member))
+            shingles = self._shingles(member) if close else set()
+            for other in close:
+                if jaccard := self._resemblance.similarity(shingles, self._shingles(other)):
+                    pair = doc_id, self._doc_ids[other]
+                    found.append({"doc_id": max(pair), "linked_id": min(pair), "jaccard": jaccard})
+        return pa.Table.from_pylist(found, pa.schema({"doc_id": "int64", "linked_id": "int64", "jaccard": "double"}))
+
+    def spanning_links(self) -> pa.Table:
+        """Just enough ``(doc_id, linked_id)`` to connect all that link.
+
+        Documents with one label, or connected meanwhile, are not compared. So there are fewer links than
+        members, however many copies there are.
+        """
+        labels, found = self._members["label"].to_numpy().copy(), []
+        for member in range(len(labels)):
+            others = self._postings.earlier_holders(member)
+            close = self._closest_first(member, others[labels[others] != labels[member]])
+            shingles = self._shingles(member) if close else set()
+            for other in close:
+                if labels[other] != labels[member] and self._resemblance.similarity(shingles, self._shingles(other)):
+                    labels[labels == labels[member]] = labels[other]
+                    found += [member, other]
+
+        linked = np.unique(np.array(found, np.int64))
+        linked = linked[np.lexsort((self._doc_ids[linked], labels[linked]))]
+        firsts = run_starts(labels[linked])
+        doc_ids = self._doc_ids[linked]
+        hubs = np.repeat(doc_ids[firsts], np.diff(firsts, append=len(linked)))
+        return pa.table({"doc_id": doc_ids[doc_ids != hubs], "linked_id": hubs[doc_ids != hubs]})
+
+    def _closest_first(self, member: int, others: np.ndarray) -> list[int]:
+        """Those of ``others`` whose Hamming distance from the member does not rule out a link."""
+        distances = np.bitwise_count(self._sketches[others] ^ self._sketches[member]).sum(axis=1, dtype=np.int64)
+        close = distances <= self._resemblance.max_difference(self._sizes[member], self._sizes[others])
+        return others[close][distances[close].argsort()].tolist()
+
+    def _shingles(self, member: int) -> set:
+        return shingle_set(self._members["text"][member].as_py(), self._resemblance.width, FOLD_CASE)
 
 
 class _Postings:
