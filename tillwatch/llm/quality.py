@@ -14,7 +14,10 @@ SAMPLE_ROWS = 30_000
 
 
 def quality_statistics(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the features of each whole text. A share of nothing is 0."""
+    """``doc_id`` and the features of each whole text. A share of nothing is 0.
+
+    The shares hardly drift with length, so rules learnt on ordinary texts also hold for very long ones.
+    """
 
     def per(part: str, whole: str) -> Column:
         return F.col(part) / F.greatest(whole, F.lit(1))
@@ -23,7 +26,6 @@ def quality_statistics(documents: DataFrame) -> DataFrame:
         "words": F.col("n_words").cast("double"),
         "word_length": per("word_chars", "n_words"),
         "words_per_line": per("n_words", "n_lines"),
-        "distinct_word_share": per("n_distinct_words", "n_words"),
         "repeated_word_share": per("n_repeat_words", "n_words"),
         "repeated_line_share": per("n_dup_lines", "n_lines"),
         "symbol_share": per("n_symbols", "word_chars"),
@@ -62,7 +64,6 @@ def score_quality(
 def _counts(text: Column, words: Column) -> dict[str, Column]:
     return base_counts(text, words) | {
         "n_lines": F.size(worded_lines(text)),
-        "n_distinct_words": F.size(F.array_distinct(words)),
         "n_capitals": characters_matching(text, r"\p{Lu}+"),
         "n_digits": characters_matching(text, r"\p{Nd}+"),
         "n_stops": characters_matching(text, r"[.!?]+"),
