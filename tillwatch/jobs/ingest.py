@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, DecimalType, LongType
 from tillwatch.operators.changes import latest_per_group
 from tillwatch.operators.exports import HEADER_LINE, parse_export
 from tillwatch.operators.headers import table_by_header
-from tillwatch.runtime import broadcast_if_small
+from tillwatch.runtime import broadcast_if_small, materialize
 from tillwatch.schema import EXPORT_LINE, RECORD, RECORD_FIELDS, struct_of
 from tillwatch.sources.exports import read_export_lines
 from tillwatch.sources.storage import BatchLog, SnapshotTable
@@ -42,12 +42,17 @@ def ingest_export(spark: SparkSession, export: str, table: str) -> IngestedTable
     lines = read_export_lines(spark, export)
     line_hash = F.xxhash64("line_text", F.col("line_no") == HEADER_LINE).cast("decimal(28)")
     present = lines.groupBy("file_id").agg(F.sum(line_hash).alias("checksum"))
-    changed = broadcast_if_small(present.join(_latest_loads(files), LOADED_FILE.names, "left_anti"))
-
-    if not changed.isEmpty():
+    # Checksums are taken before the records, so a file that changes in between is loaded again next time.
+    if files.is_empty():
+        changed = materialize(present)
+    else:
+        changed = broadcast_if_small(present.join(_latest_loads(files), LOADED_FILE.names, "left_anti"))
+        lines = lines.join(changed, "file_id", "left_semi")
+
+    if files.is_empty() or not changed.isEmpty():
         load = records.next_number()
-        parsed = parse_export(lines.join(changed, "file_id", "left_semi"))
-        stored = records.append(parsed.withColumn("line_text", F.when(F.col("malformed"), F.col("line_text"))), load)
+        text_if_malformed = F.when(F.col("malformed"), F.col("line_text"))
+        stored = records.append(parse_export(lines).withColumn("line_text", text_if_malformed), load)
         rejects.append(stored.filter("malformed").select(*EXPORT_LINE.names), load)
         files.append(changed, load)
     return read_ingested(spark, table)
@@ -56,12 +61,11 @@ def ingest_export(spark: SparkSession, export: str, table: str) -> IngestedTable
 def read_ingested(spark: SparkSession, table: str) -> IngestedTables:
     """The current rows of a table that ``ingest_export`` wrote."""
     records, rejects, files = _logs(spark, table)
-    load = ["file_id", "batch_id"]
-    current = broadcast_if_small(_latest_loads(files).select(*load))
-    return IngestedTables(
-        records.read(LOADED_RECORD).join(current, load, "left_semi").select("file_id", *RECORD_FIELDS, "malformed"),
-        rejects.read(EXPORT_LINE).join(current, load, "left_semi"),
-    )
+    stored, malformed = records.read(LOADED_RECORD), rejects.read(EXPORT_LINE)
+    if not records.numbers() == files.numbers() == [0]:
+        current = broadcast_if_small(_latest_loads(files).select("file_id", "batch_id"))
+        stored, malformed = (rows.join(current, current.columns, "left_semi") for rows in (stored, malformed))
+    return IngestedTables(stored.select("file_id", *RECORD_FIELDS, "malformed"), malformed.select(*EXPORT_LINE.names))
 
 
 def load_by_header(spark: SparkSession, export: str, table: str) -> DataFrame:
