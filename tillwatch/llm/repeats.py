@@ -30,6 +30,7 @@ from tillwatch.llm.execution import Columns, map_partitions, map_texts, settle
 from tillwatch.llm.suffix_array import equal_to_previous, suffix_array
 from tillwatch.llm.words import LANE, concatenated_ranges, run_starts
 from tillwatch.operators.skew import group_totals, salted_join
+from tillwatch.runtime import BROADCAST_ROWS
 
 MIN_REPEAT_BYTES = 100
 MAX_REPEAT_BYTES = 4096
@@ -108,7 +109,9 @@ def _merged_spans(spans: DataFrame) -> DataFrame:
     """Each document's disjoint spans as rising ``first_seen.starts`` and ``.ends``, with those that touch joined."""
     starts, ends = F.collect_list("start"), F.collect_list("end")
     opening, closing = F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts))
-    return spans.groupBy("doc_id").agg(F.struct(opening.alias("starts"), closing.alias("ends")).alias("first_seen"))
+    # A document's spans come from all partitions, so gathering them before the shuffle would only add overhead.
+    by_document = spans.repartition("doc_id").groupBy("doc_id")
+    return by_document.agg(F.struct(opening.alias("starts"), closing.alias("ends")).alias("first_seen"))
 
 
 def _earliest_copies(segments: DataFrame) -> DataFrame:
@@ -119,10 +122,15 @@ def _earliest_copies(segments: DataFrame) -> DataFrame:
 def _uncrowded(segments: DataFrame, length: int, crowded_bytes: int) -> DataFrame:
     """The segments, with those of crowded anchors taken apart into single windows that are their own anchors."""
     crowded = group_totals(segments, "anchor", bytes=F.sum(F.length("text"))).filter(F.col("bytes") > crowded_bytes)
-    if crowded.isEmpty():
+    count = crowded.count()
+    if not count:
         return segments
-    marked = salted_join(segments, crowded, "anchor", ["doc_id", "start"], "left")
-    steps = marked.filter("bytes IS NOT NULL").withColumn("step", F.explode(F.sequence(F.lit(0), F.length("text") - length)))
+    if count <= BROADCAST_ROWS:
+        marked = segments.join(F.broadcast(crowded), "anchor", "left")
+    else:
+        marked = salted_join(segments, crowded, "anchor", ["doc_id", "start"], "left")
+    step = F.explode(F.sequence(F.lit(0), F.length("text") - length))
+    steps = marked.filter("bytes IS NOT NULL").withColumn("step", step)
     window = F.substring("text", F.col("step") + 1, F.lit(length))
     windows = steps.withColumns({"anchor": F.xxhash64(window), "text": window, "start": F.col("start") + F.col("step")})
     return marked.filter("bytes IS NULL").select(segments.columns).union(_earliest_copies(windows))
