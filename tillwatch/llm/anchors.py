@@ -43,11 +43,14 @@ def anchored_runs(texts: Sequence[bytes], length: int) -> tuple[Runs, np.ndarray
     starts = np.repeat(starts, parts) + MAX_RUN_WINDOWS * concatenated_ranges(np.zeros_like(parts), parts)
     ends, owners = np.minimum(np.repeat(ends, parts), starts + MAX_RUN_WINDOWS), np.repeat(owners, parts)
 
-    # Two equal windows hold their anchor at the same offset, so a run that has them holds its anchor twice.
-    spans = ends - starts + len(gram_hashes) - len(anchors)
-    is_anchor = gram_hashes[concatenated_ranges(starts, spans)] == np.repeat(anchors[starts], spans)
-    holders = np.cumsum(spans).searchsorted(np.flatnonzero(is_anchor), "right")
-    periodic = np.bincount(holders, minlength=len(starts)) > 1
+    def holds_anchor_twice(runs: np.ndarray) -> np.ndarray:
+        """Two equal windows hold their anchor at the same offset, so only such a run can have both."""
+        spans = ends[runs] - starts[runs] + len(gram_hashes) - len(anchors)
+        is_anchor = gram_hashes[concatenated_ranges(starts[runs], spans)] == np.repeat(anchors[starts[runs]], spans)
+        return np.add.reduceat(is_anchor, np.cumsum(spans) - spans, dtype=np.int32) > 1
+
+    in_stretches = np.array_split(np.arange(len(starts)), len(data) // _STRETCH_WINDOWS + 1)
+    periodic = np.concatenate([holds_anchor_twice(runs) for runs in in_stretches])
     base = text_starts[owners]
     return Runs(owners, starts - base, ends - base, anchors[starts].view(np.int64)), periodic
 
