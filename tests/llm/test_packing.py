@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -15,10 +16,12 @@ from tillwatch.llm.packing import assemble_sequences, pack_pieces
 from tillwatch.llm.packing_plan import enumerate_patterns, non_negative_least_squares, plan_layouts
 from tillwatch.llm.queries import packed_sequences
 from tillwatch.llm.stages import TOKENIZER
-from tillwatch.llm.tokens import token_pieces, tokenizer_file
+from tillwatch.llm.tokens import can_encode_by_word, token_pieces, tokenizer_file
 
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
+AWKWARD = [*"aJsÉßÿ×İΣ中7'.,<=~_ \t\n\0\x1c\xa0\u030c\u0338", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 def expected_pieces(texts: dict, capacity: int, name: str = TOKENIZER) -> list[tuple]:
     tokenizer, pieces = Tokenizer.from_file(str(tokenizer_file(name))), []
@@ -86,14 +89,16 @@ def test_a_hot_length_is_packed_alike_in_any_layout_and_an_overlong_piece_is_ref
 @needs_tokenizers
 @pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_awkward_texts_get_the_tokenizers_own_ids(spark, name, by_word):
-    texts = ["e \N{COMBINING ACUTE ACCENT}x İ ΟΔΟΣ Σ", "it's 'll  a<|endoftext|>b ", "\N{CITYSCAPE} 12\x85 \xa0 中文", "", " "]
-    pieces = token_pieces(documents(spark, texts).coalesce(1), tokenizer_file(name), 4, 1, by_word)
+    texts = ["e \N{COMBINING ACUTE ACCENT}x İ ΟΔΟΣ Σ", "it's a<|endoftext|>b ", "\N{CITYSCAPE} 12\x85", "", " "]
+    assert can_encode_by_word(Tokenizer.from_file(str(tokenizer_file(name)))) == by_word
+    texts += ["".join(random.Random(seed).choices(AWKWARD, k=30)) for seed in range(300)]
+    pieces = token_pieces(documents(spark, texts).coalesce(1), tokenizer_file(name), 4, 1)
     assert_same_rows(pieces, expected_pieces(dict(enumerate(texts)), 4, name))
 
 
 @needs_tokenizers
 def test_odd_documents_can_be_read_back_from_their_sequences(spark):
-    packed = pack_pieces(token_pieces(odd_documents(spark), tokenizer_file(TOKENIZER), 512, 1, by_word=True), 512)
+    packed = pack_pieces(token_pieces(odd_documents(spark), tokenizer_file(TOKENIZER), 512, 1), 512)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     found = [(*row[:4], sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in packed.collect()]
     assert_same_rows(found, expected_pieces(odd_texts(), 512))

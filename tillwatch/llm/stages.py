@@ -62,7 +62,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def checksummed_pieces(docs: DataFrame) -> DataFrame:
     """The documents' ``token_pieces`` under the production tokenizer, with ``ids_crc32``."""
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

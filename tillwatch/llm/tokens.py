@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tillwatch.llm.corpus import plain_texts
 from tillwatch.llm.execution import Columns, map_partitions, text_slices
@@ -24,31 +24,30 @@ VOCABULARY_SLICE_BYTES = 40 << 20
 _WORDS_PER_CALL = 128
 _TOKENS_PER_BATCH = 1 << 20
 
+# The unaccented and Latin-1 letters that begin a word, unless another letter or a mark may follow, and the rest.
+_LETTERS_AND_REST = r"(?s)^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[ -@\[-`{-~].*|)$"
+_PROBE = " \n".join(f"Ab{chr(code)}c aB{chr(code)} {chr(code)}" for code in range(0x370)) + " It's 12th,"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A tokenizer's file in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-def token_pieces(
-    documents: DataFrame, tokenizer_path: Path | str, max_tokens: int, end_id: int, by_word: bool = False
-) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_path: Path | str, max_tokens: int, end_id: int) -> DataFrame:
     """Rows of ``PIECE``: each document's token ids and then ``end_id``, cut after every ``max_tokens``.
 
     ``start`` counts the document's ids before the piece, and ``ids`` holds them as little-endian unsigned 32-bit
-    numbers. Set ``by_word`` for a tokenizer that splits at white space and drops it: each distinct word of a
-    batch is then encoded once, which gives the same ids several times faster. Executors do not need the file.
+    numbers. The tokenizer is a file of the ``tokenizers`` library, which executors need not be able to read.
 
     A null or empty text is the one token ``end_id``. Ids are read by ``one_row_per_id``, other columns are
     ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
-    encode = _encode_by_word if by_word else _encode_whole
+    encode = _encode_by_word if can_encode_by_word(_load(definition)) else _encode_whole
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _load(definition)
         rows, held = [], 0
         for part in text_slices(batches, VOCABULARY_SLICE_BYTES):
             for doc_id, body in zip(part["doc_id"].to_pylist(), encode(tokenizer, part["text"]), strict=True):
@@ -64,28 +63,64 @@ def token_pieces(
     return map_partitions(plain_texts(documents), pieces, PIECE)
 
 
+def can_encode_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether each distinct word can be encoded once, which gives the same ids several times faster.
+
+    That takes a byte-level BPE that marks word ends, ignores case and white space, and parts letters from signs.
+    """
+    if not getattr(tokenizer.model, "end_of_word_suffix", None):
+        return False
+    probe = pa.array([_PROBE])
+    return np.array_equal(*_encode_whole(tokenizer, probe), *_encode_by_word(tokenizer, probe))
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
+
+
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    return (np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, TOKEN) for text in texts)
+    return (_ids(tokenizer, text.as_py()) for text in texts)
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     split = pc.ascii_split_whitespace(texts)
     bounds, words = split.offsets.to_pylist(), split.flatten().dictionary_encode()
     del split
-    ids, counts = _encode_words(tokenizer, words.dictionary)
-    firsts, entries = np.cumsum(counts) - counts, words.indices.to_numpy()
+    parts = pc.extract_regex(words.dictionary, _LETTERS_AND_REST)
+    letters = pc.utf8_lower(pc.struct_field(parts, "letters")).dictionary_encode()
+    rests = pc.coalesce(pc.struct_field(parts, "rest"), words.dictionary).dictionary_encode()
+
+    # Each word is two entries of one table of id lists. Entry 0 is empty, for words that have no letters.
+    table = pa.concat_arrays(
+        [
+            pa.array([[]], pa.list_(pa.uint32())),
+            _encode_letters(tokenizer, letters.dictionary),
+            pa.array(_encode_whole(tokenizer, rests.dictionary), pa.list_(pa.uint32())),
+        ]
+    )
+    entries = 1 + np.column_stack([letters.indices.fill_null(-1), len(letters.dictionary) + rests.indices.to_numpy()])
+    spelled = table.take(entries.ravel())
+    ids, offsets = spelled.values.to_numpy(), spelled.offsets.to_numpy()[::2]
     for start, end in pairwise(bounds):
-        yield ids[concatenated_ranges(firsts[entries[start:end]], counts[entries[start:end]])]
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words end to end, and how many each has. Calls are costly, so each takes a line of words."""
-    ids, counts = [np.empty(0, TOKEN)], [np.empty(0, np.int64)]
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        line = words[first : first + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(" ".join(line), add_special_tokens=False)
-        token_starts = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[::2]
-        word_starts = np.cumsum([0, *(len(word) + 1 for word in line)])
-        ids.append(np.array(encoding.ids, TOKEN))
-        counts.append(np.diff(token_starts.searchsorted(word_starts)))
-    return np.concatenate(ids), np.concatenate(counts)
+        own = words.indices[start:end].to_numpy()
+        yield ids[concatenated_ranges(offsets[own], offsets[own + 1] - offsets[own])]
+
+
+def _encode_letters(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """The ids of runs of lower-case letters. They need only the model, and its word ends tell them apart."""
+    model_only = Tokenizer(tokenizer.model)
+    model_only.normalizer = normalizers.ByteLevel()
+    model_only.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(model_only.normalizer.normalize_str(" "))
+    lines = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words) + 1, _WORDS_PER_CALL))
+    ids = np.concatenate([_ids(model_only, " ".join(line.to_numpy(zero_copy_only=False))) for line in lines])
+
+    suffix = tokenizer.model.end_of_word_suffix
+    word_ends = [number for token, number in model_only.get_vocab().items() if token.endswith(suffix)]
+    return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(np.isin(ids, word_ends)) + 1), ids)
