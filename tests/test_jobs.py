@@ -109,6 +109,8 @@ def test_a_refresh_reads_only_new_batches_and_keeps_few_versions(spark, tmp_path
 def test_one_chart_can_be_refreshed_by_its_collections_name(spark, odd_dir, tmp_path):
     tillwatch("dashboard", "--log-tables", collections=odd_dir, output=tmp_path, only="city_segments")
     assert [path.name for path in tmp_path.iterdir()] == ["items_by_city"]
+    with pytest.raises(ValueError, match="new output"):
+        tillwatch("dashboard", collections=tmp_path / "another-source", output=tmp_path, only="city_segments")
 
 
 def test_repairing_repaired_logs_removes_nothing(spark, odd_dir, tmp_path):
@@ -247,7 +249,9 @@ def test_chosen_segments_and_fitted_models_score_an_export_for_further_training(
     assert scored.count() == SnapshotTable(spark, str(tmp_path / "shop" / "scored_customers")).read().count() == 4
 
 
-def test_files_with_different_headers_load_into_one_table(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_positions", [0, 100])
+def test_files_with_different_headers_load_into_one_table(spark, tmp_path, monkeypatch, broadcast_positions):
+    monkeypatch.setattr("tillwatch.operators.headers.BROADCAST_POSITIONS", broadcast_positions)
     (tmp_path / "export").mkdir()
     (tmp_path / "export" / "a.csv").write_text('id,"a.b, c",,id,line_no\n1,"x, ""y""",lost,lost,true,lost\n\n2\n')
     (tmp_path / "export" / "b.csv").write_text(f"ID,line_no,id\r\n1e3,FALSE,{2**31}\r\n")

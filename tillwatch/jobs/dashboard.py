@@ -93,10 +93,11 @@ def _catch_up(store: FolderStore, collection: Collection, path: str) -> None:
     """
     log, build = store.log(collection), CHARTS[collection].build
     chart = SnapshotTable(store.spark, path) if collection.keys else BatchLog(store.spark, path)
+    totals = SnapshotTable(store.spark, f"{path}/totals")
     batches, covered = log.numbers(), max(chart.numbers(), default=-1)
     end = max(batches, default=-1) + 1
-    if end < covered:
-        raise ValueError(f"{path} covers batches that {log.root.uri} does not have. Choose a new output.")
+    if end < covered or collection.keys and totals.is_empty() and not chart.is_empty():
+        raise ValueError(f"{path} was not built from the batches of {log.root.uri}. Choose a new output.")
     if end == covered:
         return
 
@@ -104,7 +105,6 @@ def _catch_up(store: FolderStore, collection: Collection, path: str) -> None:
     if not collection.keys:
         chart.append(build(fresh), end)
         return
-    totals = SnapshotTable(store.spark, f"{path}/totals")
     merged = totals.replace(latest_per_group(totals.read(collection.schema).unionByName(fresh), collection.keys))
     chart.replace(build(merged), end)
 
