@@ -32,13 +32,14 @@ def salted_join(
     """Join each row to the one row of ``groups`` with its key.
 
     The column ``group_size`` of ``sizes``, by default of ``groups``, counts each key's rows. Those of a large
-    group are spread by their ``spread_by`` columns, and the group's row is sent to each part. Only the
-    ``HOT_KEYS`` largest keys are broadcast; any other holds under 1 / ``HOT_KEYS`` of the rows.
+    group are spread by their ``spread_by`` columns, and the group's row is sent to each part. Large means
+    over 1 / ``HOT_KEYS`` of the rows, so fewer keys than that are broadcast.
     """
     sizes = groups if sizes is None else sizes
     salts = F.least(F.ceil(F.col("group_size") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    largest = sizes.filter(salts > 1).orderBy(F.desc("group_size"), key).limit(HOT_KEYS)
-    hot = F.broadcast(largest.select(key, salts.alias("_salts")))
+    total = sizes.agg(F.sum("group_size")).first()[0] or 0
+    large = sizes.filter(F.col("group_size") > max(total // HOT_KEYS, ROWS_PER_SALT))
+    hot = F.broadcast(large.select(key, salts.alias("_salts")))
     ways = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways))
     copies = groups.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
