@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.corpus import plain_texts
 from tillwatch.llm.rule_ensemble import RuleEnsemble, RuleSettings
 from tillwatch.llm.text_statistics import base_counts, characters_matching, measured, worded_lines
+from tillwatch.operators.sampling import uniform
 from tillwatch.runtime import materialize
 
 SAMPLE_ROWS = 30_000
@@ -42,7 +43,9 @@ def fit_quality_rules(
 ) -> RuleEnsemble:
     """Fit rules to the ``quality_statistics`` of a repeatable sample of at most ``sample_rows`` labelled rows."""
     examples = statistics.join(labels.select("doc_id", "label"), "doc_id")
-    sample = examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toArrow()
+    # Thinned out first, or every partition would send a whole sample's worth of rows to be ranked.
+    draw, share = uniform("doc_id"), 2 * sample_rows / max(examples.count(), 1)
+    sample = examples.filter(draw < share).orderBy(draw, "doc_id").limit(sample_rows).toArrow()
     columns = {name: sample[name].to_numpy() for name in statistics.drop("doc_id").columns}
     return RuleEnsemble.fit(columns, sample["label"].to_numpy(), settings)
 
