@@ -53,6 +53,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, for the state that a loop carries from step to step.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies estimates. After a few steps the
+    optimizer would spend all its time on numbers with millions of digits. A table's size is measured anew.
+    """
+    path = work_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch on the executors while several outputs are written from it."""
