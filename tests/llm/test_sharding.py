@@ -23,7 +23,7 @@ def test_full_shards_trade_documents_until_communities_are_mostly_together(spark
     draw = random.Random(0)
     links = [(node, node // 20 * 20 + draw.randrange(20)) for node in range(800) for _ in range(4)]
     sizes = local_frame(spark, [(node, draw.randint(5, 15)) for node in range(800)], "doc_id bigint, size bigint")
-    placed = as_pandas(assign_shards(sizes, local_frame(spark, links, "a bigint, b bigint"), 4, slack=0.02, sweeps=4))
+    placed = as_pandas(assign_shards(sizes, local_frame(spark, links, "a bigint, b bigint"), 4, slack=0.02))
     assert_balanced(placed, 4, slack=0.02)
     shard = dict(zip(placed.doc_id, placed.shard))
     assert len(shard) == 800 and sum(shard[a] != shard[b] for a, b in links) < 0.3 * len(links)

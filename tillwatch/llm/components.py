@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import group_totals, salted_join
-from tillwatch.runtime import materialize
+from tillwatch.runtime import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,4 +31,4 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _stored(edges: DataFrame) -> DataFrame:
     """Distinct edges, each from a ``node`` to a smaller ``other``."""
-    return materialize(edges.toDF("node", "other").filter("other < node").distinct())
+    return written(edges.toDF("node", "other").filter("other < node").distinct())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import one_row_per_id
 from tillwatch.operators.skew import group_totals, salted_join, with_total_ahead
-from tillwatch.runtime import materialize
+from tillwatch.runtime import materialize, written
 
 QUOTA_ATTEMPTS = 24
 
@@ -47,7 +47,7 @@ def assign_shards(sizes: DataFrame, links: DataFrame, shards: int, slack: float
     nodes = materialize(nodes.join(edges.groupBy("doc_id").agg(F.count("*").alias("group_size")), "doc_id", "left"))
     capacity = int((1 + slack) * _total_size(nodes) / shards)
 
-    placed = materialize(_deal(nodes.filter("group_size IS NOT NULL"), [0] * shards))
+    placed = written(_deal(nodes.filter("group_size IS NOT NULL"), [0] * shards))
     for _ in range(sweeps):
         requests = _requests(placed, edges)
         if requests.isEmpty():
@@ -57,7 +57,7 @@ def assign_shards(sizes: DataFrame, links: DataFrame, shards: int, slack: float
         if moves.isEmpty():
             break
         moved = placed.join(moves, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard"))
-        placed = materialize(moved.drop("target"))
+        placed = written(moved.drop("target"))
 
     fillers = _deal(nodes.filter("group_size IS NULL"), _loads(placed, "shard", shards))
     everything = materialize(placed.unionByName(fillers).select("doc_id", "size", "shard"))
