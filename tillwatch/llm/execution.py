@@ -37,6 +37,8 @@ def map_partitions(
         for columns in function(arriving):
             if len(columns) and len(columns[0]):
                 yield pa.record_batch(list(columns), schema=layout)
+        # Workers are reused, and would otherwise hold on to the memory of the largest task that they ever ran.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(batches, struct)
 
