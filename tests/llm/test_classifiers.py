@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tests.llm.made_up import by_id, documents, odd_documents, odd_texts, prose
 from tests.support import assert_same_rows, column, physical_plan
 from tillwatch.llm.labels import Holdout, logistic
-from tillwatch.llm.quality import score_quality
+from tillwatch.llm.quality import QualityClassifier, score_quality
 from tillwatch.llm.queries import quality_scores, toxicity_scores
 from tillwatch.llm.rule_ensemble import RuleEnsemble, lasso_logistic
 from tillwatch.llm.text_cnn import CnnSettings, TextCnn
-from tillwatch.llm.toxicity import language_thresholds, score_toxicity
+from tillwatch.llm.toxicity import ToxicityClassifier, language_thresholds, score_toxicity
 from tillwatch.runtime import local_frame
 
 RUDE = ["grumbleworm", "Snarflepox", "blightnose"]
@@ -54,6 +54,18 @@ class TestToxicity:
         scored = by_id(score_toxicity(documents(spark, texts), known, sample_bytes=200_000, settings=QUICK))
         assert [key for key in range(300, 402) if scored[key].flagged] == list(range(300, 402, 5))
 
+    @pytest.mark.parametrize("labelled", [300, 0])
+    def test_a_saved_classifier_judges_as_one_trained_in_place(self, spark, tmp_path, labelled):
+        rows = documents(spark, corpus(rude))
+        known = labels(spark, {key: int(key % 5 == 0) for key in range(labelled)})
+        known = known.withColumns({name: F.lit("clash") for name in ("size", "score", "lang")})
+        fitted = ToxicityClassifier.fit(rows, known, settings=QUICK)
+        fitted.save(spark, str(tmp_path))
+        loaded = ToxicityClassifier.load(spark, str(tmp_path))
+        assert loaded.network.settings == QUICK
+        assert_same_rows(loaded.thresholds, fitted.thresholds)
+        assert_same_rows(loaded.score(rows), score_toxicity(rows, known, settings=QUICK))
+
     def test_wide_filters_tell_a_phrase_from_its_words(self):
         def text(key: int) -> bytes:
             middle = "go away" if key % 2 else f"away {prose(3, key)} go"
@@ -97,6 +109,14 @@ class TestQuality:
         assert sorted(column(scored.filter("score < 0.7"), "doc_id")) == list(range(0, 400, 5))
         assert_same_rows(score_quality(rows.repartition(3), known, sample_rows=200), scored)
 
+    def test_a_saved_classifier_scores_as_one_fitted_in_place(self, spark, tmp_path):
+        rows, known = documents(spark, corpus(junk)), labels(spark, {key: int(key % 5 > 0) for key in range(300)})
+        fitted = QualityClassifier.fit(rows, known)
+        fitted.save(spark, str(tmp_path))
+        loaded = QualityClassifier.load(spark, str(tmp_path))
+        assert loaded == fitted and loaded.rules.weights
+        assert_same_rows(loaded.score(rows), score_quality(rows, known))
+
 
 @pytest.mark.parametrize("score", [score_quality, lambda *tables: score_toxicity(*tables, settings=QUICK)])
 @pytest.mark.parametrize("known", [{}, {3: 1, 999: 0}, {key: key % 2 for key in range(28)}])

@@ -2,18 +2,60 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import plain_texts
-from tillwatch.llm.rule_ensemble import RuleEnsemble, RuleSettings
+from tillwatch.llm.rule_ensemble import Condition, RuleEnsemble, RuleSettings
 from tillwatch.llm.text_statistics import base_counts, characters_matching, measured, worded_lines
+from tillwatch.models.saving import SavedModel, read_settings, write_settings
 from tillwatch.operators.sampling import uniform
-from tillwatch.runtime import materialize
+from tillwatch.runtime import broadcast_if_small, materialize
+from tillwatch.sources.filesystem import Location
 
 SAMPLE_ROWS = 30_000
 
 
+@dataclass(frozen=True)
+class QualityClassifier(SavedModel):
+    """Fitted rules, for training once and scoring corpora that have no labels. They are saved as readable JSON.
+
+    It learns from and reads documents as ``score_quality`` does, and gives the same results.
+    """
+
+    rules: RuleEnsemble
+
+    @classmethod
+    def fit(
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        sample_rows: int = SAMPLE_ROWS,
+        settings: RuleSettings = RuleSettings(),
+    ) -> Self:
+        """Fit the rules. Only the labelled documents are measured for that."""
+        labelled = documents.join(broadcast_if_small(labels.select("doc_id")), "doc_id", "semi")
+        return cls(fit_quality_rules(materialize(quality_statistics(labelled)), labels, sample_rows, settings))
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """``(doc_id, score)``, computed as the texts are scanned."""
+        return quality_statistics(documents).select("doc_id", self.rules.score().alias("score"))
+
+    def write(self, folder: Location) -> None:
+        weighted = self.rules.weights.items()
+        rules = [{"weight": weight, "conditions": [part._asdict() for part in rule]} for rule, weight in weighted]
+        write_settings(folder, "rules", {"intercept": self.rules.intercept, "rules": rules})
+
+    @classmethod
+    def read(cls, folder: Location) -> Self:
+        saved = read_settings(folder, "rules")
+        weights = {tuple(Condition(**part) for part in rule["conditions"]): rule["weight"] for rule in saved["rules"]}
+        return cls(RuleEnsemble(saved["intercept"], weights))
+
+
 def quality_statistics(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the features of each whole text. A share of nothing is 0.
 

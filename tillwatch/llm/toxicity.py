@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import one_row_per_id, or_empty
 from tillwatch.llm.execution import map_texts
 from tillwatch.llm.text_cnn import CnnSettings, TextCnn
+from tillwatch.models.saving import SavedModel, read_settings, write_settings
 from tillwatch.operators.skew import group_totals, salted_join, with_total_ahead
-from tillwatch.runtime import materialize
+from tillwatch.runtime import broadcast_if_small, materialize
+from tillwatch.sources.filesystem import Location
 
 SAMPLE_BYTES = 12 << 20
 _EXAMPLE_OVERHEAD_BYTES = 256
@@ -18,6 +25,59 @@ DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 200
 MIN_EXAMPLES_PER_LABEL = 10
 
+_LAYERS = ("kernels", "biases", "head", "intercept")
+
+
+@dataclass(frozen=True)
+class ToxicityClassifier(SavedModel):
+    """A network and its ``(lang, threshold)`` rows, for training once and judging corpora that have no labels.
+
+    It learns from and reads documents as ``score_toxicity`` does, and gives the same results.
+    """
+
+    network: TextCnn
+    thresholds: DataFrame
+
+    @classmethod
+    def fit(
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        sample_bytes: int = SAMPLE_BYTES,
+        settings: CnnSettings = CnnSettings(),
+    ) -> Self:
+        """Train and calibrate. Only the labelled documents are scored for that."""
+        texts = _texts(documents).join(broadcast_if_small(labels.select("doc_id")), "doc_id", "semi")
+        network = fit_network(texts, labels, sample_bytes, settings)
+        return cls(network, _thresholds(_scores(texts, network), labels))
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """``(doc_id, score, threshold, flagged)``. A language that was not calibrated has the default threshold."""
+        return _flagged(_scores(_texts(documents), self.network), self.thresholds)
+
+    def write(self, folder: Location) -> None:
+        network = self.network
+        layers = {name: getattr(network, name).tolist() for name in _LAYERS}
+        write_settings(folder, "network", {"settings": asdict(network.settings), "longest": network.longest, **layers})
+        slots = np.flatnonzero(network.owners)
+        vectors = pa.array(list(network.embeddings[slots]), pa.list_(pa.float32()))
+        embeddings = pa.table({"slot": slots, "owner": network.owners[slots].view(np.int64), "vector": vectors})
+        folder.spark.createDataFrame(embeddings).write.parquet((folder / "embeddings").uri)
+        self.thresholds.write.parquet((folder / "thresholds").uri)
+
+    @classmethod
+    def read(cls, folder: Location) -> Self:
+        saved = read_settings(folder, "network")
+        network = TextCnn(CnnSettings(**saved["settings"] | {"widths": tuple(saved["settings"]["widths"])}))
+        network.longest = saved["longest"]
+        for name in _LAYERS:
+            getattr(network, name)[:] = saved[name]
+        embeddings = folder.spark.read.parquet((folder / "embeddings").uri).toArrow()
+        slots, vectors = embeddings["slot"].to_numpy(), embeddings["vector"].combine_chunks().flatten().to_numpy()
+        network.owners[slots] = embeddings["owner"].to_numpy().view(np.uint64)
+        network.embeddings[slots] = vectors.reshape(-1, network.settings.dimensions)
+        return cls(network, folder.spark.read.parquet((folder / "thresholds").uri))
+
 
 def score_toxicity(
     documents: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES, settings: CnnSettings = CnnSettings()
@@ -31,18 +91,9 @@ def score_toxicity(
     all scores are the smoothed share of label 1. Ids are read by ``one_row_per_id``, other columns are ignored,
     and no rows give no rows.
     """
-    columns = F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), or_empty("lang").alias("lang")
-    texts = one_row_per_id(documents.select(*columns)).withColumn("text", F.lower("text").cast("binary"))
-    network = fit_network(texts, labels, sample_bytes, settings)
-
-    def scores(doc_ids: list[int], texts: list[bytes], languages: list[str]) -> tuple:
-        return doc_ids, network.scores(texts), languages
-
-    scored = materialize(map_texts(texts, scores, "doc_id bigint, score double, lang string"))
-    thresholds = materialize(language_thresholds(scored.join(labels, "doc_id")))
-    judged = salted_join(scored, thresholds, "lang", ["doc_id"], "left", sizes=group_totals(scored, "lang"))
-    judged = judged.fillna({"threshold": DEFAULT_THRESHOLD})
-    return judged.selectExpr("doc_id", "score", "threshold", "score >= threshold AS flagged")
+    texts = _texts(documents)
+    scored = _scores(texts, fit_network(texts, labels, sample_bytes, settings))
+    return _flagged(scored, _thresholds(scored, labels))
 
 
 def fit_network(texts: DataFrame, labels: DataFrame, sample_bytes: int, settings: CnnSettings) -> TextCnn:
@@ -51,7 +102,7 @@ def fit_network(texts: DataFrame, labels: DataFrame, sample_bytes: int, settings
     A text that would take over a quarter of its label's bytes is not drawn.
     """
     sizes = texts.select("doc_id", (F.length("text") + _EXAMPLE_OVERHEAD_BYTES).alias("size"))
-    examples = materialize(sizes.join(labels, "doc_id"))
+    examples = materialize(sizes.join(labels.select("doc_id", "label"), "doc_id"))
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     eligible = examples.filter(F.col("size") <= sample_bytes // 8)
     lined_up = with_total_ahead(eligible, F.col("size"), ["doc_id"], ["label"])
@@ -78,3 +129,25 @@ def language_thresholds(examples: DataFrame) -> DataFrame:
     choices = counts.select("lang", choice.alias("choice"), F.least(toxic, rows - toxic).alias("rarer"))
     enough = choices.filter(F.col("rarer") >= MIN_EXAMPLES_PER_LABEL)
     return enough.groupBy("lang").agg(F.max("choice")["threshold"].alias("threshold"))
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    columns = F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), or_empty("lang").alias("lang")
+    return one_row_per_id(documents.select(*columns)).withColumn("text", F.lower("text").cast("binary"))
+
+
+def _scores(texts: DataFrame, network: TextCnn) -> DataFrame:
+    def scores(doc_ids: list[int], texts: list[bytes], languages: list[str]) -> tuple:
+        return doc_ids, network.scores(texts), languages
+
+    return materialize(map_texts(texts, scores, "doc_id bigint, score double, lang string"))
+
+
+def _thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    return materialize(language_thresholds(scored.join(labels.select("doc_id", "label"), "doc_id")))
+
+
+def _flagged(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+    judged = salted_join(scored, thresholds, "lang", ["doc_id"], "left", sizes=group_totals(scored, "lang"))
+    judged = judged.fillna({"threshold": DEFAULT_THRESHOLD})
+    return judged.selectExpr("doc_id", "score", "threshold", "score >= threshold AS flagged")
