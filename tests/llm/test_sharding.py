@@ -1,13 +1,14 @@
 import random
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import odd_documents, odd_texts
 from tests.support import as_pandas, assert_same_rows
 from tillwatch.llm.queries import document_shards
-from tillwatch.llm.sharding import assign_shards, group_links
+from tillwatch.llm.sharding import assign_shards, group_links, write_shards
 from tillwatch.runtime import local_frame
 
 
@@ -61,3 +62,23 @@ def test_the_query_keeps_equal_texts_together_in_even_shards(spark, shop_dir, ta
     assert_balanced(placed, 8)
     assert sorted(placed.doc_id) == sorted(texts) and placed.shard.nunique() == 8
     assert placed.groupby(placed.doc_id.map(texts)).shard.nunique().max() == 1
+
+
+def test_shards_are_written_as_bounded_files_in_slot_order(spark, tmp_path):
+    texts, target = odd_texts(), tmp_path / "shards"
+    places = [(key, number % 2, number // 2) for number, key in enumerate(reversed(texts))]
+    placed = local_frame(spark, places, "doc_id bigint, shard int, slot bigint")
+    write_shards(odd_documents(spark).withColumn("part", F.lit("clash")), placed, str(target), rows_per_file=4)
+    for shard in (0, 1):
+        files = [pq.ParquetFile(path).read() for path in sorted(target.glob(f"shard={shard}/part=*/*.parquet"))]
+        stored = [(row["slot"], row["doc_id"], row["text"]) for file in files for row in file.to_pylist()]
+        assert stored == [(slot, key, texts[key]) for key, own, slot in places if own == shard]
+        assert {len(file) for file in files[:-1]} == {4}
+
+
+def test_written_shards_are_never_replaced(spark, tmp_path):
+    nowhere = local_frame(spark, [], "doc_id bigint, shard int, slot bigint")
+    write_shards(odd_documents(spark), nowhere, str(tmp_path / "shards"))
+    with pytest.raises(FileExistsError):
+        write_shards(odd_documents(spark), nowhere, str(tmp_path / "shards"))
+    assert [path.name for path in tmp_path.iterdir()] == ["shards"]

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tillwatch.llm.corpus import one_row_per_id
 from tillwatch.operators.skew import group_totals, salted_join, with_total_ahead
 from tillwatch.runtime import materialize, written
+from tillwatch.sources.filesystem import Location
 
 QUOTA_ATTEMPTS = 24
+ROWS_PER_FILE = 50_000
 
 
 def group_links(members: DataFrame, group: str) -> DataFrame:
@@ -64,6 +66,22 @@ def assign_shards(sizes: DataFrame, links: DataFrame, shards: int, slack: float
     return with_total_ahead(everything, F.lit(1), ["shard", "doc_id"], ["shard"]).withColumnRenamed("ahead", "slot")
 
 
+def write_shards(documents: DataFrame, placed: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write the documents that ``assign_shards`` has ``placed`` to a new folder, which appears whole or not at all.
+
+    Each ``shard=S/part=P`` holds one Parquet file with ``rows_per_file`` consecutive slots in order, so many tasks
+    write one shard. Documents keep their columns, except any named ``shard``, ``part`` or ``slot``. Ids are read by
+    ``one_row_per_id``, and no rows give a folder without data files.
+    """
+    if rows_per_file < 1:
+        raise ValueError("A file must hold at least one document.")
+    places = placed.select("doc_id", "shard", F.floor(F.col("slot") / rows_per_file).alias("part"), "slot")
+    rows = one_row_per_id(documents.drop("shard", "part", "slot")).join(places, "doc_id")
+    in_order = rows.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
+    with Location(documents.sparkSession, path).created_whole() as folder:
+        in_order.write.partitionBy("shard", "part").parquet(folder.uri)
+
+
 def _deal(nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
     """Give each node a ``shard``, so that the lightest shards rise to a common level."""
     total = _total_size(nodes)
