@@ -2,7 +2,7 @@
 
 import duckdb
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows
@@ -10,7 +10,7 @@ from tillwatch.llm.__main__ import main
 from tillwatch.llm.chat import CHAT_SUMMARY_SQL, chatml, format_conversations, read_chatml, summarize_chatml
 from tillwatch.llm.corpus import read_corpus_table
 from tillwatch.llm.template_compiler import compile_template, fold
-from tillwatch.llm.template_sandbox import unescape
+from tillwatch.llm.template_sandbox import escape, unescape
 from tillwatch.llm.template_syntax import Constant, Name, Output, TemplateError, parse
 from tillwatch.runtime import local_frame
 from tillwatch.sources.storage import SnapshotTable
@@ -93,6 +93,15 @@ def test_no_text_can_forge_a_turn_and_the_mask_covers_just_the_assistant(turns):
     assert [unescape(text[start:end]) for start, end in spans] == answers
 
 
+@given(st.text("#<|\\\n"), st.lists(st.text("#<|", min_size=1, max_size=3), max_size=3))
+@example("#####", ["###"])
+@example("<|", ["<|", "|"])
+def test_control_strings_that_overlap_are_escaped_reversibly(text, controls):
+    escaped = escape(text, *controls)
+    assert unescape(escaped) == text
+    assert not any(control in escaped for control in controls if len(control) > 1)
+
+
 def test_a_conversation_becomes_one_row_of_chatml(spark):
     turns = local_frame(spark, [(1, 10**12, "assistant", "Hi"), (1, -5, "user", "Hello")], TURN)
     (row,) = format_conversations(turns, chatml(add_generation_prompt=True)).collect()

@@ -33,10 +33,9 @@ def as_text(value: object) -> str:
 
 
 def escape(text: str, *controls: str) -> str:
-    """Double each backslash, and put one before the last character of each control string."""
-    text = as_text(text).replace("\\", "\\\\")
-    for control in map(as_text, controls):
-        text = _replace(text, control, f"{control[:-1]}\\{control[-1]}")
+    """Double each backslash, and put one before the last character of each control string, even where they overlap."""
+    endings = [f"{re.escape(control[-1])}(?<={re.escape(control)})" for control in map(as_text, controls)]
+    text = re.sub("|".join([r"\\", *endings]), r"\\\g<0>", as_text(text))
     checked_size(len(text))
     return text
 
