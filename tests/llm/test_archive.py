@@ -91,5 +91,12 @@ def test_a_malformed_file_is_an_error(data):
         list(warc.split_records(io.BytesIO(data)))
 
 
+def test_a_file_of_another_format_is_refused_at_its_first_line():
+    stream = io.BytesIO(b"junk\n" * 1000)
+    with pytest.raises(ValueError, match="WARC"):
+        list(warc.split_records(stream))
+    assert stream.tell() == len(b"junk\n")
+
+
 def test_the_query_matches_brute_force(spark, shop_dir, table):
     assert_same_rows(archived_pages(spark, shop_dir), described(table("pages", "html")))

@@ -135,7 +135,7 @@ def parse_records(contents: DataFrame) -> DataFrame:
 def split_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
     """The head and payload of each record. Records are told apart by length, so a payload may hold anything."""
     while header := stream.readline():
-        while not header.endswith(BLANK_LINE) and (line := stream.readline()):
+        while header.startswith(b"WARC/") and not header.endswith(BLANK_LINE) and (line := stream.readline()):
             header += line
         length = re.search(rb"(?i)\r\nContent-Length:[ \t]*(\d+)", header)
         if not header.startswith(b"WARC/") or not length:
