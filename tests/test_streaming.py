@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.serializers import CPickleSerializer
 from pyspark.sql import functions as F
 
 from tests.made_up import customer, lapsed, population
@@ -88,6 +89,32 @@ def test_one_large_partition_reaches_the_console_in_small_pages(spark):
     assert max(map(len, fetched)) < 7500
 
 
+def test_alerts_are_fetched_in_a_fraction_of_their_printed_size(spark, inbox, run, capsys, monkeypatch):
+    sizes, loads = [], CPickleSerializer.loads
+
+    def measured(serializer, received):
+        sizes.append(len(received))
+        return loads(serializer, received)
+
+    monkeypatch.setattr(CPickleSerializer, "loads", measured)
+    fields = ("customer_id", "city", "total_spend")
+    sent = [{name: row[name] for name in fields} for row in population(5000)]
+    inbox.send(*[lapsed(**values) for values in sent])
+    wait_for(start_risk_alerts(inbox.topic, AlertSink(spark), run))
+
+    alerts = sorted(printed_alerts(capsys), key=lambda alert: alert["customer_id"])
+    assert [{name: alert[name] for name in fields} for alert in alerts] == sent
+    assert 0 < sum(sizes) < len(json.dumps(alerts)) / 8
+
+
+def test_pages_keep_repeated_and_oversized_lines_whole(spark):
+    repeated, oversized = "\N{CITYSCAPE}" * 5, "far " * 500
+    lines = spark.range(3001, numPartitions=2).select(F.when(F.col("id") == 700, oversized).otherwise(repeated))
+    fetched = list(pages(lines.toDF("line"), 1000))
+    assert Counter("\n".join(fetched).split("\n")) == {repeated: 3000, oversized: 1}
+    assert max(len(page.encode()) for page in fetched if page != oversized) <= 1000
+
+
 def test_collections_log_only_changes_and_store_a_retried_batch_once(spark, inbox, run, output):
     store = FolderStore(spark, output)
     inbox.send(lapsed(total_spend=10.0), customer(city="Brill"), JUNK)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +30,33 @@ def print_lines(frame: DataFrame, prefix: str) -> None:
 
 
 def pages(lines: DataFrame, page_bytes: int = PAGE_BYTES) -> Iterator[str]:
-    """All of the column ``line``, as pages of about ``page_bytes`` that are fetched one at a time."""
-    with cached(lines):
-        if total := lines.agg(F.sum(F.octet_length("line"))).first()[0]:
-            count = math.ceil(total / page_bytes)
-            page = F.pmod(F.xxhash64("line"), F.lit(count)).cast("int")
-            dealt = lines.withColumn("page", page).repartitionById(count, "page")
-            texts = dealt.groupBy("page").agg(F.concat_ws("\n", F.collect_list("line")))
-            yield from (text for _, text in texts.toLocalIterator())
+    """All of the column ``line``, as pages of at most ``page_bytes``. A longer line is a page of its own.
+
+    Lines repeat their field names, so the executors compress each page. About ``page_bytes`` of compressed pages
+    are fetched at a time, and unpacked one by one.
+    """
+    with cached(_compressed_pages(lines, page_bytes)) as compressed:
+        if total := compressed.agg(F.sum(F.octet_length("page"))).first()[0]:
+            dealt = compressed.repartition(math.ceil(total / page_bytes))
+            # A DataFrame's own iterator sends binary values as text, which makes them half as large again.
+            for page in dealt.rdd.map(itemgetter("page")).toLocalIterator():
+                yield zlib.decompress(page).decode()
+
+
+def _compressed_pages(lines: DataFrame, page_bytes: int) -> DataFrame:
+    def packed(page: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"page": [zlib.compress(b"\n".join(page))]})
+
+    def paged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        page, size = [], 0
+        for batch in batches:
+            for line in batch["line"].drop_null().to_numpy(zero_copy_only=False):
+                if page and size + len(line) > page_bytes:
+                    yield packed(page)
+                    page, size = [], 0
+                page.append(line)
+                size += len(line) + 1
+        if page:
+            yield packed(page)
+
+    return lines.select(F.col("line").cast("binary")).mapInArrow(paged, "page binary")
