@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -17,6 +18,7 @@ from tillwatch.functions.rules import CHURN_RULE, LEVELS, ChurnRule
 from tillwatch.models.features import MODEL_FEATURES, FeatureModel
 from tillwatch.models.saving import SavedModel, read_settings, write_settings
 from tillwatch.operators.cleaning import usable_rows
+from tillwatch.runtime import work_folder
 from tillwatch.sources.filesystem import Location
 
 LABEL, PREDICTION = "satisfaction_level", "predicted_level"
@@ -29,6 +31,8 @@ MAX_ITERATIONS = 100
 TOLERANCE = 1e-7
 # Rows of a single level have infinite intercepts. This bound gives the same probabilities without NaN.
 MAX_INTERCEPT = 1e3
+# Spark ML caches some 80 bytes per row, many times its size in Parquet, and reads them again in every iteration.
+ROWS_PER_TASK = 500_000
 
 
 def labelled_rows(records: DataFrame) -> DataFrame:
@@ -51,9 +55,11 @@ class SatisfactionClassifier(SavedModel):
         """
         features = FeatureModel.fit(labelled, predictors)
         terms = np.zeros((len(LEVELS), len(predictors) + 1))
-        if features.scaling.row_count:
+        if row_count := features.scaling.row_count:
             solver = LogisticRegression(family="multinomial", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-            fitted = solver.fit(_examples(features.transform(labelled), features.scaled_names))
+            scaled = features.transform(labelled).select(*features.scaled_names, LABEL)
+            with _in_bounded_tasks(scaled, row_count) as bounded:
+                fitted = solver.fit(_examples(bounded, features.scaled_names))
             terms[:, :-1] = fitted.coefficientMatrix.toArray()
             terms[:, -1] = np.nan_to_num(fitted.interceptVector.toArray(), posinf=MAX_INTERCEPT)
         return cls(features, dict(zip(LEVELS, terms.tolist())))
@@ -122,3 +128,25 @@ def _examples(scaled: DataFrame, names: Sequence[str]) -> DataFrame:
         vector.alias("features", metadata={"ml_attr": {"num_attrs": len(names)}}),
         label.alias("label", metadata={"ml_attr": {"type": "nominal", "vals": list(LEVELS)}}),
     )
+
+
+@contextmanager
+def _in_bounded_tasks(rows: DataFrame, row_count: int) -> Iterator[DataFrame]:
+    """All rows in partitions of at most ``ROWS_PER_TASK``, from scratch files that last as long as the block.
+
+    Spark ML plans its input three times, and would run the shuffle of a ``repartition`` each time.
+    """
+    if row_count <= ROWS_PER_TASK:
+        yield rows
+        return
+    spark = rows.sparkSession
+    folder = Location(spark, work_folder(spark, "examples"))
+    with folder.created_whole() as draft:
+        rows.write.option("maxRecordsPerFile", ROWS_PER_TASK).parquet(draft.uri)
+    try:
+        # At this cost per file no two share a task. A separate session keeps the setting from other queries.
+        reader = spark.newSession()
+        reader.conf.set("spark.sql.files.openCostInBytes", reader.conf.get("spark.sql.files.maxPartitionBytes"))
+        yield reader.read.schema(rows.schema).parquet(folder.uri)
+    finally:
+        folder.discard()
