@@ -15,6 +15,7 @@ ROWS_PER_TASK = 200
 LABELLED = made_up.population(1000) + [made_up.customer()] * 500
 QUERIES = [
     satisfaction.fill_missing_satisfaction,
+    satisfaction.satisfaction_fit,
 ]
 
 
