@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.support import column
-from tillwatch.plans import satisfaction
+from tillwatch.plans import report, satisfaction
 from tillwatch.runtime import shared_folder
 
 ROWS_PER_TASK = 200
@@ -16,6 +16,7 @@ LABELLED = made_up.population(1000) + [made_up.customer()] * 500
 QUERIES = [
     satisfaction.fill_missing_satisfaction,
     satisfaction.satisfaction_fit,
+    report.score_customer_export,
 ]
 
 
