@@ -17,6 +17,7 @@ QUERIES = [
     satisfaction.fill_missing_satisfaction,
     satisfaction.satisfaction_fit,
     report.score_customer_export,
+    satisfaction.stream_satisfaction_predict,
 ]
 
 
